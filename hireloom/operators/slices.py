@@ -1,0 +1,44 @@
+"""Ordered calculations within groups that may be too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+SLICE = "_slice"
+
+
+def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, weight: Column, name: str) -> DataFrame:
+    """Add the sum of ``weight`` over the group's rows before this one, by ``order``, which has no ties.
+
+    ``rows`` carries a ``SLICE`` column that never falls as ``order`` rises. Each slice of a group is
+    summed in its own window, and only one total per slice passes through the group's window.
+    """
+    # As one struct the key matches itself even when a part is null, and the join reuses the window's shuffle.
+    keyed = rows.withColumn("_part", F.struct(*keys, SLICE))
+    earlier_rows = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy(*keys, SLICE)
+        .agg(F.sum(weight).alias("_total"))
+        .select(F.struct(*keys, SLICE).alias("_part"), F.sum("_total").over(earlier_slices).alias("_carried"))
+    )
+    return (
+        keyed.withColumn(name, F.sum(weight).over(earlier_rows))
+        .join(carried, "_part")
+        .withColumn(name, F.zeroifnull(name) + F.zeroifnull("_carried"))
+        .drop("_part", "_carried", SLICE)
+    )
+
+
+def equal_slices(rows: DataFrame, column: str) -> Bucketizer:
+    """A transformer that adds ``SLICE`` by cutting a numeric column at its quantiles in ``rows``.
+
+    There are a few slices per shuffle partition, each with about the same share of all rows
+    however the values are spread.
+    """
+    slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = rows.approxQuantile(column, [index / slices for index in range(1, slices)], 0.1 / slices)
+    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
+    return Bucketizer(splits=splits, inputCol=column, outputCol=SLICE)
