@@ -1,6 +1,7 @@
 """The transform job: build the star schema in a warehouse, or the part of it downstream of one model."""
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -25,7 +26,7 @@ def always_publish(step: str) -> None:
 
 
 @dataclass(frozen=True)
-class Model:
+class Model(ABC):
     """A relation named ``<schema>.<name>`` and the tables it reads."""
 
     relation: str
@@ -39,6 +40,14 @@ class Model:
     def name(self) -> str:
         return self.relation.partition(".")[2]
 
+    @abstractmethod
+    def build(self, warehouse: Warehouse, labels: Labels | None, before_publish: BeforePublish) -> None:
+        """Publish the model from the current versions of its inputs."""
+
+    @abstractmethod
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The model as last published."""
+
 
 @dataclass(frozen=True)
 class TableModel(Model):
@@ -102,16 +111,21 @@ class BuildReport:
         return self
 
 
-def downstream_of(name: str) -> list[TableModel | ViewModel]:
+def model_named(name: str) -> Model:
+    for model in STAR_MODELS:
+        if model.name == name:
+            return model
+    raise JobFailed(f"unknown model {name!r}; choose from {', '.join(model.name for model in STAR_MODELS)}")
+
+
+def downstream_of(name: str) -> list[Model]:
     """The named model and all that depend on it, in dependency order; every model for an empty name."""
     if not name:
         return list(STAR_MODELS)
-    selected: list[TableModel | ViewModel] = []
+    selected = [model_named(name)]
     for model in STAR_MODELS:
-        if model.name == name or _reads_any(model, selected):
+        if _reads_any(model, selected):
             selected.append(model)
-    if not selected:
-        raise JobFailed(f"unknown model {name!r}; choose from {', '.join(model.name for model in STAR_MODELS)}")
     return selected
 
 
@@ -122,7 +136,7 @@ def build_star(warehouse: Warehouse, select: str = "stage_postings") -> BuildRep
 
 def build_models(
     warehouse: Warehouse,
-    models: Sequence[TableModel | ViewModel],
+    models: Sequence[Model],
     labels: Labels | None = None,
     before_publish: BeforePublish = always_publish,
 ) -> BuildReport:
@@ -130,7 +144,7 @@ def build_models(
     report = BuildReport()
     broken: list[Model] = []
 
-    def attempt(model: TableModel | ViewModel) -> None:
+    def attempt(model: Model) -> None:
         if _reads_any(model, broken):
             report.skipped.append(model.name)
             return
