@@ -1,7 +1,7 @@
 """Each advert's course over time, and the stocks and averages that follow from it.
 
-Sightings are reduced to one row per advert and day before any window, so an advert that is seen
-millions of times costs no more there than one seen daily.
+No window holds all sightings of an advert that is seen millions of times: they are first reduced to
+one row a day, or cut into hours.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.dates import load_day
 from hireloom.functions.salary import midpoint, whole_quotient
-from hireloom.operators.dedupe import freshness, keep_first, keep_last
+from hireloom.operators.dedupe import freshness, keep_last
 from hireloom.operators.periods import value_periods
 
 TRACKED_COLUMNS = ("title", "salary_min", "salary_max", "contract_type")
@@ -19,8 +19,7 @@ TRACKED_COLUMNS = ("title", "salary_min", "salary_max", "contract_type")
 
 def periods_of(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``value_periods`` of adverts by load date. Of records loaded at one moment the first to arrive counts."""
-    sightings = records.where("id IS NOT NULL").select("id", "load_date", "record_id", *columns)
-    return value_periods(keep_first(sightings, ["id", "load_date"], ["record_id"]), "id", "load_date", columns)
+    return value_periods(records.where("id IS NOT NULL"), "id", "load_date", "record_id", columns)
 
 
 def versions(feed: DataFrame) -> DataFrame:

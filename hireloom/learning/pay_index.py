@@ -1,6 +1,6 @@
 """Separating what a role pays from what a region pays."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.salary import exact_midpoint, has_positive_range
@@ -29,9 +29,9 @@ def pay_indices(staged: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     fitted = cells.withColumn("region_effect", F.lit(0.0))
     for _ in range(sweeps):
         for factor, other in _OTHER_FACTOR.items():
-            member = Window.partitionBy(factor)
-            residuals = F.expr(f"sum(n * (log_pay - {other}_effect))").over(member)
-            fitted = fitted.withColumn(f"{factor}_effect", residuals / F.sum("n").over(member))
+            member = f"OVER (PARTITION BY {factor})"
+            mean_residual = F.expr(f"sum(n * (log_pay - {other}_effect)) {member} / sum(n) {member}")
+            fitted = fitted.withColumn(f"{factor}_effect", mean_residual)
     members = fitted.withColumn("role_effect", F.col("role_effect") - overall_mean).selectExpr(
         "n", "stack(2, 'role', role, role_effect, 'region', region, region_effect) AS (factor, member, effect)"
     )

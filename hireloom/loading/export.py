@@ -16,11 +16,18 @@ _SEARCH = ["job_title_short", "country"]
 
 
 def paged_envelopes(feed: DataFrame, size: int = ENVELOPE_JOBS) -> DataFrame:
-    """The distinct records of each role and country, in arrival order, as envelopes of ``size`` jobs."""
-    records = equal_slices(feed, "record_id").transform(feed.dropDuplicates([*_SEARCH, "record_id"]))
-    numbered = with_running_total(records, _SEARCH, "record_id", F.lit(1), "records_before")
+    """The distinct records of each role and country, in arrival order, as envelopes of ``size`` jobs.
+
+    Pages are numbered on the record ids alone, in slices, so a dominant search is never sorted in one task.
+    """
+    arrivals = equal_slices(feed, "record_id").transform(feed.select(*_SEARCH, "record_id").distinct())
+    pages = with_running_total(arrivals, _SEARCH, "record_id", F.lit(1), "records_before").selectExpr(
+        *_SEARCH, "record_id", f"records_before div {size} + 1 AS page"
+    )
     return (
-        numbered.withColumn("page", F.expr(f"records_before div {size} + 1"))
+        feed.drop(*_SEARCH)
+        .dropDuplicates(["record_id"])
+        .join(pages, "record_id")
         .groupBy(*_SEARCH, "page")
         .agg(F.sort_array(F.collect_list(F.struct("record_id", _job().alias("job"))))["job"].alias("jobs"))
     )

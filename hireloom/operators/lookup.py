@@ -7,12 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
+from hireloom.operators.skew import HotKeys
 from hireloom.session import side_by_side
-from hireloom.settings import BROADCAST_BYTES, ROWS_PER_SHARD
-from hireloom.storage.scratch import materialize
-
-# Any key outside the heaviest 100,000 holds under 0.001% of the rows and is joined without salt.
-_HEAVIEST_KEYS = 100_000
+from hireloom.settings import BROADCAST_BYTES
 
 # Bytes that a field takes in a row besides its text, and a row in a hash table besides its fields.
 _FIELD_BYTES = 16
@@ -57,22 +54,14 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self._table), matches, how).drop(*self._table_keys)
 
-        hot = self._hot_keys(rows)
-        salted = _with_shards(rows, self._keys, hot).select(
-            *rows.columns, F.coalesce(F.pmod(F.xxhash64(*rows.columns), "_shards"), F.lit(0)).alias("_salt")
-        )
-        copied = _with_shards(self._table, self._table_keys, hot).select(
-            *self._table.columns, F.expr("explode(sequence(0L, coalesce(_shards, 1) - 1)) AS _table_salt")
-        )
-        joined = salted.join(copied.hint("merge"), [*matches, F.expr("_salt = _table_salt")], how)
-        return joined.drop("_salt", "_table_salt", *self._table_keys)
-
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """Two numbers per hot key: its hash, and how many tasks share its rows."""
-        shard_rows = ROWS_PER_SHARD.get(rows.sparkSession)
-        sizes = rows.groupBy(F.xxhash64(*self._keys).alias("_key_hash")).count()
-        heaviest = sizes.where(F.col("count") > shard_rows).orderBy(F.desc("count")).limit(_HEAVIEST_KEYS)
-        return materialize(heaviest.select("_key_hash", F.ceil(F.col("count") / shard_rows).alias("_shards")))
+        table = self._table
+        if hot := HotKeys(rows, self._keys):
+            salt = F.coalesce(F.pmod(F.hash(*rows.columns), "_shards"), F.lit(0))
+            rows = hot.with_shards(rows, self._keys).withColumn("_salt", salt).drop("_shards")
+            copies = F.expr("explode(sequence(0, coalesce(_shards, 1) - 1))")
+            table = hot.with_shards(table, self._table_keys).withColumn("_table_salt", copies).drop("_shards")
+            matches.append(F.expr("_salt = _table_salt"))
+        return rows.join(table.hint("merge"), matches, how).drop("_salt", "_table_salt", *self._table_keys)
 
 
 def measure_all(*tables: tuple[DataFrame, Sequence[str]]) -> list[Lookup]:
@@ -85,7 +74,3 @@ def look_up_all(rows: DataFrame, *tables: tuple[DataFrame, Sequence[str]]) -> Da
     for lookup in measure_all(*tables):
         rows = lookup.join(rows)
     return rows
-
-
-def _with_shards(side: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    return side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")

@@ -2,11 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.operators.slices import SLICE
-
 # Slices are equally wide on a logarithmic scale; each spans about 1.6% of its values.
 _SLICES_PER_E_FOLD = 64
 
@@ -18,31 +16,35 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, fraction
     Spark's own ``percentile`` keeps a group's distinct values in one task's memory. Here a coarse
     histogram first finds the slices that hold the wanted positions, and only those are sorted.
     """
-    number = F.col(value)
-    log_slice = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _SLICES_PER_E_FOLD)
-    tallies = rows.where(number.isNotNull()).groupBy(*keys, value).count().withColumn(SLICE, log_slice)
-    positions = {name: (F.col("observations") - 1) * fraction for name, fraction in fractions.items()}
-    part = F.struct(*keys, SLICE).alias("_part")
-
-    group = Window.partitionBy(*keys)
+    positions = {name: f"((observations - 1) * {fraction}D)" for name, fraction in fractions.items()}
+    log_slice = f"coalesce(floor(signum(value) * log1p(abs(value)) * {_SLICES_PER_E_FOLD}), 0)"
+    # As a struct, a group's key matches itself in the join even when it holds nulls.
+    tallies = (
+        rows.selectExpr(f"struct({', '.join(keys)}) AS key", f"{value} AS value")
+        .where("value IS NOT NULL")
+        .groupBy("key", "value")
+        .agg(F.expr("count(*) AS n"))
+        .selectExpr("*", f"{log_slice} AS slice")
+    )
     wanted_slices = (
-        tallies.groupBy(*keys, SLICE)
-        .agg(F.sum("count").alias("count"))
-        .withColumn("observations", F.sum("count").over(group))
-        .withColumn("_below", F.sum("count").over(group.orderBy(SLICE)) - F.col("count"))
-        .where(F.exists(F.array(*positions.values()), lambda at: _covers(F.floor(at)) | _covers(F.ceil(at))))
-        .select(part, "observations", "_below")
+        tallies.groupBy("key", "slice")
+        .agg(F.expr("sum(n) AS n"))
+        .selectExpr(
+            "*",
+            "sum(n) OVER (PARTITION BY key) AS observations",
+            "sum(n) OVER (PARTITION BY key ORDER BY slice) - n AS below",
+        )
+        .where(" OR ".join(f"(ceil({at}) >= below AND floor({at}) < below + n)" for at in positions.values()))
+        .selectExpr("key", "slice", "observations", "below AS below_slice")
     )
-    below_in_slice = F.sum("count").over(Window.partitionBy("_part").orderBy(value)) - F.col("count")
-    ranked = tallies.select("*", part).join(wanted_slices, "_part").withColumn("_below", F.col("_below") + below_in_slice)
-
-    def interpolated(position: Column) -> Column:
-        lower = F.max(F.when(_covers(F.floor(position)), number))
-        upper = F.max(F.when(_covers(F.ceil(position)), number))
-        return lower + (upper - lower) * (position - F.floor(position))
-
-    return ranked.groupBy(*keys, "observations").agg(*(interpolated(at).alias(name) for name, at in positions.items()))
+    ranked = tallies.join(wanted_slices, ["key", "slice"]).selectExpr(
+        "*", "below_slice + sum(n) OVER (PARTITION BY key, slice ORDER BY value) - n AS below"
+    )
+    percentiles = (F.expr(f"{_interpolated(at)} AS {name}") for name, at in positions.items())
+    return ranked.groupBy("key", "observations").agg(*percentiles).select("key.*", "observations", *fractions)
 
 
-def _covers(position: Column) -> Column:
-    return (position - F.col("_below")).between(0, F.col("count") - 1)
+def _interpolated(position: str) -> str:
+    lower = f"max(value) FILTER (WHERE below <= floor({position}))"
+    upper = f"max(value) FILTER (WHERE below <= ceil({position}))"
+    return f"{lower} + ({upper} - {lower}) * ({position} - floor({position}))"

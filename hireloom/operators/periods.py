@@ -2,68 +2,99 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.dates import hour_number
+from hireloom.operators.dedupe import keep_first
+from hireloom.operators.skew import HotKeys
 
 
-def value_periods(sightings: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
-    """One row per run of equal ``columns`` in each key's sightings, which are unique by ``time``.
+def value_periods(sightings: DataFrame, key: str, time: str, tie_break: str, columns: Sequence[str]) -> DataFrame:
+    """One row per run of equal ``columns`` in each key's sightings. At one time, the least ``tie_break`` counts.
 
     Returns ``key``, ``version`` (from 1), the structs ``state`` and ``previous_state``,
     ``valid_from`` and ``valid_to`` (exclusive; null while current).
 
-    A key's sightings are compared within each hour, and the hours are stitched together from one
-    summary row each. No window grows with the number of times a key was seen.
+    An ordinary key is handled whole, in one shuffle. A key with too many sightings for one task is
+    handled hour by hour.
     """
-    within_hour = Window.partitionBy(key, "_hour").orderBy("valid_from")
-    compared = (
-        sightings.select(
-            key, hour_number(time).alias("_hour"), F.col(time).alias("valid_from"), F.struct(*columns).alias("state")
+    rows = sightings.selectExpr(
+        f"{key} AS key", f"{time} AS valid_from", f"{tie_break} AS tie_break", f"struct({', '.join(columns)}) AS state"
+    )
+    if hot := HotKeys(rows, ["key"]):
+        marked = hot.with_shards(rows, ["key"])
+        periods = _whole_keys(marked.where("_shards IS NULL")).union(_hour_by_hour(marked.where("_shards IS NOT NULL")))
+    else:
+        periods = _whole_keys(rows)
+    return periods.withColumnRenamed("key", key)
+
+
+def _whole_keys(rows: DataFrame) -> DataFrame:
+    in_order = "(PARTITION BY key ORDER BY valid_from, tie_break)"
+    return (
+        rows.selectExpr("*", f"valid_from <=> lag(valid_from) OVER {in_order} AS is_tie")
+        .where("NOT is_tie")
+        .selectExpr("*", f"lag(state) OVER {in_order} AS previous_state")
+        .where("NOT state <=> previous_state")
+        .selectExpr(
+            "key",
+            f"bigint(row_number() OVER {in_order}) AS version",
+            "state",
+            "previous_state",
+            "valid_from",
+            f"lead(valid_from) OVER {in_order} AS valid_to",
         )
-        .withColumn("_prior", F.lag("state").over(within_hour))
-        .withColumn("_changed", F.col("state") != F.col("_prior"))
+    )
+
+
+def _hour_by_hour(rows: DataFrame) -> DataFrame:
+    """Compare sightings within each hour, and stitch the hours together from one summary row each."""
+    within_hour = "(PARTITION BY key, hour ORDER BY valid_from)"
+    compared = (
+        keep_first(rows, ["key", "valid_from"], ["tie_break"])
+        # As a column that can't be null it draws no filter from the join, so both sides share one shuffle.
+        .withColumn("hour", F.coalesce(hour_number("valid_from"), F.lit(0)))
+        .selectExpr("*", f"lag(state) OVER {within_hour} AS prior")
+        .selectExpr("*", "state != prior AS changed")
     )
     return (
-        compared.join(_stitched_hours(compared, key), [key, "_hour"])
-        .where(F.coalesce("_changed", "_opens_period"))
-        .select(
-            key,
-            (F.col("_earlier_periods") + F.row_number().over(within_hour)).alias("version"),
+        compared.join(_stitched_hours(compared), ["key", "hour"])
+        .where("coalesce(changed, opens_period)")
+        .selectExpr(
+            "key",
+            f"earlier_periods + row_number() OVER {within_hour} AS version",
             "state",
-            F.coalesce("_prior", "_state_before").alias("previous_state"),
+            "coalesce(prior, state_before) AS previous_state",
             "valid_from",
-            F.coalesce(F.lead("valid_from").over(within_hour), "_next_start").alias("valid_to"),
+            f"coalesce(lead(valid_from) OVER {within_hour}, next_start) AS valid_to",
         )
     )
 
 
-def _stitched_hours(compared: DataFrame, key: str) -> DataFrame:
+def _stitched_hours(compared: DataFrame) -> DataFrame:
     """Per key and hour, what the hour needs to know about the hours before and after it."""
-    forwards = Window.partitionBy(key).orderBy("_hour")
-    earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
-    # A frame that grows is summed once; one that runs to the end would be summed again for every row.
-    later = Window.partitionBy(key).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
-    hours = (
-        compared.groupBy(key, "_hour")
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
+        compared.groupBy("key", "hour")
         .agg(
-            F.min_by("state", "valid_from").alias("_first_state"),
-            F.max_by("state", "valid_from").alias("_last_state"),
-            F.min("valid_from").alias("_first_sighting"),
-            F.min(F.when(F.col("_changed"), F.col("valid_from"))).alias("_first_change"),
-            F.count_if("_changed").alias("_changes"),
+            F.expr("min_by(state, valid_from) AS first_state"),
+            F.expr("max_by(state, valid_from) AS last_state"),
+            F.expr("min(valid_from) AS first_sighting"),
+            F.expr("min(valid_from) FILTER (WHERE changed) AS first_change"),
+            F.expr("count_if(changed) AS changes"),
+        )
+        .selectExpr("*", "lag(last_state) OVER (PARTITION BY key ORDER BY hour) AS state_before")
+        .selectExpr("*", "NOT first_state <=> state_before AS opens_period")
+        .selectExpr(
+            "key",
+            "hour",
+            "state_before",
+            "opens_period",
+            f"coalesce(sum(changes + int(opens_period)) OVER (PARTITION BY key ORDER BY hour {before}), 0)"
+            " AS earlier_periods",
+            # Looking back in reverse order takes linear time; a frame that runs to the end would be quadratic.
+            f"min(if(opens_period, first_sighting, first_change)) OVER (PARTITION BY key ORDER BY hour DESC {before})"
+            " AS next_start",
         )
-        .withColumn("_state_before", F.lag("_last_state").over(forwards))
-        .withColumn("_opens_period", ~F.col("_first_state").eqNullSafe(F.col("_state_before")))
-    )
-    periods = F.col("_changes") + F.col("_opens_period").cast("int")
-    first_start = F.when(F.col("_opens_period"), F.col("_first_sighting")).otherwise(F.col("_first_change"))
-    return hours.select(
-        key,
-        "_hour",
-        "_state_before",
-        "_opens_period",
-        F.coalesce(F.sum(periods).over(earlier), F.lit(0)).alias("_earlier_periods"),
-        F.min(first_start).over(later).alias("_next_start"),
     )

@@ -6,6 +6,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireloom.session import task_count
+
 SLICE = "_slice"
 
 
@@ -38,7 +40,7 @@ def equal_slices(rows: DataFrame, column: str) -> Bucketizer:
     There are a few slices per shuffle partition, each with about the same share of all rows
     however the values are spread.
     """
-    slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = 4 * task_count(rows.sparkSession)
     cuts = rows.approxQuantile(column, [index / slices for index in range(1, slices)], 0.1 / slices)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     return Bucketizer(splits=splits, inputCol=column, outputCol=SLICE)

@@ -56,14 +56,10 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 
 def _cell(column: StructField) -> Column:
-    value = F.col(column.name)
-    length, is_blank = F.lit(None).cast("int"), F.lit(False)
+    name = f"`{column.name}`"
     if isinstance(column.dataType, StringType):
-        length, is_blank = F.length(value), F.trim(value) == ""
-        value = F.when(length > _LONG_TEXT, digest(value)).otherwise(value.cast("binary"))
-    elif isinstance(column.dataType, DoubleType | FloatType):
-        # Adding zero turns -0.0 into 0.0, which is the same number but other text.
-        value = (value + 0.0).cast("string").cast("binary")
-    else:
-        value = value.cast("string").cast("binary")
-    return F.struct(value.alias("value"), length.alias("length"), is_blank.alias("is_blank"))
+        value = F.when(F.expr(f"length({name}) > {_LONG_TEXT}"), digest(name)).otherwise(F.expr(f"binary({name})"))
+        return F.expr(f"struct(length({name}) AS length, trim({name}) = '' AS is_blank)").withField("value", value)
+    # Adding zero turns -0.0 into 0.0, which is the same number but other text.
+    exact = f"{name} + 0" if isinstance(column.dataType, DoubleType | FloatType) else name
+    return F.expr(f"struct(int(NULL) AS length, false AS is_blank, binary(string({exact})) AS value)")

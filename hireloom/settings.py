@@ -20,7 +20,7 @@ class Limit:
 # The largest measured, uncompressed size of a table that is broadcast.
 BROADCAST_BYTES = Limit("spark.hireloom.broadcastBytes", 64 * 1024 * 1024)
 
-# A join key with more rows than this is spread over several tasks.
+# A key with more rows than this is spread over several tasks.
 ROWS_PER_SHARD = Limit("spark.hireloom.rowsPerShard", 1_000_000)
 
 # A graph is contracted across the cluster until it has no more edges than this.

@@ -1,32 +1,29 @@
 """The landing zone: a folder per run, holding one multi-line JSON file per search."""
 
-import posixpath
 import re
-import uuid
-from collections.abc import Iterator
+from functools import partial
 from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.storage.files import make_folder, qualified
+from hireloom.session import task_count
+from hireloom.sources import landing_tasks
+from hireloom.storage.files import make_folder, qualified, require_folder
 from hireloom.storage.scratch import scratch_folder
 
-# Characters that are escaped in a URL but harmless in a file name.
-_HARMLESS = "+#&()',!@"
+# Tasks then get these few functions with their work, and executors needn't have the package installed.
+cloudpickle.register_pickle_by_value(landing_tasks)
 
-# A name too long for one file name continues in a subfolder, after this mark.
-_CONTINUED = "/~"
+_ENTRY = "stored_path string, modified bigint"
 
 
 class LandingFolder:
     """Reads and writes rows of ``file_path`` (``<run_id>/<file name>``) and ``content`` as files.
 
-    File names come from search terms, which are free text. On disk, anything that would leave the
-    folder, hide the file from Spark or depend on a machine's locale is percent-encoded, as in
-    ``ci%2Fcdengineer_gb.json``; reading decodes it again.
+    Spark's own batch sources don't fit a landing zone. Its writers can't name files; its readers
+    skip empty ones, which a load must report, and keep the whole listing in one process. So tasks
+    list, read and write the files, and Spark spreads that work and parses the contents.
     """
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = "*.json"):
@@ -45,102 +42,50 @@ class LandingFolder:
         return folder
 
     def write(self, files: DataFrame) -> DataFrame:
-        """Receipts for ``files``: their other columns. Computing a receipt writes its file.
+        """Receipts for ``files``: their other columns. Computing a receipt writes or replaces its file.
 
-        Rows with null content write nothing. Spark's writers can't name files, so each task writes
-        its own under a hidden name and renames it: a reader never sees half a file, and a task
-        that is run again just replaces what it wrote before.
+        Rows with null content write nothing.
         """
         make_folder(self.spark, self.path)
-        uri = self._arrow_uri
-
-        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, root = fs.FileSystem.from_uri(uri)
-            for batch in batches:
-                for stored_path, content in zip(batch["_stored_path"], batch["content"], strict=True):
-                    if content.is_valid:
-                        target = f"{root}/{stored_path.as_py()}"
-                        draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
-                        filesystem.create_dir(posixpath.dirname(target))
-                        with filesystem.open_output_stream(draft, compression=None) as stream:
-                            stream.write(content.as_buffer())
-                        filesystem.move(draft, target)
-                yield batch.drop_columns(["_stored_path", "content"])
-
-        to_write = files.withColumn("_stored_path", _stored_path("file_path"))
-        return to_write.mapInArrow(write_files, files.drop("content").schema)
+        return files.mapInArrow(partial(landing_tasks.write_files, self._arrow_uri), files.drop("content").schema)
 
     def read(self) -> DataFrame:
-        """Every file as ``file_path, run_id, file_name, landed_at, content``."""
-        files = self._scan(self.spark.read).unionByName(self._empty_files())
-        return _describe(files)
+        """Every file as ``file_path, run_id, file_name, landed_at, content``.
+
+        Run folders are dealt out to be listed, and then files to be read, so a huge run is read by all tasks.
+        """
+        require_folder(self.spark, self.path)
+        entries = self.spark.range(1, numPartitions=1).selectExpr("'' AS stored_path", "bigint(NULL) AS modified")
+        for recursive in (False, True):
+            open_folders = partial(landing_tasks.open_folders, self._arrow_uri, self.pattern, recursive)
+            entries = entries.mapInArrow(open_folders, _ENTRY).repartition(task_count(self.spark), "stored_path")
+        read_files = partial(landing_tasks.read_files, self._arrow_uri)
+        return _described(entries.mapInArrow(read_files, f"{_ENTRY}, content binary"))
 
     def stream(self, batch_files: int = 100_000) -> DataFrame:
         """Like ``read``, for files as they appear. Spark passes on each path once, and no empty file."""
-        return _describe(self._scan(self.spark.readStream.option("maxFilesPerTrigger", batch_files)))
-
-    def _scan(self, reader) -> DataFrame:
+        reader = self.spark.readStream.option("maxFilesPerTrigger", batch_files).option("maxFileAge", "36500d")
         files = reader.text(self.path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=self.pattern)
-        absolute = _percent_decoded(F.regexp_replace("_metadata.file_path", r"^\w+:(//[^/]*)?", ""))
-        return files.select(
-            F.substr(absolute, F.lit(len(self._root.rstrip("/")) + 2)).alias("stored_path"),
-            F.unix_micros("_metadata.file_modification_time").alias("modified"),
-            F.col("value").alias("content"),
+        absolute_path = _percent_decoded(r"regexp_replace(_metadata.file_path, r'^\w+:(//[^/]*)?', '')")
+        return _described(
+            files.selectExpr(
+                f"substr({absolute_path}, {len(self._root.rstrip('/')) + 2}) AS stored_path",
+                "unix_micros(_metadata.file_modification_time) AS modified",
+                "value AS content",
+            )
         )
 
-    def _empty_files(self) -> DataFrame:
-        """Files of zero bytes, which Spark's readers skip but a load must report. Tasks list the runs."""
-        uri = self._arrow_uri
-
-        def list_entries(recursive: bool):
-            def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                filesystem, root = fs.FileSystem.from_uri(uri)
-                for batch in batches:
-                    yield batch.filter(batch["modified"].is_valid())
-                    for folder in batch.filter(batch["modified"].is_null())["stored_path"].to_pylist():
-                        selector = fs.FileSelector(posixpath.join(root, folder), recursive=recursive)
-                        entries = [
-                            {
-                                "stored_path": posixpath.relpath(entry.path, root),
-                                "modified": entry.mtime_ns // 1000 if entry.is_file else None,
-                            }
-                            for entry in filesystem.get_file_info(selector)
-                            if not entry.size
-                        ]
-                        yield pa.RecordBatch.from_pylist(entries, batch.schema)
-
-            return list_batches
-
-        # A row without a modification time is a folder that is still to be listed.
-        entry = "stored_path string, modified bigint"
-        top = self.spark.range(1, numPartitions=1).selectExpr("'' AS stored_path", "bigint(NULL) AS modified")
-        runs = top.mapInArrow(list_entries(recursive=False), entry)
-        found = runs.repartition(self.spark.sparkContext.defaultParallelism, "stored_path").mapInArrow(
-            list_entries(recursive=True), entry
-        )
-        is_wanted = F.col("stored_path").like(self.pattern.replace("*", "%")) & ~F.col("stored_path").rlike("(^|/)[._]")
-        return found.where(F.col("modified").isNotNull() & is_wanted).withColumn("content", F.lit(""))
-
-
-def _stored_path(file_path: str) -> Column:
-    run_folder = F.regexp_extract(file_path, r"^-?\d+/", 0)
-    name = F.url_encode(F.substr(file_path, F.length(run_folder) + 1))
-    name = F.replace(F.replace(name, F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
-    for character in _HARMLESS:
-        name = F.replace(name, F.lit(quote(character)), F.lit(character))
-    name = F.regexp_replace(F.regexp_replace(name, r"^\.", "%2E"), "^_", "%5F")
-    return F.concat(run_folder, F.regexp_replace(name, r"\G.{200}(?=.{20})", f"$0{_CONTINUED}"))
-
 
-def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def _percent_decoded(text: str) -> str:
+    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
 
 
-def _describe(files: DataFrame) -> DataFrame:
-    return files.withColumn("file_path", _percent_decoded(F.replace("stored_path", F.lit(_CONTINUED)))).selectExpr(
+def _described(files: DataFrame) -> DataFrame:
+    file_path = _percent_decoded(f"replace(stored_path, '{landing_tasks.CONTINUED}')")
+    return files.selectExpr("*", f"{file_path} AS file_path").selectExpr(
         "file_path",
         r"try_cast(regexp_extract(file_path, r'^(-?\d+)/') AS bigint) AS run_id",
         r"regexp_replace(file_path, r'^-?\d+/', '') AS file_name",
         "timestampadd(MICROSECOND, modified, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS landed_at",
-        "content",
+        "string(content) AS content",
     )

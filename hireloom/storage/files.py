@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -9,9 +10,15 @@ from pyspark.sql import SparkSession
 from hireloom.errors import JobFailed
 
 
+@lru_cache(maxsize=1)
+def _hadoop(spark: SparkSession) -> tuple[Any, Any]:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    new_path, configuration = _hadoop(spark)
+    location = new_path(path)
+    return location.getFileSystem(configuration), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -26,6 +33,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def require_folder(spark: SparkSession, path: str) -> None:
+    """Fail if nothing is at the path, which must not be mistaken for an empty folder."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        raise JobFailed(f"{path} does not exist")
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that a pattern matches."""
     filesystem, location = _locate(spark, pattern)
