@@ -8,7 +8,9 @@ planned AS (
            {CLEAN_COUNTRY} AS country, {CLEAN_TITLE} AS job_title, {FILE_NAME} AS file_name
     FROM (
         SELECT *, unnest(job_titles) AS job_title, generate_subscripts(job_titles, 1) AS title_index
-        FROM (SELECT *, unnest(countries) AS country, generate_subscripts(countries, 1) AS country_index FROM search_runs)
+        FROM (
+            SELECT *, unnest(countries) AS country, generate_subscripts(countries, 1) AS country_index FROM search_runs
+        )
     )
     WHERE country IS NOT NULL AND job_title IS NOT NULL
 )"""
@@ -110,6 +112,7 @@ SELECT country, job_title,
        row_number() OVER (PARTITION BY country, job_title ORDER BY run_id DESC, page, request_id, place)::INT
            AS result_rank,
        request_id, job ->> 'id' AS id, job ->> 'title' AS title
-FROM (SELECT *, unnest(results) AS job, generate_subscripts(results, 1) AS place FROM replies WHERE usable AND page >= 1)
+FROM (SELECT *, unnest(results) AS job, generate_subscripts(results, 1) AS place FROM replies)
+WHERE usable AND page >= 1
 QUALIFY result_rank <= 500
 """

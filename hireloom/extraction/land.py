@@ -38,8 +38,8 @@ def assemble_searches(replies: DataFrame, page_cap: int = PAGE_CAP) -> DataFrame
         "pages",
     )
     landed = F.size("missing_pages") == 0
-    content = F.when(landed, _envelope_text())
-    return searches.select("file_path", landed.alias("landed"), "failed_pages", "missing_pages", content.alias("content"))
+    content = F.when(landed, _envelope_text()).alias("content")
+    return searches.select("file_path", landed.alias("landed"), "failed_pages", "missing_pages", content)
 
 
 def land_replies(replies: DataFrame, folder: LandingFolder, report: Table, page_cap: int = PAGE_CAP) -> LandingSummary:

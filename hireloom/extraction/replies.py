@@ -67,10 +67,9 @@ def lost_pages(replies: DataFrame, page_cap: int = PAGE_CAP) -> DataFrame:
     pages = needed_pages(parse_replies(replies), page_cap=page_cap).select(
         *SEARCH_KEY, F.posexplode("pages").alias("page", "reply")
     )
-    reason = (
-        F.when(F.isnull("reply"), "absent").when(F.col("reply.status_code") != HTTP_OK, "failed").otherwise("unreadable")
-    )
-    return pages.where("reply.usable IS NOT TRUE").select(*SEARCH_KEY, "page", "reply.status_code", reason.alias("reason"))
+    status = F.col("reply.status_code")
+    reason = F.when(F.isnull("reply"), "absent").when(status != HTTP_OK, "failed").otherwise("unreadable")
+    return pages.where("reply.usable IS NOT TRUE").select(*SEARCH_KEY, "page", status, reason.alias("reason"))
 
 
 def coverage(replies: DataFrame, page_cap: int = PAGE_CAP) -> DataFrame:

@@ -32,9 +32,9 @@ def month_start(moment: Column | str) -> Column:
     return F.trunc(F.to_date(moment), "month")
 
 
-def hour_number(moment: Column | str) -> Column:
-    """Whole hours since the start of 1970."""
-    return F.unix_date(F.to_date(moment)).cast("bigint") * 24 + F.hour(moment)
+def minute_number(moment: Column | str) -> Column:
+    """Whole minutes since the start of 1970."""
+    return (F.unix_date(F.to_date(moment)).cast("bigint") * 24 + F.hour(moment)) * 60 + F.minute(moment)
 
 
 def date_key(day: Column | str) -> Column:

@@ -1,5 +1,8 @@
 """Rules for search terms, locations and advert text."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ WHITE_SPACE = (
 )
 
 # Wordings that mark an advert as remote.
-REMOTE_WORDINGS = "remote|hybrid|work from home"
+REMOTE_WORDINGS = ("remote", "hybrid", "work from home")
 
 # The label shown for a contract type or region that is not stated.
 NOT_STATED = "n/a"
@@ -51,7 +54,10 @@ def or_not_stated(label: Column | str) -> Column:
 
 def mentions_remote_work(description: Column | str = "description") -> Column:
     """Whether a remote wording occurs anywhere in the text, in any case; null for null text."""
-    return F.rlike(description, F.lit(f"(?iu){REMOTE_WORDINGS}"))
+    # Plain searches are several times faster than a pattern, which only the dotted and dotless i need.
+    lowered = F.lower(description)
+    with_other_i = lowered.contains("hybr") & F.rlike(description, F.lit("(?iu)hybrid"))
+    return reduce(or_, map(lowered.contains, REMOTE_WORDINGS)) | with_other_i
 
 
 def words_of(text: Column | str) -> Column:

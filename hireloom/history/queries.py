@@ -1,9 +1,7 @@
 """Incremental loads and histories, run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hireloom.functions.dates import load_day
 from hireloom.history import merges, snapshots, timelines
 from hireloom.models.dimensions import company_dimension
 from hireloom.operators.dedupe import keep_first
@@ -28,8 +26,7 @@ def backfill_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every load day's snapshot, run the latest day again as a nightly job would, and return them all."""
     feed = POSTING_FEED.read(spark, data_dir)
     target, quarantine = scratch_table(spark, "daily_snapshots"), scratch_table(spark, "quarantine")
-    snapshots.backfill_snapshots(feed, target, quarantine)
-    latest_day = feed.select(F.max(load_day())).first()[0]
+    latest_day = snapshots.backfill_snapshots(feed, target, quarantine)
     snapshots.backfill_snapshots(feed, target, quarantine, latest_day, latest_day)
     return target.read()
 

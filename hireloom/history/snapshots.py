@@ -1,6 +1,6 @@
 """The daily snapshots that the loads produced, and how each differs from the one before."""
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,23 +23,33 @@ def daily_snapshots(records: DataFrame) -> DataFrame:
 
 def backfill_snapshots(
     feed: DataFrame, target: Table, quarantine: Table, first_day: date | None = None, last_day: date | None = None
-) -> None:
-    """Write the snapshots of a range of load days, both ends included, leaving all other days as they are."""
+) -> date | None:
+    """Rebuild the snapshots of a range of load days, both ends included, leaving all other days as they are.
+
+    An end that isn't given is the feed's own, so days that the feed no longer reaches are kept. Returns the last day.
+    """
+    if not (first_day and last_day):
+        earliest, latest = feed.select(F.min(load_day()), F.max(load_day())).first()
+        first_day, last_day = first_day or earliest, last_day or latest
+    # Without records an open range holds no day at all.
+    start, end = datetime.combine(first_day or date.max, time.min), datetime.combine(last_day or date.min, time.max)
     # Bounds on load_date itself reach the Parquet scan; bounds on its day would not.
-    if first_day:
-        feed = feed.where(f"load_date >= TIMESTAMP_NTZ '{first_day}'")
-    if last_day:
-        feed = feed.where(f"load_date <= TIMESTAMP_NTZ '{last_day} 23:59:59.999999'")
+    feed = feed.where(f"load_date >= TIMESTAMP_NTZ '{start}' AND load_date <= TIMESTAMP_NTZ '{end}'")
     dated = feed.withColumn("load_day", load_day())
+    snapshots = daily_snapshots(feed).select("load_day", *RAW_COLUMNS)
+
+    def in_range(day: str) -> bool:
+        return start <= datetime.fromisoformat(day) <= end
 
     def check(written: DataFrame) -> None:
         check_one_row_per_id(written, dated.where("id IS NOT NULL"), ["load_day"])
 
     side_by_side(
         feed.sparkSession,
-        lambda: quarantine.replace_partitions(records_without_id(dated), "load_day"),
-        lambda: target.replace_partitions(daily_snapshots(feed).select("load_day", *RAW_COLUMNS), "load_day", check),
+        lambda: quarantine.replace_partitions(records_without_id(dated), "load_day", in_range),
+        lambda: target.replace_partitions(snapshots, "load_day", in_range, check),
     )
+    return last_day
 
 
 def churn(feed: DataFrame) -> DataFrame:

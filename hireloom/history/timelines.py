@@ -1,7 +1,7 @@
 """Each advert's course over time, and the stocks and averages that follow from it.
 
 No window holds all sightings of an advert that is seen millions of times: they are first reduced to
-one row a day, or cut into hours.
+one row a day, or cut into minutes.
 """
 
 from collections.abc import Sequence

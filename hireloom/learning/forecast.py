@@ -42,9 +42,8 @@ def forecast_volume(staged: DataFrame, start: date = FORECAST_FROM, weeks_ahead:
     return (
         roles.where("has_history")
         .select("*", F.posexplode("actual").alias("week", "actual_postings"))
-        .selectExpr(
-            "role", f"DATE '{start}' + 7 * week AS week_start", "actual_postings", "last_week_postings", "forecast_postings"
-        )
+        .withColumn("week_start", F.date_add(F.lit(start), 7 * F.col("week")))
+        .select("role", "week_start", "actual_postings", "last_week_postings", "forecast_postings")
     )
 
 
@@ -54,9 +53,10 @@ def _best_smoothing(history: DataFrame, weeks_ahead: int) -> float:
         f"explode(array({', '.join(f'{smoothing}D' for smoothing in _SMOOTHINGS)})) AS smoothing",
         f"explode(sequence(-{_REPLAYS * weeks_ahead}, -1, {weeks_ahead})) AS origin",
     )
+    level, actual = F.expr(_level("smoothing", "origin")), F.expr(_volumes("origin", weeks_ahead))
     errors = (
         trials.groupBy("role", "smoothing", "origin")
-        .agg(F.expr(_level("smoothing", "origin")).alias("level"), F.expr(_volumes("origin", weeks_ahead)).alias("actual"))
+        .agg(level.alias("level"), actual.alias("actual"))
         .groupBy("smoothing")
         .agg(F.expr("sum(aggregate(actual, 0D, (total, volume) -> total + abs(volume - level))) AS error"))
     )

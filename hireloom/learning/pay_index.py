@@ -1,38 +1,51 @@
 """Separating what a role pays from what a region pays."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.salary import exact_midpoint, has_positive_range
+from hireloom.operators.lookup import fits_broadcast
+from hireloom.storage.scratch import materialize
 
 SWEEPS = 10
 
-_OTHER_FACTOR = {"role": "region", "region": "role"}
-
 
 def pay_indices(staged: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     """The factor by which each role and each region moves pay, with the other held equal.
 
     Log pay is split into a role effect and a region effect by backfitting: each sweep sets every
     role's effect to its mean residual, then every region's. The postings are read once, into one
-    cell per role and region, and the sweeps see only those cells, so a window holds at most one row
-    per region or role however many postings stand behind it.
+    cell per role and region, and the sweeps see only those cells. A region's window holds at most
+    one cell per role, and a role, which may occur in any number of regions, is aggregated in parts.
     """
     salaries = ("minimum_salary", "maximum_salary")
-    cells = (
+    cells = materialize(
         staged.where(F.expr("role IS NOT NULL AND region != ''") & has_positive_range(*salaries))
         .groupBy("role", "region")
         .agg(F.count("*").alias("n"), F.avg(F.log(exact_midpoint(*salaries))).alias("log_pay"))
     )
-    # The overall mean ends up in every role's effect alike, so it is taken out once, at the end.
-    overall_mean = cells.selectExpr("sum(n * log_pay) / sum(n)").scalar()
+    few_roles = fits_broadcast(cells.groupBy("role").count())
+    # With the role effects broadcast, all sweeps reuse this one shuffle of the cells.
+    by_region = cells.repartition("region") if few_roles else cells
+    region = Window.partitionBy("region")
+    region_effect = _residual_total("role_effect").over(region) / F.sum("n").over(region)
+    role_effect = _residual_total("region_effect") / F.sum("n")
+
     fitted = cells.withColumn("region_effect", F.lit(0.0))
     for _ in range(sweeps):
-        for factor, other in _OTHER_FACTOR.items():
-            member = f"OVER (PARTITION BY {factor})"
-            mean_residual = F.expr(f"sum(n * (log_pay - {other}_effect)) {member} / sum(n) {member}")
-            fitted = fitted.withColumn(f"{factor}_effect", mean_residual)
+        roles = fitted.groupBy("role").agg(role_effect.alias("role_effect"))
+        fitted = by_region.join(F.broadcast(roles) if few_roles else roles, "role")
+        fitted = fitted.withColumn("region_effect", region_effect)
+
+    # The overall mean ends up in every role's effect alike, so it is taken out once, at the end.
+    overall_mean = cells.selectExpr("sum(n * log_pay) / sum(n)").scalar()
     members = fitted.withColumn("role_effect", F.col("role_effect") - overall_mean).selectExpr(
         "n", "stack(2, 'role', role, role_effect, 'region', region, region_effect) AS (factor, member, effect)"
     )
-    return members.groupBy("factor", "member").agg(F.sum("n").alias("postings"), F.exp(F.max("effect")).alias("pay_index"))
+    return members.groupBy("factor", "member").agg(
+        F.sum("n").alias("postings"), F.exp(F.max("effect")).alias("pay_index")
+    )
+
+
+def _residual_total(effect: str) -> Column:
+    return F.sum(F.col("n") * (F.col("log_pay") - F.col(effect)))

@@ -14,7 +14,8 @@ from hireloom.storage.table import as_table, scratch_table
 
 def salary_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the salary model on earlier postings, and score all that state a positive range."""
-    return salary_jobs.train_predictor(RAW_POSTINGS.read(spark, data_dir), scratch_folder(spark, "salary_model")).scored
+    postings = RAW_POSTINGS.read_spread(spark, data_dir)
+    return salary_jobs.train_predictor(postings, scratch_folder(spark, "salary_model")).scored
 
 
 def salary_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def impute_missing_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every posting's role from its title and description."""
-    return classify_roles(RAW_POSTINGS.read(spark, data_dir), scratch_folder(spark, "role_model")).classified
+    return classify_roles(RAW_POSTINGS.read_spread(spark, data_dir), scratch_folder(spark, "role_model")).classified
 
 
 def hiring_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

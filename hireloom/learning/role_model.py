@@ -6,18 +6,20 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import WORD
 from hireloom.learning.splits import TEST_FROM, time_split
+from hireloom.session import side_by_side
 from hireloom.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Every task gets the model's matrix of roles by terms, so many roles leave room for fewer terms.
-_MOST_TERMS = 4_096
+# Terms are hashed into slots, which spares a pass over the texts for a vocabulary. Every task gets the
+# model's matrix of roles by slots, so many roles leave room for fewer slots.
+_MOST_SLOTS = 4_096
 _MOST_WEIGHTS = 16_000_000
 
 # A word says far more in a title than in a description, so title words and their pairs are terms of their own.
@@ -25,8 +27,7 @@ _TERMS_SQL = f"""
 SELECT *, concat(
     transform(title_words, word -> 'title=' || word),
     transform(title_words, (word, index) -> concat_ws(' ', 'pair=' || word, get(title_words, index + 1))),
-    regexp_extract_all(lower(coalesce(description, '')), r'{WORD}', 0),
-    array('posting=')
+    regexp_extract_all(lower(coalesce(description, '')), r'{WORD}', 0)
 ) AS terms
 FROM (SELECT *, regexp_extract_all(lower(coalesce(title, '')), r'{WORD}', 0) AS title_words FROM __THIS__)
 """
@@ -48,24 +49,29 @@ def fit_role_model(postings: DataFrame) -> PipelineModel | None:
         return None
     describe = SQLTransformer(statement=_TERMS_SQL)
     examples = indexer.transform(describe.transform(postings))
-    terms = max(min(_MOST_TERMS, _MOST_WEIGHTS // len(roles)), 1)
-    encode = CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=terms).fit(examples)
+    slots = max(min(_MOST_SLOTS, _MOST_WEIGHTS // len(roles)), 1)
+    encode = HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=slots)
     classify = NaiveBayes(smoothing=0.5, probabilityCol="", rawPredictionCol="").fit(encode.transform(examples))
     name = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=roles)
     return PipelineModel([describe, encode, classify, name])
 
 
+def predict_roles(model: PipelineModel | None, postings: DataFrame) -> DataFrame:
+    """``postings`` with ``predicted_role``, which is null only without a model."""
+    if model is None:
+        return postings.withColumn("predicted_role", F.lit(None).cast("string"))
+    return model.transform(postings).select(*postings.columns, "predicted_role")
+
+
 def classify_roles(raw: DataFrame, model_folder: str, test_from: date = TEST_FROM) -> ClassifierReport:
     """Train on earlier postings that have a role, save the model in a new folder, and classify every posting."""
     split = F.when(F.isnull("job_title_short"), "unlabelled").otherwise(time_split(test_from))
     postings = raw.select("id", split.alias("split"), F.col("job_title_short").alias("role"), "title", "description")
     model = fit_role_model(postings.where("split = 'train'"))
-    if model:
-        model.save(model_folder)
-        predicted = model.transform(postings)
-    else:
-        predicted = postings.withColumn("predicted_role", F.lit(None).cast("string"))
-    classified = materialize(predicted.select("id", "split", "role", "predicted_role"))
+    predicted = predict_roles(model, postings).drop("title", "description")
+    if model is None:
+        return ClassifierReport(predicted, None)
+    classified, _ = side_by_side(raw.sparkSession, lambda: materialize(predicted), lambda: model.save(model_folder))
     accuracy = classified.where("split = 'test'").selectExpr("avg(double(predicted_role = role))").first()[0]
     log.info("role classifier test accuracy: %s", accuracy)
     return ClassifierReport(classified, accuracy)

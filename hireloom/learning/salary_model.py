@@ -55,7 +55,8 @@ def fit_salary_model(postings: DataFrame, salary: str) -> PipelineModel | None:
         if rows == 0:
             return None
         first, third = quartiles
-        is_plausible = F.col("log_salary").between(first - _FAR_OUT * (third - first), third + _FAR_OUT * (third - first))
+        margin = _FAR_OUT * (third - first)
+        is_plausible = F.col("log_salary").between(first - margin, third + margin)
         weighted = encode.transform(examples).withColumn("weight", F.when(is_plausible, 1.0).otherwise(_FAR_OUT_WEIGHT))
         # The penalty is worth a posting or two: it tames rare traits and leaves common ones alone.
         regress = LinearRegression(

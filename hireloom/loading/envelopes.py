@@ -21,7 +21,8 @@ def parse_files(files: DataFrame, job_fields: Sequence[str] = tuple(JOB.names))
     Naming fewer ``job_fields`` lets the parser skip the rest, long descriptions above all.
     """
     job = StructType([JOB[name] for name in job_fields])
-    parsed = with_document(files, "content", record(job_title_short=TEXT, country=TEXT, jobs=ArrayType(job)), "envelope")
+    envelope = record(job_title_short=TEXT, country=TEXT, jobs=ArrayType(job))
+    parsed = with_document(files, "content", envelope, "envelope")
     fault = F.when(F.isnull("envelope"), MALFORMED).when(F.isnull("envelope.jobs"), NO_JOBS)
     return parsed.select(*files.columns, "envelope.*", fault.alias("fault"))
 

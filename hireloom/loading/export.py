@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from hireloom.functions.dates import format_iso
-from hireloom.operators.slices import equal_slices, with_running_total
+from hireloom.operators.numbering import positions_in_groups
 from hireloom.sources.schemas import JOB, TEXT, record
 
 ENVELOPE_JOBS = 50
@@ -20,9 +20,8 @@ def paged_envelopes(feed: DataFrame, size: int = ENVELOPE_JOBS) -> DataFrame:
 
     Pages are numbered on the record ids alone, in slices, so a dominant search is never sorted in one task.
     """
-    arrivals = equal_slices(feed, "record_id").transform(feed.select(*_SEARCH, "record_id").distinct())
-    pages = with_running_total(arrivals, _SEARCH, "record_id", F.lit(1), "records_before").selectExpr(
-        *_SEARCH, "record_id", f"records_before div {size} + 1 AS page"
+    pages = positions_in_groups(feed, _SEARCH, "record_id", "position").selectExpr(
+        *_SEARCH, "record_id", f"(position - 1) div {size} + 1 AS page"
     )
     return (
         feed.drop(*_SEARCH)

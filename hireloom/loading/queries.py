@@ -23,32 +23,32 @@ LOAD_STAMP = datetime(2027, 1, 4)
 def load_raw_snapshot(spark: SparkSession, data_dir: str, stamp: datetime = LOAD_STAMP) -> DataFrame:
     """Load the landing files into a new warehouse, and return its raw table."""
     warehouse = scratch_warehouse(spark)
-    load_raw(LandingFolder.unpack(LANDING_FILES.read(spark, data_dir)).read(), warehouse, stamp)
+    load_raw(LandingFolder.unpack(LANDING_FILES.read_spread(spark, data_dir)).read(), warehouse, stamp)
     return warehouse.read_table(RAW_TABLE)
 
 
 def load_mirror_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the mirror's filled raw table from the landing files, and return what it then holds."""
     mirror = scratch_warehouse(spark, MIRROR_POSTINGS, data_dir)
-    load_mirror(LandingFolder.unpack(LANDING_FILES.read(spark, data_dir)).read(), mirror)
+    load_mirror(LandingFolder.unpack(LANDING_FILES.read_spread(spark, data_dir)).read(), mirror)
     return mirror.read_table(RAW_TABLE)
 
 
 def load_all_or_nothing(spark: SparkSession, data_dir: str, stamp: datetime = LOAD_STAMP) -> DataFrame:
     """Load each run as its own snapshot or refuse it whole, and return the verdicts."""
     snapshots, offenders = scratch_table(spark, "run_snapshots"), scratch_table(spark, "offending_files")
-    return load_runs_strictly(LANDING_FILES.read(spark, data_dir), snapshots, offenders, stamp)
+    return load_runs_strictly(LANDING_FILES.read_spread(spark, data_dir), snapshots, offenders, stamp)
 
 
 def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files and jobs that a load would set aside, without loading anything."""
-    screened = screen_jobs(LANDING_FILES.read(spark, data_dir))
+    screened = screen_jobs(LANDING_FILES.read_spread(spark, data_dir))
     return screened.where("reason IS NOT NULL").select(*LANDING_ORDER, "reason", "id", "created")
 
 
 def flatten_legacy_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the landing files into records with a tolerant salary and a work-from-home flag."""
-    return legacy.flatten_records(LANDING_FILES.read(spark, data_dir), scratch_table(spark, "unreadable_files"))
+    return legacy.flatten_records(LANDING_FILES.read_spread(spark, data_dir), scratch_table(spark, "unreadable_files"))
 
 
 def preview_legacy_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,21 +58,20 @@ def preview_legacy_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say what, if anything, is wrong with each landing file."""
-    return audit.audit_files(LANDING_FILES.read(spark, data_dir))
+    return audit.audit_files(LANDING_FILES.read_spread(spark, data_dir))
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and types that jobs carry, to show what the declared schema drops."""
-    return audit.field_inventory(LANDING_FILES.read(spark, data_dir))
+    return audit.field_inventory(LANDING_FILES.read_spread(spark, data_dir))
 
 
 def compact_current_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the newest readable file of each name into one table, and list its jobs."""
     target = scratch_table(spark, "current_landing")
-    compact_landing(LANDING_FILES.read(spark, data_dir), target, scratch_table(spark, "unreadable_files"))
-    return target.read().selectExpr(
-        "file_name", "position", "file_path", "country_as_landed AS country", "job_title_short", "id", "title", "created"
-    )
+    compact_landing(LANDING_FILES.read_spread(spark, data_dir), target, scratch_table(spark, "unreadable_files"))
+    origin = ["file_name", "position", "file_path", "country_as_landed AS country", "job_title_short"]
+    return target.read().selectExpr(*origin, "id", "title", "created")
 
 
 def export_landing_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.loading.envelopes import is_bad_date, parse_files, posting_columns
@@ -14,6 +14,9 @@ from hireloom.sources.schemas import RAW_COLUMNS
 from hireloom.storage.scratch import materialize
 from hireloom.storage.table import Table
 
+# Runs are many and mostly small, so a partition holds a range of run ids and not a single run.
+RUN_IDS_PER_PARTITION = 1_000_000
+
 _FAULT_COUNTS = ["count(fault) AS bad_files", "count_if(null_id) AS null_ids", "count_if(bad_date) AS bad_dates"]
 
 
@@ -32,15 +35,36 @@ def load_runs_strictly(files: DataFrame, snapshots: Table, offenders: Table, sta
         lambda: materialize(_verdicts(contents)),
         lambda: offenders.replace(faults.agg(*map(F.expr, _FAULT_COUNTS)).drop("bad_files")),
     )
-    accepted = verdicts.where("status = 'loaded'")
-    jobs = Lookup(accepted.select("run_id"), ["run_id"], nulls_match=True).join(
-        contents.where("position IS NOT NULL"), "left_semi"
+    accepted = verdicts.where("status = 'loaded'").select("run_id")
+    _replace_snapshots(snapshots, accepted, contents.where("position IS NOT NULL"), stamp)
+    return verdicts
+
+
+def read_snapshot(snapshots: Table, run_id: int) -> DataFrame:
+    """The raw table as one run's last accepted load left it. Only that run's partition is read."""
+    wanted = F.lit(run_id)
+    return snapshots.read().where((F.col("run_range") == _range_of(wanted)) & (F.col("run_id") == wanted))[RAW_COLUMNS]
+
+
+def _replace_snapshots(snapshots: Table, run_ids: DataFrame, jobs: DataFrame, stamp: datetime) -> None:
+    """Rewrite the partitions of these runs with their jobs, carrying over the other runs stored there."""
+    runs, ranges = side_by_side(
+        jobs.sparkSession,
+        lambda: Lookup(run_ids, ["run_id"], nulls_match=True),
+        lambda: {run_range for (run_range,) in run_ids.select(_range_of("run_id")).distinct().collect()},
     )
-    postings = keep_first(jobs, ["run_id", "id"], LANDING_ORDER).withColumn("load_date", load_stamp(stamp))
-    snapshots.replace_partitions(
-        postings.select("run_id", *RAW_COLUMNS), "run_id", emptied=accepted.where("rows_loaded = 0").select("run_id")
+    first_jobs = keep_first(runs.join(jobs, "left_semi", spread_by="file_path"), ["run_id", "id"], LANDING_ORDER)
+    rows = first_jobs.withColumns({"load_date": load_stamp(stamp), "run_range": _range_of("run_id")}).select(
+        "run_range", "run_id", *RAW_COLUMNS
     )
-    return verdicts
+    if snapshots.current():
+        neighbours = snapshots.read().where(F.col("run_range").isin(ranges))
+        rows = rows.unionByName(runs.join(neighbours, "left_anti", spread_by="id"))
+    snapshots.replace_partitions(rows, "run_range", lambda run_range: int(run_range) in ranges)
+
+
+def _range_of(run_id: Column | str) -> Column:
+    return F.zeroifnull(F.call_function("div", run_id, F.lit(RUN_IDS_PER_PARTITION)))
 
 
 def _contents(files: DataFrame) -> DataFrame:

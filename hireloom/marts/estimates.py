@@ -69,11 +69,13 @@ def frequent_companies(feed: DataFrame, share: float = 0.005) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(company_name, {_TRACKED_NAMES}) AS sketch"), F.count("*").alias("n"))
     )
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {_TRACKED_NAMES}) AS sketch", "sum(n) AS total_rows")
+    # Without a grouping key, a task with no rows would hand on a blank sketch, which Spark fails to serialise.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_NAMES}) AS sketch"), F.sum("n").alias("total_rows")
+    )
     most_that_qualify = math.ceil(1 / (threshold - _COUNT_ERROR))
     return (
-        merged.where("total_rows > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_that_qualify}))", "total_rows")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_that_qualify}))", "total_rows")
         .toDF("company_name", "estimated_rows", "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * threshold)
     )

@@ -61,12 +61,10 @@ def remote_premium(staged: DataFrame) -> DataFrame:
 
 def best_paid(staged: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` postings with the highest midpoint in each role and region, ties to the least id."""
-    details = ["id", "title", "company_name", "salary_avg_year"]
+    market, details = ["role", "region"], ["id", "title", "company_name", "salary_avg_year"]
     candidates = staged.where("role IS NOT NULL AND region IS NOT NULL AND salary_avg_year IS NOT NULL")
-    ranked = top_k(
-        candidates.select("role", "region", *details), ["role", "region"], [F.desc("salary_avg_year"), "id"], k, "pay_rank"
-    )
-    return ranked.select("role", "region", "pay_rank", *details)
+    ranked = top_k(candidates.select(*market, *details), market, [F.desc("salary_avg_year"), "id"], k, "pay_rank")
+    return ranked.select(*market, "pay_rank", *details)
 
 
 def corrected_by_location(staged: DataFrame) -> DataFrame:
@@ -101,4 +99,5 @@ def _pay_totals(staged: DataFrame, *keys: str) -> DataFrame:
 
 
 def _postings_and_average() -> list[Column]:
-    return [F.sum("postings").alias("postings"), whole_quotient(F.sum("total"), F.sum("salaries")).alias("average_salary")]
+    average = whole_quotient(F.sum("total"), F.sum("salaries"))
+    return [F.sum("postings").alias("postings"), average.alias("average_salary")]

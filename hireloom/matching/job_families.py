@@ -37,12 +37,12 @@ def title_families(postings: DataFrame) -> DataFrame:
         .agg(F.sum("postings").alias("evidence"))
     )
     candidates = Lookup(materialize(attested), ["phrase"]).join(_phrases(titles))
-    members = materialize(
-        candidates.groupBy("title", "postings").agg(
-            F.expr("max_by(phrase, (coalesce(evidence, 0), length(phrase), phrase)) AS family")
-        )
+    # Of equally attested phrases the shortest is the most general. With none attested, the whole core stands.
+    merit = "(coalesce(evidence, 0), nvl2(evidence, -1, 1) * length(phrase), phrase)"
+    members = materialize(candidates.groupBy("title", "postings").agg(F.expr(f"max_by(phrase, {merit}) AS family")))
+    families = members.groupBy("family").agg(
+        F.count("*").alias("family_titles"), F.sum("postings").alias("family_postings")
     )
-    families = members.groupBy("family").agg(F.count("*").alias("family_titles"), F.sum("postings").alias("family_postings"))
     described = Lookup(materialize(families), ["family"]).join(members)
     return described.select("title", "family", "postings", "family_titles", "family_postings")
 
@@ -54,4 +54,5 @@ def _phrases(titles: DataFrame) -> DataFrame:
             sequence(1, least({LONGEST_NAME}, size(core) - start)), n -> array_join(slice(core, start + 1, n), ' ')
         )))
     """
-    return titles.selectExpr("title", "postings", f"explode(array_union({runs}, array(array_join(core, ' ')))) AS phrase")
+    phrases = F.array_union(F.expr(runs), F.array(F.array_join("core", " ")))
+    return titles.select("title", "postings", F.explode(phrases).alias("phrase"))

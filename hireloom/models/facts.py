@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.operators.lookup import look_up_all
+from hireloom.operators.lookup import look_up_all, measure_all
 
 _SALARIES = ["minimum_salary", "maximum_salary", "salary_avg_year"]
 
@@ -15,13 +15,12 @@ def postings_fact(staged: DataFrame, roles: DataFrame, locations: DataFrame, dat
     marts weigh it accordingly. ``single_row_fact`` is the variant without that effect.
     """
     # The join that multiplies rows comes last.
-    keyed = look_up_all(
-        _with_day(staged),
+    dimensions = measure_all(
         (roles, ["role"]),
         (dates.select("date_day", "date_id"), ["date_day"]),
         (locations.select("city", "location_id"), ["city"]),
     )
-    return keyed.selectExpr(
+    return look_up_all(_with_day(staged), "id", dimensions).selectExpr(
         "id AS job_id",
         "role_id",
         "location_id",
@@ -40,13 +39,13 @@ def single_row_fact(
     """Exactly one row per posting, keyed to its own city and region, even if both are null."""
     # Structs are equal when their fields are both null, so the all-null location finds its key.
     place = F.struct("city", "region")
-    keyed = look_up_all(
-        _with_day(staged).select("id", "role", "company_name", "date_day", place.alias("place"), *_SALARIES),
+    dimensions = measure_all(
         (roles, ["role"]),
         (dates.select("date_day", "date_id"), ["date_day"]),
         (locations.select(place.alias("place"), "location_id"), ["place"]),
         (companies, ["company_name"]),
     )
+    keyed = look_up_all(_with_day(staged).withColumn("place", place), "id", dimensions)
     return keyed.selectExpr("id AS job_id", "role_id", "company_id", "location_id", "date_id", *_SALARIES)
 
 

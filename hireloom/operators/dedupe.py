@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,22 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return _keep(rows, keys, order, F.max_by)
 
 
+def first_deliveries(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's first row in a stream whose rows with equal ``keys`` are copies of each other.
+
+    On a stream, ``dropDuplicates`` sends every copy to the one task that holds the key's state, and no
+    aggregation may come before it. So the copies within each Arrow batch are dropped before the shuffle.
+    """
+
+    def without_copies(batches):
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(keys)
+
+
 def freshness() -> list[Column]:
     """The order of feed records in which the latest load sorts last, and of equals the first to arrive."""
     return [F.col("load_date"), F.bitwise_not("record_id")]

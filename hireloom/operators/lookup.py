@@ -22,6 +22,11 @@ def measured_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"sum({row_size})").collect()[0][0] or 0
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table, as measured now, is small enough to be sent to every executor."""
+    return measured_bytes(table) <= BROADCAST_BYTES.get(table.sparkSession)
+
+
 def _field_sizes(schema: StructType, parent: str = "") -> Iterator[str]:
     for column in schema:
         path = f"{parent}`{column.name}`"
@@ -45,18 +50,24 @@ class Lookup:
         self._table_keys = [f"_table_{key}" for key in keys]
         self._table = table.withColumnsRenamed(dict(zip(self._keys, self._table_keys, strict=True)))
         self._nulls_match = nulls_match
-        self.is_small = measured_bytes(table) <= BROADCAST_BYTES.get(table.sparkSession)
+        self.is_small = fits_broadcast(table)
+
+    def join(
+        self, rows: DataFrame, how: str = "left", spread_by: str = "*", keys_from: DataFrame | None = None
+    ) -> DataFrame:
+        """``rows`` with the table's other columns; ``how`` is left, inner, left_semi or left_anti.
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """``rows`` with the table's other columns; ``how`` is left, inner, left_semi or left_anti."""
+        A hot key's rows are dealt out by a hash of the column ``spread_by``, so a task that is run again
+        deals them out the same way. ``keys_from`` has the same keys as ``rows`` but is cheaper to count.
+        """
         equals = "<=>" if self._nulls_match else "="
         matches = [F.expr(f"{key} {equals} _table_{key}") for key in self._keys]
         if self.is_small:
             return rows.join(F.broadcast(self._table), matches, how).drop(*self._table_keys)
 
         table = self._table
-        if hot := HotKeys(rows, self._keys):
-            salt = F.coalesce(F.pmod(F.hash(*rows.columns), "_shards"), F.lit(0))
+        if hot := HotKeys(rows if keys_from is None else keys_from, self._keys):
+            salt = F.expr(f"coalesce(pmod(hash({spread_by}), _shards), 0)")
             rows = hot.with_shards(rows, self._keys).withColumn("_salt", salt).drop("_shards")
             copies = F.expr("explode(sequence(0, coalesce(_shards, 1) - 1))")
             table = hot.with_shards(table, self._table_keys).withColumn("_table_salt", copies).drop("_shards")
@@ -69,8 +80,9 @@ def measure_all(*tables: tuple[DataFrame, Sequence[str]]) -> list[Lookup]:
     return side_by_side(tables[0][0].sparkSession, *(partial(Lookup, table, keys) for table, keys in tables))
 
 
-def look_up_all(rows: DataFrame, *tables: tuple[DataFrame, Sequence[str]]) -> DataFrame:
-    """Left-join ``rows`` to each pair of table and keys in turn."""
-    for lookup in measure_all(*tables):
-        rows = lookup.join(rows)
-    return rows
+def look_up_all(rows: DataFrame, row_id: str, lookups: Sequence[Lookup]) -> DataFrame:
+    """Left-join ``rows``, which the column ``row_id`` tells apart, to each table in turn."""
+    joined = rows
+    for lookup in lookups:
+        joined = lookup.join(joined, spread_by=row_id, keys_from=rows)
+    return joined

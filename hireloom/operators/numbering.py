@@ -1,16 +1,20 @@
-"""Gapless positions in a total order, without sorting everything in one task."""
+"""Gapless positions in a table or within its groups, without sorting either in one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireloom.session import task_count
 from hireloom.storage.scratch import materialize
 
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
 _ROW_BITS = 33
 
+_SLICES_PER_TASK = 4
+
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Add each row's position by ``order``, ascending with nulls last. ``order`` must have no ties.
@@ -32,3 +36,29 @@ def with_surrogate_key(rows: DataFrame, order: Sequence[str], name: str, prefix:
     """Put a key such as ``R12`` in front of each row: the prefix and the row's position by ``order``."""
     numbered = with_position(rows, order, name, start)
     return numbered.select(F.concat(F.lit(prefix), F.col(name).cast("string")).alias(name), *rows.columns)
+
+
+def positions_in_groups(rows: DataFrame, keys: Sequence[str], number: str, name: str) -> DataFrame:
+    """Each group's distinct values of the non-null column ``number``, with their position from 1 in ``name``.
+
+    The values are cut at their quantiles, and every slice of a group is numbered in a window of its own.
+    That window starts with one extra row, which carries the size of all the group's earlier slices.
+    """
+    values = _slicer(rows, number).transform(rows.select(*keys, number).distinct())
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = values.groupBy(*keys, "_slice").count().withColumn("count", F.sum("count").over(earlier_slices))
+    so_far = Window.partitionBy(*keys, "_slice").orderBy(number).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        values.withColumn("count", F.lit(1))
+        .unionByName(carried, allowMissingColumns=True)
+        .select(*keys, number, F.sum("count").over(so_far).alias(name))
+        .where(F.isnotnull(number))
+    )
+
+
+def _slicer(rows: DataFrame, number: str) -> Bucketizer:
+    """A transformer that adds ``_slice``, so that each slice has about the same share of ``rows``."""
+    slices = _SLICES_PER_TASK * task_count(rows.sparkSession)
+    cuts = rows.approxQuantile(number, [index / slices for index in range(1, slices)], 0.1 / slices)
+    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
+    return Bucketizer(splits=splits, inputCol=number, outputCol="_slice")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.dates import hour_number
+from hireloom.functions.dates import minute_number
 from hireloom.operators.dedupe import keep_first
 from hireloom.operators.skew import HotKeys
 
@@ -17,14 +17,15 @@ def value_periods(sightings: DataFrame, key: str, time: str, tie_break: str, col
     ``valid_from`` and ``valid_to`` (exclusive; null while current).
 
     An ordinary key is handled whole, in one shuffle. A key with too many sightings for one task is
-    handled hour by hour.
+    handled minute by minute.
     """
     rows = sightings.selectExpr(
         f"{key} AS key", f"{time} AS valid_from", f"{tie_break} AS tie_break", f"struct({', '.join(columns)}) AS state"
     )
     if hot := HotKeys(rows, ["key"]):
         marked = hot.with_shards(rows, ["key"])
-        periods = _whole_keys(marked.where("_shards IS NULL")).union(_hour_by_hour(marked.where("_shards IS NOT NULL")))
+        is_hot = F.isnotnull("_shards")
+        periods = _whole_keys(marked.where(~is_hot)).union(_minute_by_minute(marked.where(is_hot)))
     else:
         periods = _whole_keys(rows)
     return periods.withColumnRenamed("key", key)
@@ -48,35 +49,35 @@ def _whole_keys(rows: DataFrame) -> DataFrame:
     )
 
 
-def _hour_by_hour(rows: DataFrame) -> DataFrame:
-    """Compare sightings within each hour, and stitch the hours together from one summary row each."""
-    within_hour = "(PARTITION BY key, hour ORDER BY valid_from)"
+def _minute_by_minute(rows: DataFrame) -> DataFrame:
+    """Compare sightings within each minute, and stitch the minutes together from one summary row each."""
+    within_minute = "(PARTITION BY key, minute ORDER BY valid_from)"
     compared = (
         keep_first(rows, ["key", "valid_from"], ["tie_break"])
         # As a column that can't be null it draws no filter from the join, so both sides share one shuffle.
-        .withColumn("hour", F.coalesce(hour_number("valid_from"), F.lit(0)))
-        .selectExpr("*", f"lag(state) OVER {within_hour} AS prior")
+        .withColumn("minute", F.coalesce(minute_number("valid_from"), F.lit(0)))
+        .selectExpr("*", f"lag(state) OVER {within_minute} AS prior")
         .selectExpr("*", "state != prior AS changed")
     )
     return (
-        compared.join(_stitched_hours(compared), ["key", "hour"])
+        compared.join(_stitched_minutes(compared), ["key", "minute"])
         .where("coalesce(changed, opens_period)")
         .selectExpr(
             "key",
-            f"earlier_periods + row_number() OVER {within_hour} AS version",
+            f"earlier_periods + row_number() OVER {within_minute} AS version",
             "state",
             "coalesce(prior, state_before) AS previous_state",
             "valid_from",
-            f"coalesce(lead(valid_from) OVER {within_hour}, next_start) AS valid_to",
+            f"coalesce(lead(valid_from) OVER {within_minute}, next_start) AS valid_to",
         )
     )
 
 
-def _stitched_hours(compared: DataFrame) -> DataFrame:
-    """Per key and hour, what the hour needs to know about the hours before and after it."""
+def _stitched_minutes(compared: DataFrame) -> DataFrame:
+    """Per key and minute, what the minute needs to know about the minutes before and after it."""
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
-        compared.groupBy("key", "hour")
+        compared.groupBy("key", "minute")
         .agg(
             F.expr("min_by(state, valid_from) AS first_state"),
             F.expr("max_by(state, valid_from) AS last_state"),
@@ -84,17 +85,17 @@ def _stitched_hours(compared: DataFrame) -> DataFrame:
             F.expr("min(valid_from) FILTER (WHERE changed) AS first_change"),
             F.expr("count_if(changed) AS changes"),
         )
-        .selectExpr("*", "lag(last_state) OVER (PARTITION BY key ORDER BY hour) AS state_before")
+        .selectExpr("*", "lag(last_state) OVER (PARTITION BY key ORDER BY minute) AS state_before")
         .selectExpr("*", "NOT first_state <=> state_before AS opens_period")
         .selectExpr(
             "key",
-            "hour",
+            "minute",
             "state_before",
             "opens_period",
-            f"coalesce(sum(changes + int(opens_period)) OVER (PARTITION BY key ORDER BY hour {before}), 0)"
+            f"coalesce(sum(changes + int(opens_period)) OVER (PARTITION BY key ORDER BY minute {before}), 0)"
             " AS earlier_periods",
             # Looking back in reverse order takes linear time; a frame that runs to the end would be quadratic.
-            f"min(if(opens_period, first_sighting, first_change)) OVER (PARTITION BY key ORDER BY hour DESC {before})"
+            f"min(if(opens_period, first_sighting, first_change)) OVER (PARTITION BY key ORDER BY minute DESC {before})"
             " AS next_start",
         )
     )

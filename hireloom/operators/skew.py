@@ -1,15 +1,20 @@
 """Finding the keys that hold too many rows for one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.session import task_count
 from hireloom.settings import ROWS_PER_SHARD
 
 # Any key outside the heaviest 10,000 holds under 0.01% of the rows, and takes the ordinary path.
 _HEAVIEST_KEYS = 10_000
 
+# Shards reach tasks by hash, so a few for each task even out the load; more would only cost copies.
+_SHARDS_PER_TASK = 4
+
 
 class HotKeys:
     """The keys of ``rows`` that must be spread over several tasks; false if there are none.
@@ -22,7 +27,8 @@ class HotKeys:
         shard_rows = ROWS_PER_SHARD.get(rows.sparkSession)
         sizes = rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {shard_rows}")
         heaviest = sizes.orderBy(F.desc("count")).limit(_HEAVIEST_KEYS).collect()
-        self._shards = {key_hash: -(-size // shard_rows) for key_hash, size in heaviest}
+        most_shards = _SHARDS_PER_TASK * task_count(rows.sparkSession)
+        self._shards = {key_hash: min(math.ceil(size / shard_rows), most_shards) for key_hash, size in heaviest}
 
     def __bool__(self) -> bool:
         return bool(self._shards)

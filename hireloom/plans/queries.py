@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hireloom.errors import Stopped
 from hireloom.loading.queries import LOAD_STAMP
-from hireloom.operators.lookup import look_up_all
+from hireloom.operators.lookup import look_up_all, measure_all
 from hireloom.plans import star
 from hireloom.plans.refresh import LOAD_STEP, STEPS, ResumableRefresh, refresh_mirror, refresh_warehouse
 from hireloom.sources.datasets import API_REPLIES, LANDING_FILES, RAW_POSTINGS
@@ -23,13 +23,12 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all seven models, and return the stored fact with the dimension values behind its keys."""
     warehouse = scratch_warehouse(spark, RAW_POSTINGS, data_dir)
     star.build_star(warehouse).raise_on_failure()
-    resolved = look_up_all(
-        warehouse.read_table(star.FACT).select("job_id", "role_id", "location_id", "date_id", "salary_avg_year"),
+    dimensions = measure_all(
         (warehouse.read_table(star.ROLES), ["role_id"]),
         (warehouse.read_table(star.LOCATIONS), ["location_id"]),
         (warehouse.read_table(star.DATES).select("date_id", "date_day"), ["date_id"]),
     )
-    return resolved.select(
+    return look_up_all(warehouse.read_table(star.FACT), "job_id", dimensions).select(
         "job_id", "role_id", "role", "location_id", "city", "region", "date_id", "date_day", "salary_avg_year"
     )
 
@@ -41,7 +40,10 @@ def rebuild_downstream_models(spark: SparkSession, data_dir: str, select: str =
     rebuilt = star.build_star(warehouse, select).raise_on_failure().built
     rows = [
         _row_count(
-            model.read(warehouse), model=model.name, materialization=model.materialization, rebuilt=model.name in rebuilt
+            model.read(warehouse),
+            model=model.name,
+            materialization=model.materialization,
+            rebuilt=model.name in rebuilt,
         )
         for model in star.STAR_MODELS
     ]
@@ -51,7 +53,7 @@ def rebuild_downstream_models(spark: SparkSession, data_dir: str, select: str =
 def full_refresh_warehouse(spark: SparkSession, data_dir: str, stamp: datetime = LOAD_STAMP) -> DataFrame:
     """Land, load and build in one run, and return both salary marts stacked."""
     warehouse = scratch_warehouse(spark)
-    landing = LandingFolder.unpack(LANDING_FILES.read(spark, data_dir))
+    landing = LandingFolder.unpack(LANDING_FILES.read_spread(spark, data_dir))
     refresh_warehouse(API_REPLIES.read(spark, data_dir), landing, warehouse, stamp)
     by_role = warehouse.read_view(star.SALARY_BY_ROLE).selectExpr(
         "'by_role' AS mart", "roles AS role", "string(NULL) AS region", "average_salary"
@@ -76,7 +78,7 @@ def resume_stopped_refresh(spark: SparkSession, data_dir: str, stop_during: str
             raise Stopped(step)
 
     root = scratch_folder(spark, "warehouse")
-    landing = LandingFolder.unpack(LANDING_FILES.read(spark, data_dir))
+    landing = LandingFolder.unpack(LANDING_FILES.read_spread(spark, data_dir))
     with suppress(Stopped):
         ResumableRefresh(Warehouse(spark, root), "rehearsal").run(landing, LOAD_STAMP, stop)
 

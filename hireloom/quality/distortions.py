@@ -54,7 +54,7 @@ def implausible_salaries(staged: DataFrame) -> DataFrame:
     """Postings whose pay is not positive, swapped, or outside the fences of its role, with the first reason."""
     quartiles = exact_percentiles(staged, ["role"], "salary_avg_year", {"q1": 0.25, "q3": 0.75})
     margin = (F.col("q3") - F.col("q1")) * FENCE_WIDTH
-    fences = materialize(quartiles.select("role", (F.col("q1") - margin).alias("low"), (F.col("q3") + margin).alias("high")))
+    fences = quartiles.select("role", (F.col("q1") - margin).alias("low"), (F.col("q3") + margin).alias("high"))
     postings = staged.selectExpr(
         "id", "role", "minimum_salary AS salary_min", "maximum_salary AS salary_max", "salary_avg_year"
     )
@@ -62,5 +62,5 @@ def implausible_salaries(staged: DataFrame) -> DataFrame:
         CASE WHEN least(salary_min, salary_max) <= 0 THEN 'not_positive' WHEN salary_min > salary_max THEN 'swapped'
              WHEN salary_avg_year < low THEN 'too_low' WHEN salary_avg_year > high THEN 'too_high' END
     """)
-    judged = Lookup(fences, ["role"], nulls_match=True).join(postings)
+    judged = Lookup(materialize(fences), ["role"], nulls_match=True).join(postings, spread_by="id")
     return judged.select("id", "role", "salary_min", "salary_max", reason.alias("reason")).where("reason IS NOT NULL")

@@ -39,7 +39,7 @@ def reconcile_raw_and_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the raw table."""
-    return raw_tables.column_profile(RAW_POSTINGS.read(spark, data_dir))
+    return raw_tables.column_profile(RAW_POSTINGS.read_spread(spark, data_dir))
 
 
 def city_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.operators.lookup import look_up_all
+from hireloom.operators.lookup import look_up_all, measure_all
 from hireloom.plans import star
 from hireloom.storage.warehouse import RAW_TABLE, Warehouse
 
@@ -32,13 +32,15 @@ def run_star_tests(warehouse: Warehouse) -> DataFrame:
 def _grain_failures(fact: DataFrame, raw: DataFrame) -> DataFrame:
     ids = fact.selectExpr("job_id", "true AS in_fact").union(raw.selectExpr("id", "false"))
     per_id = ids.groupBy("job_id").agg(F.count_if("in_fact").alias("fact_rows"))
-    return per_id.selectExpr("count_if(fact_rows > 1) AS fact_job_id_unique", "count_if(fact_rows = 0) AS postings_kept")
+    return per_id.selectExpr(
+        "count_if(fact_rows > 1) AS fact_job_id_unique", "count_if(fact_rows = 0) AS postings_kept"
+    )
 
 
 def _fact_key_failures(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     known_keys = [(keys.distinct().withColumn(f"known_{key}", F.lit(True)), [key]) for key, keys in dimensions.items()]
     dangles = " OR ".join(f"({key} IS NOT NULL AND known_{key} IS NULL)" for key in dimensions)
-    return look_up_all(fact.select("job_id", *dimensions), *known_keys).selectExpr(
+    return look_up_all(fact, "job_id", measure_all(*known_keys)).selectExpr(
         "count_if(role_id IS NULL) AS fact_role_present",
         "count_if(location_id IS NULL) AS fact_location_present",
         "count_if(date_id IS NULL) AS fact_date_present",
@@ -47,7 +49,7 @@ def _fact_key_failures(fact: DataFrame, dimensions: dict[str, DataFrame]) -> Dat
 
 
 def _dimension_failures(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    uses = fact.where("location_id IS NOT NULL").selectExpr("'location_id' AS kind", "location_id AS key", "0 AS defined")
+    uses = fact.selectExpr("'location_id' AS kind", "location_id AS key", "0 AS defined").where("key IS NOT NULL")
     definitions = (keys.selectExpr(f"'{key}'", key, "1") for key, keys in dimensions.items())
     per_key = (
         reduce(DataFrame.union, definitions, uses)

@@ -21,7 +21,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.hireloom.broadcastBytes", 64 * 1024 * 1024)
 
 # A key with more rows than this is spread over several tasks.
-ROWS_PER_SHARD = Limit("spark.hireloom.rowsPerShard", 1_000_000)
+ROWS_PER_SHARD = Limit("spark.hireloom.rowsPerShard", 100_000)
 
 # A graph is contracted across the cluster until it has no more edges than this.
 EDGES_PER_TASK = Limit("spark.hireloom.edgesPerTask", 500_000)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireloom.sources import schemas
@@ -22,6 +23,18 @@ class Dataset:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Like ``read``, for work that costs far more per row than a shuffle does, such as parsing.
+
+        Spark sizes tasks by compressed bytes and can't split a row group, so a small table of few row
+        groups would keep only a few cores busy. Such a table is dealt out; any other is left as it is.
+        """
+        rows, cores = self.read(spark, data_dir), spark.sparkContext.defaultParallelism
+        busy_tasks = rows.rdd.getNumPartitions()
+        if cores / 2 <= busy_tasks <= cores:
+            busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
+        return rows.repartition(cores) if busy_tasks < cores / 2 else rows
+
     def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The table as a stream of its files, present and future."""
         # A file stream rejects a plain path to a single file, but accepts a pattern that matches it.

@@ -82,18 +82,12 @@ class Table:
         self._publish(self._write(self.current(), rows, check, partition_by, labels))
 
     def replace_partitions(
-        self, rows: DataFrame, partition_by: str, check: Check | None = None, emptied: DataFrame | None = None
+        self, rows: DataFrame, partition_by: str, is_replaced: Callable[[str], bool], check: Check | None = None
     ) -> None:
-        """Replace the partitions that ``rows`` has values for and keep all others.
-
-        ``emptied`` lists number or date partitions that are replaced even if ``rows`` has nothing for them.
-        """
+        """Put ``rows`` in place of the partitions whose value, as text, ``is_replaced``, and keep all others."""
         previous = self.current()
         draft = self._write(previous, rows, check, partition_by)
-        replaced = {_partition_of(folder) for folder in draft.folders}
-        if previous and emptied is not None:
-            replaced.update(f"{partition_by}={value}" for (value,) in emptied.toLocalIterator())
-        kept = [folder for folder in _folders(previous) if _partition_of(folder) not in replaced]
+        kept = [folder for folder in _folders(previous) if not is_replaced(folder.rpartition("=")[2])]
         self._publish(replace(draft, folders=[*kept, *draft.folders]))
 
     def append(self, rows: DataFrame, labels: Labels | None = None, superseding: Sequence[str] = ()) -> None:
@@ -150,7 +144,3 @@ def as_table(rows: DataFrame, label: str) -> DataFrame:
 
 def _folders(version: Version | None) -> list[str]:
     return version.folders if version else []
-
-
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("/")[2]

@@ -4,12 +4,13 @@ The history lies in tables and not in per-key state. A batch reworks only the ad
 with the same skew-proof operations as the batch jobs, and stores only the rows that came out different.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from hireloom.functions.salary import midpoint
 from hireloom.history.timelines import periods_of
+from hireloom.operators.dedupe import first_deliveries
 from hireloom.operators.lookup import Lookup
 from hireloom.sources.schemas import MOMENT, TEXT, record
 from hireloom.storage.scratch import materialize
@@ -33,13 +34,13 @@ def salary_changes(feed: DataFrame, folder: str) -> StreamJob:
     changes = UpsertSink(spark, f"{folder}/changes", SALARY_CHANGE, ["id", "changed_at"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        sightings.write(batch, batch_id)
-        touched = Lookup(sightings.newest_batch().select("id").distinct(), ["id"])
-        periods = periods_of(touched.join(sightings.read(), "left_semi"), ["salary"])
-        found = periods.where("previous_state IS NOT NULL").selectExpr(
-            "id", "valid_from AS changed_at", "previous_state.salary AS old_salary", "state.salary AS new_salary"
-        )
-        changes.write(found, batch_id, instead_of=changes.read(touched))
+        sightings.write(batch.distinct(), batch_id)
+        if batch_id == 0:
+            changes.write(_changes_in(sightings.read()), batch_id)
+        else:
+            touched = _adverts_in(sightings.newest_batch())
+            history = touched.join(sightings.read(), "left_semi")
+            changes.write(_changes_in(history), batch_id, instead_of=changes.read(touched))
 
     return StreamJob(salaried, folder, changes, apply)
 
@@ -47,17 +48,19 @@ def salary_changes(feed: DataFrame, folder: str) -> StreamJob:
 def listing_spells(feed: DataFrame, folder: str) -> StreamJob:
     """Each advert's unbroken spells of sightings. A late record may extend a spell or join two."""
     spark = feed.sparkSession
-    records = feed.where("id IS NOT NULL").select("record_id", "id", "load_date").dropDuplicates(["record_id"])
+    records = first_deliveries(feed.where("id IS NOT NULL").select("record_id", "id", "load_date"), ["record_id"])
     spells = UpsertSink(spark, f"{folder}/spells", SPELL, ["id", "first_seen"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Sightings of one day always share a spell, so an advert is left with one row a day at most.
-        per_day = batch.groupBy("id", F.to_date("load_date")).agg(
-            F.min("load_date").alias("first_seen"), F.max("load_date").alias("last_seen"), F.count("*").alias("records")
-        )
-        arrived = materialize(per_day.select(*SPELL.names), spark)
-        stored = spells.read(Lookup(arrived.select("id").distinct(), ["id"]))
-        spells.write(join_spells(arrived.unionByName(stored)), batch_id, instead_of=stored)
+        sightings = batch.selectExpr("id", "load_date AS first_seen", "load_date AS last_seen", "1 AS records")
+        arrived = _merged(sightings, F.to_date("first_seen"))
+        if batch_id == 0:
+            spells.write(join_spells(arrived), batch_id)
+        else:
+            arrived = materialize(arrived, spark)
+            stored = spells.read(_adverts_in(arrived))
+            spells.write(join_spells(arrived.unionByName(stored)), batch_id, instead_of=stored)
 
     return StreamJob(records, folder, spells, apply)
 
@@ -67,10 +70,26 @@ def join_spells(spells: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("id").orderBy("first_seen")
     seen_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     is_relisted = F.col("first_seen") > seen_until + F.expr(f"INTERVAL {LONGEST_PAUSE_DAYS} DAYS")
-    return (
-        spells.withColumn("is_relisted", is_relisted)
-        .withColumn("spell", F.count_if("is_relisted").over(in_order))
-        .groupBy("id", "spell")
-        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("records").alias("records"))
-        .drop("spell")
+    marked = spells.withColumn("is_relisted", is_relisted)
+    return _merged(marked.withColumn("spell", F.count_if("is_relisted").over(in_order)), F.col("spell"))
+
+
+def _merged(spells: DataFrame, group: Column) -> DataFrame:
+    """One spell for each advert and ``group``, spanning those in it."""
+    merged = spells.groupBy("id", group).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("records").alias("records"),
     )
+    return merged.select(*SPELL.names)
+
+
+def _changes_in(sightings: DataFrame) -> DataFrame:
+    later_periods = periods_of(sightings, ["salary"]).where("previous_state IS NOT NULL")
+    return later_periods.selectExpr(
+        "id", "valid_from AS changed_at", "previous_state.salary AS old_salary", "state.salary AS new_salary"
+    )
+
+
+def _adverts_in(stored: DataFrame) -> Lookup:
+    return Lookup(stored.select("id").distinct(), ["id"])

@@ -56,7 +56,7 @@ QUALIFY old_salary != new_salary
 STREAM_LISTING_SPELLS = f"""
 WITH {_RECORDS},
 pauses AS (
-    SELECT id, load_date, epoch_us(load_date) - epoch_us(lag(load_date) OVER (PARTITION BY id ORDER BY load_date)) AS pause
+    SELECT *, epoch_us(load_date) - epoch_us(lag(load_date) OVER (PARTITION BY id ORDER BY load_date)) AS pause
     FROM records WHERE id IS NOT NULL
 )
 SELECT id, min(load_date) AS first_seen, max(load_date) AS last_seen, count(*) AS records

@@ -7,8 +7,8 @@ from pyspark.sql.types import BooleanType, LongType
 from hireloom.functions.text import city_of, region_of
 from hireloom.history.merges import records_without_id
 from hireloom.loading.envelopes import explode_jobs, parse_files, posting_columns, unreadable_files
-from hireloom.operators.dedupe import freshness, keep_last
-from hireloom.operators.lookup import measure_all
+from hireloom.operators.dedupe import first_deliveries, freshness, keep_last
+from hireloom.operators.lookup import look_up_all, measure_all
 from hireloom.session import cached
 from hireloom.sources.schemas import TEXT, record
 from hireloom.streaming.job import StreamJob
@@ -42,7 +42,7 @@ def landing_ingest(files: DataFrame, folder: str) -> StreamJob:
 def exactly_once_records(feed: DataFrame, folder: str) -> StreamJob:
     """Append each record once, however much later it is delivered again. The state is one id per record."""
     records = AppendSink(feed.sparkSession, f"{folder}/records", feed.schema)
-    return StreamJob(feed.dropDuplicates(["record_id"]), folder, records, records.write)
+    return StreamJob(first_deliveries(feed, ["record_id"]), folder, records, records.write)
 
 
 def latest_postings(feed: DataFrame, folder: str) -> StreamJob:
@@ -80,9 +80,8 @@ def keyed_records(feed: DataFrame, folder: str, roles: DataFrame, locations: Dat
     facts = AppendSink(feed.sparkSession, f"{folder}/facts", KEYED_RECORD)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as keyed:
-            for lookup in lookups:
-                keyed = lookup.join(keyed)
+        with cached(batch):
+            keyed = look_up_all(batch, "record_id", lookups)
             facts.write(keyed.withColumn("has_new_member", F.expr(is_unknown)).select(*KEYED_RECORD.names), batch_id)
 
-    return StreamJob(records.dropDuplicates(["record_id"]), folder, facts, apply)
+    return StreamJob(first_deliveries(records, ["record_id"]), folder, facts, apply)

@@ -97,7 +97,8 @@ class UpsertSink(Sink):
 
 def _differences(new: DataFrame, old: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that only one side has."""
-    sides = new.unionByName(old).groupBy(*columns).agg(F.max("_is_live").alias("_is_live"), F.count("*").alias("_sides"))
+    both = new.unionByName(old)
+    sides = both.groupBy(*columns).agg(F.max("_is_live").alias("_is_live"), F.count("*").alias("_sides"))
     return sides.where("_sides = 1")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.dates import week_start
 from hireloom.functions.salary import midpoint, whole_average
+from hireloom.operators.dedupe import first_deliveries
 from hireloom.streaming.job import StreamJob
 from hireloom.streaming.sinks import UpsertSink
 
@@ -14,17 +15,17 @@ def weekly_adverts(feed: DataFrame, folder: str) -> StreamJob:
     sightings = feed.where("id IS NOT NULL AND job_posted_date IS NOT NULL").select(
         F.col("job_title_short").alias("role"), week_start("job_posted_date").alias("week_start"), "id"
     )
-    counts = sightings.dropDuplicates().groupBy("role", "week_start").agg(F.count("*").alias("adverts"))
-    return _kept_current(counts, ["role", "week_start"], folder)
+    keys = ["role", "week_start"]
+    counts = first_deliveries(sightings, [*keys, "id"]).groupBy(*keys).agg(F.count("*").alias("adverts"))
+    return _kept_current(counts, keys, folder)
 
 
 def rolling_salary(feed: DataFrame, folder: str, days: int = 7) -> StreamJob:
     """Distinct records and their average midpoint per role, over windows that start at every midnight."""
-    records = feed.select(
-        "record_id", "load_date", F.col("job_title_short").alias("role"), midpoint().alias("salary")
-    ).dropDuplicates(["record_id"])
+    records = feed.select("record_id", "load_date", F.col("job_title_short").alias("role"), midpoint().alias("salary"))
     windows = (
-        records.groupBy(F.window("load_date", f"{days} days", "1 day"), "role")
+        first_deliveries(records, ["record_id"])
+        .groupBy(F.window("load_date", f"{days} days", "1 day"), "role")
         .agg(F.count("*").alias("records"), whole_average("salary").alias("average_salary"))
         .select(F.to_date("window.start").alias("window_start"), "role", "records", "average_salary")
     )

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 
 from tests.builders import at, landing_file, reply, write_tables
 
-ROLES = [None, "", "baker", "baker", "baker", "Baker", " baker", "café chef", "cafe\u0301 chef", "\uff5e", "\U0001f35e"]
+ROLES = [None, "", *["baker"] * 3, "Baker", " baker", "café chef", "cafe\u0301 chef", "\uff5e", "\U0001f35e"]
 TITLES = [None, "", "Baker", "Senior Baker - Nights", "BAKER ", 'Chef "Urgent"', "???", "Lead"]
 COMPANIES = [
     *[None, "", " ", "&", "&&", "Co", "Co Ltd", "co.", "Oak Ltd", "Oaks", "Éclair Works", "éclair  works PLC"],
@@ -31,8 +31,14 @@ POSTED = [
     *[None, datetime(2019, 12, 30), datetime(2026, 3, 8, 2, 30), datetime(2026, 6, 30, 23, 59, 59, 999_999)],
     *[datetime(2026, 7, 1), datetime(2026, 8, 30, 23, 59), datetime(2026, 8, 31), datetime(2027, 1, 1, 0, 0, 0, 500)],
 ]
+VALID_CREATED = [
+    "2026-03-08T02:30:00Z",
+    "2026-09-01T23:59:59+02:00",
+    "2026-09-02T00:00:00-11:30",
+    "2024-02-29T12:00:00Z",
+]
 CREATED = [
-    *[None, "2026-03-08T02:30:00Z", "2026-09-01T23:59:59+02:00", "2026-09-02T00:00:00-11:30", "2024-02-29T12:00:00Z"] * 4,
+    *[None, *VALID_CREATED] * 4,
     *["", "soon", "2026-02-30T10:00:00Z", "2026-09-01", "2026-09-01T25:00:00Z", "2026-09-01T10:00:00Z\n"],
 ]
 SEARCH_TITLES = [
@@ -88,7 +94,8 @@ def _revised(draw, row):
 
 def _feed(draw, raw):
     adverts = [*raw[:25], *(_posting(draw, advert_id) for advert_id in [None, "", "007", "7", "x"])]
-    adverts += [{**_posting(draw, f"n{n}"), "company_name": f"New {n % 7}", "location": "New, Place"} for n in range(12)]
+    for n in range(12):
+        adverts.append({**_posting(draw, f"n{n}"), "company_name": f"New {n % 7}", "location": "New, Place"})
     records = []
     for record_id in [-(2**63), 2**63 - 1, *draw.sample(range(-500, 10**6), 700)]:
         advert = adverts[0] if draw.random() < 1 / 3 else draw.choice(adverts)

@@ -1,5 +1,7 @@
 """Running SQL on DuckDB over a data folder, and comparing results whatever their order."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -28,6 +30,14 @@ def values(rows, *columns):
     return [row[0] for row in found] if len(selected.columns) == 1 else found
 
 
+def final_plan(rows):
+    """The physical plan as text, after running it so that adaptive choices have been made."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual, expected):
     """Both are iterables of tuples. Only floats may differ, and only by rounding noise."""
     actual, expected = _in_order(actual), _in_order(expected)
