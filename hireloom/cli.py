@@ -13,17 +13,20 @@ from pyspark.sql import SparkSession
 from hireloom import commands
 from hireloom.catalogue import PACKAGES, all_queries, queries_of
 from hireloom.errors import JobFailed
-from hireloom.plans.star import STAR_MODELS
 from hireloom.session import build_session
 
 COMMANDS = {
     "land": commands.land,
+    "restore": commands.restore,
+    "attach": commands.attach,
     "load": commands.load,
     "load-mirror": commands.load_mirror,
     "load-strict": commands.load_strict,
     "build": commands.build,
+    "build-extras": commands.build_extras,
     "test": commands.test,
     "show": commands.show,
+    "describe": commands.describe,
     "refresh": commands.refresh,
     "refresh-mirror": commands.refresh_mirror,
     "resume": commands.resume,
@@ -32,6 +35,11 @@ COMMANDS = {
     "export": commands.export,
     "merge": commands.merge,
     "backfill": commands.backfill,
+    "history": commands.history,
+    "company-keys": commands.company_keys,
+    "train-salary": commands.train_salary,
+    "train-roles": commands.train_roles,
+    "backtest": commands.backtest,
     "stream": commands.stream,
     "query": commands.query,
 }
@@ -46,11 +54,13 @@ _OPTIONS = {
     "page_cap": {"type": int, "help": "most result pages of one search (default: %(default)s)"},
     "stamp": {"type": datetime.fromisoformat, "help": "load_date of the loaded rows (default: now, in UTC)"},
     "select": {"help": "model to rebuild with all downstream of it; empty for all (default: %(default)s)"},
-    "model": {"choices": [model.name for model in STAR_MODELS]},
+    "model": {"choices": [model.name for model in commands.MODELS]},
     "refresh_id": {"help": "name of the refresh; give the same one to resume it"},
     "rows": {"type": int, "help": "rows to show (default: %(default)s)"},
     "first_day": {"type": date.fromisoformat, "help": "first load day (default: the earliest)"},
     "last_day": {"type": date.fromisoformat, "help": "last load day, included (default: the latest)"},
+    "test_from": {"type": date.fromisoformat, "help": "first day of the held-out postings (default: %(default)s)"},
+    "months": {"type": date.fromisoformat, "nargs": "+", "help": "first days of the months to test on"},
     "job": {"choices": commands.STREAMS},
     "every": {"help": "keep running, with batches this far apart, such as '1 minute' (default: catch up and stop)"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "a query from 'hireloom list'"},

@@ -1,5 +1,6 @@
 """What each command does: open the folders it is given, run one job, and print the outcome."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
@@ -8,18 +9,25 @@ from hireloom.catalogue import all_queries
 from hireloom.errors import CheckFailed, JobFailed
 from hireloom.extraction.land import land_replies
 from hireloom.extraction.replies import PAGE_CAP
-from hireloom.history.merges import merge_into_raw
+from hireloom.history.merges import add_new_companies, merge_into_raw, start_company_keys
 from hireloom.history.snapshots import backfill_snapshots
+from hireloom.history.timelines import versions
+from hireloom.learning import salary_jobs
+from hireloom.learning.role_model import classify_roles
+from hireloom.learning.splits import TEST_FROM
 from hireloom.loading import legacy, snapshot
 from hireloom.loading.compaction import compact_landing
 from hireloom.loading.envelopes import parse_files, unreadable_files
 from hireloom.loading.export import export_envelopes
 from hireloom.loading.strict import load_runs_strictly
+from hireloom.models.dimensions import company_dimension
+from hireloom.plans import extras, star
 from hireloom.plans import refresh as refreshes
-from hireloom.plans import star
+from hireloom.plans.dictionary import data_dictionary
 from hireloom.quality.star_tests import run_star_tests
-from hireloom.sources.datasets import API_REPLIES, LANDING_FILES, POSTING_FEED
+from hireloom.sources.datasets import API_REPLIES, LANDING_FILES, POSTING_FEED, RAW_POSTINGS
 from hireloom.sources.landing_folder import LandingFolder
+from hireloom.storage.files import require_path
 from hireloom.storage.table import Table
 from hireloom.storage.warehouse import RAW_TABLE, Warehouse
 from hireloom.streaming import adverts, ingest, trends
@@ -34,12 +42,29 @@ _FEED_STREAMS = {
 }
 STREAMS = ["landing-ingest", "fact-lookup", *_FEED_STREAMS]
 
+MODELS = [*star.STAR_MODELS, *extras.EXTRA_MODELS]
+
 
 def land(spark: SparkSession, data: str, landing: str, report: str, page_cap: int = PAGE_CAP) -> None:
     """Write the search replies as landing files."""
     print(land_replies(API_REPLIES.read(spark, data), LandingFolder(spark, landing), Table(spark, report), page_cap))
 
 
+def restore(spark: SparkSession, data: str, landing: str) -> None:
+    """Write archived landing files back into a landing folder."""
+    print(f"restored {LandingFolder.unpack(LANDING_FILES.read_spread(spark, data), landing).path}")
+
+
+def attach(spark: SparkSession, data: str, warehouse: str) -> None:
+    """Start a new warehouse on an existing raw table, which stays where it is."""
+    raw = Warehouse(spark, warehouse).table(RAW_TABLE)
+    if raw.current():
+        raise JobFailed(f"{warehouse} already has a raw table")
+    require_path(spark, RAW_POSTINGS.path(data))
+    raw.create_if_absent(RAW_POSTINGS.schema, RAW_POSTINGS.path(data))
+    _print_size(raw)
+
+
 def load(spark: SparkSession, landing: str, warehouse: str, stamp: datetime | None = None) -> None:
     """Replace a warehouse's raw table with the landing folder's jobs."""
     print(snapshot.load_raw(LandingFolder(spark, landing).read(), Warehouse(spark, warehouse), stamp or _now()))
@@ -61,9 +86,12 @@ def load_strict(spark: SparkSession, landing: str, warehouse: str, stamp: dateti
 
 def build(spark: SparkSession, warehouse: str, select: str = "stage_postings") -> None:
     """Build the star schema, or one model and all downstream of it."""
-    report = star.build_star(Warehouse(spark, warehouse), select)
-    print(f"built: {', '.join(report.built) or 'nothing'}")
-    report.raise_on_failure()
+    _conclude(star.build_star(Warehouse(spark, warehouse), select))
+
+
+def build_extras(spark: SparkSession, warehouse: str, select: str = "") -> None:
+    """Build the tables beside the star schema, or one and all downstream of it."""
+    _conclude(extras.build_extras(Warehouse(spark, warehouse), select))
 
 
 def test(spark: SparkSession, warehouse: str) -> None:
@@ -78,7 +106,12 @@ def test(spark: SparkSession, warehouse: str) -> None:
 
 def show(spark: SparkSession, warehouse: str, model: str, rows: int = 20) -> None:
     """Show the first rows of a built model."""
-    star.model_named(model).read(Warehouse(spark, warehouse)).show(rows, truncate=40)
+    star.model_named(model, MODELS).read(Warehouse(spark, warehouse)).show(rows, truncate=40)
+
+
+def describe(spark: SparkSession, warehouse: str, rows: int = 100) -> None:
+    """Show the inputs, size and columns of each model of the stored star schema."""
+    data_dictionary(Warehouse(spark, warehouse)).show(rows, truncate=False)
 
 
 def refresh(
@@ -149,6 +182,45 @@ def backfill(
     _print_size(days)
 
 
+def history(spark: SparkSession, data: str, warehouse: str) -> None:
+    """Rebuild the table of every advert's versions from the feed."""
+    table = Warehouse(spark, warehouse).table("history.posting_versions")
+    table.replace(versions(POSTING_FEED.read(spark, data)))
+    _print_size(table)
+
+
+def company_keys(spark: SparkSession, data: str, warehouse: str) -> None:
+    """Give the feed's new companies lasting keys. The first run starts from the raw table's companies."""
+    target = Warehouse(spark, warehouse)
+    keys = target.table("dimensions.company_keys")
+    if keys.current() is None:
+        start_company_keys(company_dimension(target.read_table(RAW_TABLE)), keys)
+    add_new_companies(POSTING_FEED.read(spark, data), keys)
+    _print_size(keys)
+
+
+def train_salary(spark: SparkSession, warehouse: str, output: str, test_from: date = TEST_FROM) -> None:
+    """Train the salary model on the raw table, and save it in a new folder."""
+    target = Warehouse(spark, warehouse)
+    report = salary_jobs.train_predictor(target.read_table(RAW_TABLE), output, test_from)
+    target.table("learning.predicted_salaries").replace(report.scored)
+    print(f"mean absolute test error: {report.model_error}; of the median: {report.baseline_error}")
+
+
+def train_roles(spark: SparkSession, warehouse: str, output: str, test_from: date = TEST_FROM) -> None:
+    """Train the role classifier on the raw table, and save it in a new folder."""
+    target = Warehouse(spark, warehouse)
+    report = classify_roles(target.read_table(RAW_TABLE), output, test_from)
+    target.table("learning.predicted_roles").replace(report.classified)
+    print(f"test accuracy: {report.test_accuracy}")
+
+
+def backtest(spark: SparkSession, warehouse: str, months: Sequence[date] = salary_jobs.BACKTEST_MONTHS) -> None:
+    """Retrain the salary model for each month, and compare it with the role average."""
+    target = Warehouse(spark, warehouse)
+    salary_jobs.backtest(target.read_table(RAW_TABLE), target.table("learning.backtest_predictions"), months).show()
+
+
 def stream(
     spark: SparkSession,
     job: str,
@@ -191,5 +263,10 @@ def _now() -> datetime:
     return datetime.now(UTC)
 
 
+def _conclude(report: star.BuildReport) -> None:
+    print(f"built: {', '.join(report.built) or 'nothing'}")
+    report.raise_on_failure()
+
+
 def _print_size(table: Table) -> None:
     print(f"{table.path} has {table.read().count()} rows")

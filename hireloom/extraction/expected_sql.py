@@ -116,3 +116,15 @@ FROM (SELECT *, unnest(results) AS job, generate_subscripts(results, 1) AS place
 WHERE usable AND page >= 1
 QUALIFY result_rank <= 500
 """
+
+REQUEST_HEALTH_DAILY = f"""
+WITH {_REPLIES}
+SELECT requested_at::DATE AS request_day, country, count(*) AS requests,
+       count(*) FILTER (status_code = 429) AS throttled,
+       count(*) FILTER (status_code != 200) - throttled AS failed,
+       count(*) FILTER (NOT usable) - throttled - failed AS unreadable,
+       count(*) FILTER (usable) / count(*) AS usable_share,
+       coalesce(sum(len(results)) FILTER (usable AND page > 0), 0)::BIGINT AS results_received
+FROM replies
+GROUP BY request_day, country
+"""

@@ -50,3 +50,8 @@ def search_result_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find result pages that were lost to errors or stops."""
     return replies.lost_pages(API_REPLIES.read(spark, data_dir))
+
+
+def request_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count throttled, failed and unreadable requests per day and country."""
+    return replies.daily_health(API_REPLIES.read(spark, data_dir))

@@ -14,6 +14,7 @@ PAGE_SIZE = 50
 PAGE_CAP = 10
 
 HTTP_OK = 200
+HTTP_TOO_MANY_REQUESTS = 429
 
 # Parsing results as this type checks them without keeping any of their fields.
 _NO_FIELDS = record()
@@ -93,6 +94,26 @@ def coverage(replies: DataFrame, page_cap: int = PAGE_CAP) -> DataFrame:
     )
 
 
+def daily_health(replies: DataFrame) -> DataFrame:
+    """Per day and country: the requests made, the ways in which they were wasted, and the results they brought.
+
+    Throttling calls for a slower pace, other failures for retries, and unreadable replies for a look at the network.
+    """
+    status, usable = F.col("status_code"), F.col("usable")
+    return (
+        parse_replies(replies)
+        .groupBy(F.to_date("requested_at").alias("request_day"), "country")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(status == HTTP_TOO_MANY_REQUESTS).alias("throttled"),
+            F.count_if(~status.isin(HTTP_OK, HTTP_TOO_MANY_REQUESTS)).alias("failed"),
+            F.count_if((status == HTTP_OK) & ~usable).alias("unreadable"),
+            F.avg(usable.cast("int")).alias("usable_share"),
+            F.expr("sum(if(usable AND page >= 1, size(results), 0)) AS results_received"),
+        )
+    )
+
+
 def freshest_results(replies: DataFrame, limit: int = PAGE_CAP * PAGE_SIZE) -> DataFrame:
     """The first ``limit`` results per country and title, newest run first and in page order within a run.
 

@@ -18,7 +18,7 @@ from hireloom.storage.table import Table
 def daily_snapshots(records: DataFrame) -> DataFrame:
     """Per ``load_day`` and non-null id, the record that arrived first."""
     dated = records.where("id IS NOT NULL").select(load_day().alias("load_day"), "*")
-    return keep_first(dated, ["load_day", "id"], ["record_id"])
+    return keep_first(dated, ["id", "load_day"], ["record_id"])
 
 
 def backfill_snapshots(

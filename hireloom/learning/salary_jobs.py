@@ -59,6 +59,8 @@ def backtest(raw: DataFrame, predictions: Table, months: Sequence[date] = BACKTE
 
     ``months`` are first days. ``predictions`` gets every tested posting with both estimates.
     """
+    if any(month.day != 1 for month in months):
+        raise ValueError("a month is given by its first day")
     labelled = materialize(labelled_postings(raw).where("job_posted_date IS NOT NULL"))
     trials = side_by_side(raw.sparkSession, *(partial(_trial, labelled, month) for month in months))
     predictions.replace(reduce(DataFrame.union, (tested for _, tested in trials)), partition_by="month_start")

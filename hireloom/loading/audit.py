@@ -37,6 +37,24 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
+def search_freshness(files: DataFrame) -> DataFrame:
+    """Per file name: when it last landed, when it last brought jobs, and how far that lags the newest landing.
+
+    A load reads old files along with new ones, so a search that has stopped or only fails goes unnoticed there.
+    """
+    searches = (
+        parse_files(files, [])
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("landings"),
+            F.max("landed_at").alias("last_landed_at"),
+            F.expr("max(landed_at) FILTER (WHERE size(jobs) > 0) AS last_filled_at"),
+        )
+    )
+    newest_day = files.select(F.to_date(F.max("landed_at"))).scalar()
+    return searches.withColumn("days_behind", F.datediff(newest_day, F.to_date("last_filled_at")))
+
+
 def field_inventory(files: DataFrame) -> DataFrame:
     """Every top-level field and JSON type that jobs really carry, and whether the schema declares it.
 

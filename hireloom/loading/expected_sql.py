@@ -128,3 +128,12 @@ FROM (
 )
 GROUP BY ALL
 """
+
+LANDING_FRESHNESS = f"""
+WITH {FILES}
+SELECT file_name, count(*) AS landings, max(landed_at) AS last_landed_at,
+       max(if(len(jobs) > 0, landed_at, NULL)) AS last_filled_at,
+       date_diff('day', last_filled_at, max(max(landed_at)) OVER ())::INT AS days_behind
+FROM files
+GROUP BY file_name
+"""

@@ -61,6 +61,11 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_files(LANDING_FILES.read_spread(spark, data_dir))
 
 
+def landing_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how long ago each search last landed any jobs."""
+    return audit.search_freshness(LANDING_FILES.read(spark, data_dir))
+
+
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and types that jobs carry, to show what the declared schema drops."""
     return audit.field_inventory(LANDING_FILES.read_spread(spark, data_dir))

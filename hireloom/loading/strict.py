@@ -53,7 +53,7 @@ def _replace_snapshots(snapshots: Table, run_ids: DataFrame, jobs: DataFrame, st
         lambda: Lookup(run_ids, ["run_id"], nulls_match=True),
         lambda: {run_range for (run_range,) in run_ids.select(_range_of("run_id")).distinct().collect()},
     )
-    first_jobs = keep_first(runs.join(jobs, "left_semi", spread_by="file_path"), ["run_id", "id"], LANDING_ORDER)
+    first_jobs = keep_first(runs.join(jobs, "left_semi", spread_by="file_path"), ["id", "run_id"], LANDING_ORDER)
     rows = first_jobs.withColumns({"load_date": load_stamp(stamp), "run_range": _range_of("run_id")}).select(
         "run_range", "run_id", *RAW_COLUMNS
     )

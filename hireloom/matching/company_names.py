@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import digest, words_of
-from hireloom.operators.components import connected_components
-from hireloom.operators.lookup import Lookup
+from hireloom.operators.components import with_cluster_totals
 from hireloom.operators.spelling import one_edit_edges
 from hireloom.storage.scratch import materialize
 
@@ -32,14 +31,17 @@ def name_clusters(postings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("postings"))
         .withColumn("key", match_key("company_name"))
     )
-    components = connected_components(one_edit_edges(names.where(F.length("key") >= SHORTEST_FUZZY_KEY), "key"))
     # A name with an empty key has no letter or digit, so its own text can't be another name's key.
-    nodes = names.select("company_name", "postings", digest(F.expr("if(key = '', company_name, key)")).alias("node"))
-    members = Lookup(components, ["node"]).join(nodes).withColumn("employer", F.coalesce("component", "node"))
-    employers = members.groupBy("employer").agg(
-        F.expr("min_by(company_name, (-postings, company_name)) AS canonical_name"),
-        F.count("*").alias("spellings"),
+    node = digest(F.expr("if(key = '', company_name, key)"))
+    clustered = with_cluster_totals(
+        names.select("company_name", "postings", node.alias("node")),
+        one_edit_edges(names.where(F.length("key") >= SHORTEST_FUZZY_KEY), "key"),
+        F.expr("min_by(company_name, (-postings, company_name)) AS most_used_name"),
         F.sum("postings").alias("cluster_postings"),
     )
-    resolved = Lookup(materialize(employers), ["employer"]).join(members)
-    return resolved.select("company_name", "canonical_name", "spellings", "cluster_postings")
+    return clustered.selectExpr(
+        "company_name",
+        "coalesce(most_used_name, company_name) AS canonical_name",
+        "cluster_size AS spellings",
+        "coalesce(cluster_postings, postings) AS cluster_postings",
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.matching.company_names import name_clusters
 from hireloom.matching.job_families import title_families
-from hireloom.matching.reposts import vacancies
+from hireloom.matching.reposts import monthly_vacancies, vacancies
 from hireloom.sources.datasets import RAW_POSTINGS
 
 
@@ -13,6 +13,11 @@ def repost_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return vacancies(RAW_POSTINGS.read(spark, data_dir))
 
 
+def vacancy_trends_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each role's monthly postings into new vacancies and reposts."""
+    return monthly_vacancies(RAW_POSTINGS.read(spark, data_dir))
+
+
 def company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve spelling variants of company names to one name per employer."""
     return name_clusters(RAW_POSTINGS.read(spark, data_dir))

@@ -1,10 +1,11 @@
 """Postings that advertise the same vacancy under different ids."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.dates import month_start
 from hireloom.functions.text import digest, row_digest
-from hireloom.operators.components import connected_components, edges_by_shared_key, with_cluster_totals
+from hireloom.operators.components import edges_by_shared_key, with_cluster_totals
 from hireloom.storage.scratch import materialize
 
 
@@ -14,26 +15,35 @@ def vacancies(postings: DataFrame) -> DataFrame:
     Postings are linked by an equal description, or by equal company, title and location, and a
     vacancy is all that chains of such links connect. Empty text links nothing.
     """
-    same_text = F.when(F.expr("description != ''"), F.concat(F.lit(b"d"), digest("description")))
-    same_heading = F.when(
-        F.expr("company_name != '' AND title != '' AND location != ''"),
-        F.concat(F.lit(b"h"), row_digest("company_name", "title", "location")),
-    )
-    # The texts are read and hashed once; all later steps work on about sixty bytes per posting.
-    signed = materialize(postings.select("id", "job_posted_date", F.array(same_text, same_heading).alias("links")))
-    links = signed.select("id", F.explode("links").alias("link"))
-    components = connected_components(edges_by_shared_key(links, "id", "link"))
-    clustered = with_cluster_totals(
-        signed.drop("links"),
-        "id",
-        components,
-        F.min("id").alias("vacancy_id"),
-        F.count("*").alias("vacancy_postings"),
-        F.min("job_posted_date").alias("first_posted"),
-    )
-    return clustered.selectExpr(
+    totals = [F.min("id").alias("least_id"), F.min("job_posted_date").alias("first_posted")]
+    return _with_vacancy_totals(postings, ["id", "job_posted_date"], *totals).selectExpr(
         "id",
-        "coalesce(vacancy_id, id) AS vacancy_id",
-        "coalesce(vacancy_postings, 1) AS vacancy_postings",
+        "coalesce(least_id, id) AS vacancy_id",
+        "cluster_size AS vacancy_postings",
         "coalesce(first_posted, job_posted_date) AS first_posted",
     )
+
+
+def monthly_vacancies(postings: DataFrame) -> DataFrame:
+    """Per role and month, how many dated postings open a new vacancy and how many repeat an earlier one."""
+    opener = F.expr("min_by(id, (job_posted_date, id)) FILTER (WHERE job_posted_date IS NOT NULL) AS opener")
+    return (
+        _with_vacancy_totals(postings, ["id", "job_title_short", "job_posted_date"], opener)
+        .where("job_posted_date IS NOT NULL")
+        .groupBy(F.col("job_title_short").alias("role"), month_start("job_posted_date").alias("month_start"))
+        .agg(F.count("*").alias("postings"), F.expr("count_if(id != opener) AS reposts"))
+        .withColumn("new_vacancies", F.col("postings") - F.col("reposts"))
+    )
+
+
+def _with_vacancy_totals(postings: DataFrame, columns: list[str], *totals: Column) -> DataFrame:
+    # Copies of a text are one node from the start, however many they are. The first byte keeps ids apart from texts.
+    node = F.when(F.expr("description != ''"), F.concat(F.lit(b"t"), digest("description"))).otherwise(
+        F.concat(F.lit(b"i"), digest("id"))
+    )
+    heading = F.when(
+        F.expr("company_name != '' AND title != '' AND location != ''"), row_digest("company_name", "title", "location")
+    )
+    # The texts are read and hashed once; all later steps work on a few dozen bytes per posting.
+    signed = materialize(postings.select(*columns, node.alias("node"), heading.alias("heading")))
+    return with_cluster_totals(signed.drop("heading"), edges_by_shared_key(signed, "heading"), *totals)

@@ -10,15 +10,15 @@ from hireloom.settings import EDGES_PER_TASK
 from hireloom.storage.scratch import materialize
 
 
-def edges_by_shared_key(members: DataFrame, node: str, key: str) -> DataFrame:
-    """Edges that connect all nodes with the same non-null key.
+def edges_by_shared_key(rows: DataFrame, key: str) -> DataFrame:
+    """Edges that connect the ``node``s of all rows with the same non-null key.
 
     Every node is tied to the least node of its key, so a group of n gives n - 1 edges, not n squared.
     """
-    groups = members.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(node).alias("right"), F.count("*").alias("n"))
-    hubs = materialize(groups.where("n > 1").drop("n"))
-    spokes = Lookup(hubs, [key]).join(members.select(F.col(node).alias("left"), key), "inner")
-    return spokes.select("left", "right")
+    keyed = rows.where(F.isnotnull(key))
+    groups = keyed.groupBy(key).agg(F.min("node").alias("right"), F.max("node").alias("greatest"))
+    hubs = materialize(groups.where(F.col("right") != F.col("greatest")).drop("greatest"))
+    return Lookup(hubs, [key]).join(keyed, "inner").select(F.col("node").alias("left"), "right").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,11 +44,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def with_cluster_totals(rows: DataFrame, node: str, components: DataFrame, *totals: Column) -> DataFrame:
-    """Add aggregates over each row's component to ``rows``, one per ``node``; they are null for unlinked rows."""
-    members = materialize(rows.join(components.withColumnRenamed("node", node), node))
-    clusters = Lookup(members.groupBy("component").agg(*totals), ["component"])
-    return rows.join(clusters.join(members.select(node, "component")).drop("component"), node, "left")
+def with_cluster_totals(rows: DataFrame, edges: DataFrame, *totals: Column) -> DataFrame:
+    """Add ``cluster_size`` and aggregates over each row's cluster: the rows whose ``node`` is or reaches its own.
+
+    Most rows are usually alone. Their aggregates are left null, which keeps the table of clusters small.
+    """
+    components = Lookup(connected_components(edges), ["node"])
+    members = components.join(rows).withColumn("cluster", F.coalesce("component", "node")).drop("component", "node")
+    if not components.is_small:
+        members = materialize(members)
+    clusters = members.groupBy("cluster").agg(F.count("*").alias("cluster_size"), *totals).where("cluster_size > 1")
+    return Lookup(materialize(clusters), ["cluster"]).join(members).drop("cluster").fillna(1, "cluster_size")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -12,6 +12,7 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     """The row of each key that sorts first by ``order``. Null is a key like any other.
 
     This is an aggregation and not a window, so each task reduces a hot key to one row before the shuffle.
+    It sorts by ``keys``, which is fastest with the most varied one first.
     """
     return _keep(rows, keys, order, F.min_by)
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.session import task_count
@@ -25,11 +25,10 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str, start: int =
     """
     in_order = rows.orderBy(*(F.asc_nulls_last(column) for column in order))
     stored = materialize(in_order.withColumn("_slot", F.monotonically_increasing_id()))
-    partition = F.shiftright("_slot", _ROW_BITS).cast("int")
-    sizes = dict(stored.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first_position = F.expr(f"array({', '.join(f'{position}L' for position in starts)})")[partition]
-    return stored.withColumn(name, first_position + F.col("_slot") % (1 << _ROW_BITS)).drop("_slot")
+    position = F.col("_slot") % (1 << _ROW_BITS) + start
+    if len(stored.inputFiles()) > 1:
+        position += _rows_in_earlier_partitions(stored)
+    return stored.withColumn(name, position).drop("_slot")
 
 
 def with_surrogate_key(rows: DataFrame, order: Sequence[str], name: str, prefix: str, start: int = 1) -> DataFrame:
@@ -56,6 +55,13 @@ def positions_in_groups(rows: DataFrame, keys: Sequence[str], number: str, name:
     )
 
 
+def _rows_in_earlier_partitions(stored: DataFrame) -> Column:
+    partition = F.shiftright("_slot", _ROW_BITS).cast("int")
+    sizes = dict(stored.groupBy(partition).count().collect())
+    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes))), initial=0)
+    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[partition]
+
+
 def _slicer(rows: DataFrame, number: str) -> Bucketizer:
     """A transformer that adds ``_slice``, so that each slice has about the same share of ``rows``."""
     slices = _SLICES_PER_TASK * task_count(rows.sparkSession)

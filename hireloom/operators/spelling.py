@@ -23,7 +23,8 @@ def one_edit_edges(texts: DataFrame, column: str) -> DataFrame:
         .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
         .select("left", "gap", digest(remainder).alias("remainder"))
     )
-    shorter_text = F.min(F.when(gap == 0, F.col("left"))).over(Window.partitionBy("remainder"))
-    least_with_same_gap = F.min("left").over(Window.partitionBy("remainder", "gap"))
-    edges = filed.select("left", F.coalesce(shorter_text, least_with_same_gap).alias("right"))
+    by_gap = Window.partitionBy("remainder").orderBy("gap", "left")
+    shorter_text = F.first(F.when(gap == 0, F.col("left"))).over(by_gap.rowsBetween(Window.unboundedPreceding, 0))
+    previous_with_same_gap = F.when(F.lag(gap).over(by_gap) == gap, F.lag("left").over(by_gap))
+    edges = filed.select("left", F.coalesce(shorter_text, previous_with_same_gap).alias("right"))
     return edges.where(F.col("left") != F.col("right"))

@@ -12,6 +12,7 @@ from hireloom.errors import Stopped
 from hireloom.loading.queries import LOAD_STAMP
 from hireloom.operators.lookup import look_up_all, measure_all
 from hireloom.plans import star
+from hireloom.plans.dictionary import data_dictionary
 from hireloom.plans.refresh import LOAD_STEP, STEPS, ResumableRefresh, refresh_mirror, refresh_warehouse
 from hireloom.sources.datasets import API_REPLIES, LANDING_FILES, RAW_POSTINGS
 from hireloom.sources.landing_folder import LandingFolder
@@ -21,8 +22,7 @@ from hireloom.storage.warehouse import RAW_TABLE, Warehouse, scratch_warehouse
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all seven models, and return the stored fact with the dimension values behind its keys."""
-    warehouse = scratch_warehouse(spark, RAW_POSTINGS, data_dir)
-    star.build_star(warehouse).raise_on_failure()
+    warehouse = _built_warehouse(spark, data_dir)
     dimensions = measure_all(
         (warehouse.read_table(star.ROLES), ["role_id"]),
         (warehouse.read_table(star.LOCATIONS), ["location_id"]),
@@ -35,8 +35,7 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_downstream_models(spark: SparkSession, data_dir: str, select: str = "dim_location") -> DataFrame:
     """After a full build, rebuild one model and its dependants, and report on all seven."""
-    warehouse = scratch_warehouse(spark, RAW_POSTINGS, data_dir)
-    star.build_star(warehouse).raise_on_failure()
+    warehouse = _built_warehouse(spark, data_dir)
     rebuilt = star.build_star(warehouse, select).raise_on_failure().built
     rows = [
         _row_count(
@@ -50,6 +49,11 @@ def rebuild_downstream_models(spark: SparkSession, data_dir: str, select: str =
     return reduce(DataFrame.union, rows)
 
 
+def warehouse_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a full build, document every model's inputs, size and columns."""
+    return data_dictionary(_built_warehouse(spark, data_dir))
+
+
 def full_refresh_warehouse(spark: SparkSession, data_dir: str, stamp: datetime = LOAD_STAMP) -> DataFrame:
     """Land, load and build in one run, and return both salary marts stacked."""
     warehouse = scratch_warehouse(spark)
@@ -93,6 +97,12 @@ def resume_stopped_refresh(spark: SparkSession, data_dir: str, stop_during: str
     return reduce(DataFrame.union, rows)
 
 
+def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = scratch_warehouse(spark, RAW_POSTINGS, data_dir)
+    star.build_star(warehouse).raise_on_failure()
+    return warehouse
+
+
 def _row_count(rows: DataFrame, **description: Any) -> DataFrame:
     labels = [F.lit(value).alias(name) for name, value in description.items()]
     return rows.select(*labels, F.count("*").alias("row_count"))

@@ -111,19 +111,19 @@ class BuildReport:
         return self
 
 
-def model_named(name: str) -> Model:
-    for model in STAR_MODELS:
+def model_named(name: str, models: Sequence[Model]) -> Model:
+    for model in models:
         if model.name == name:
             return model
-    raise JobFailed(f"unknown model {name!r}; choose from {', '.join(model.name for model in STAR_MODELS)}")
+    raise JobFailed(f"unknown model {name!r}; choose from {', '.join(model.name for model in models)}")
 
 
-def downstream_of(name: str) -> list[Model]:
+def downstream_of(name: str, models: Sequence[Model] = STAR_MODELS) -> list[Model]:
     """The named model and all that depend on it, in dependency order; every model for an empty name."""
     if not name:
-        return list(STAR_MODELS)
-    selected = [model_named(name)]
-    for model in STAR_MODELS:
+        return list(models)
+    selected = [model_named(name, models)]
+    for model in models:
         if _reads_any(model, selected):
             selected.append(model)
     return selected

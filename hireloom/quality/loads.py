@@ -38,13 +38,13 @@ def conflicting_duplicates(feed: DataFrame) -> DataFrame:
     disputed = {
         name: F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))") for name in _CONTENT_COLUMNS
     }
-    groups = records.groupBy("load_day", "id").agg(
+    groups = records.groupBy("id", "load_day").agg(
         F.count("*").alias("records"),
         F.min("record_id").alias("kept_record_id"),
         F.min_by("job_title_short", "record_id").alias("kept_role"),
         names_where(disputed).alias("differing_columns"),
     )
-    return groups.where("size(differing_columns) > 0")
+    return groups.where("size(differing_columns) > 0").select("load_day", *groups.drop("load_day").columns)
 
 
 def term_overlap(feed: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Audits of raw tables: what their columns hold, and where two warehouses disagree."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
+from pyspark.sql.types import StringType, StructField
 
 from hireloom.functions.text import digest, names_where
 from hireloom.sources.schemas import MIRROR_POSTINGS
 
-# Text of more code points than this crosses a shuffle as its digest.
+# Text of more bytes than this crosses a shuffle as its digest.
 _LONG_TEXT = 64
 
 
@@ -34,32 +36,22 @@ def reconcile(raw: DataFrame, mirror: DataFrame) -> DataFrame:
 def column_profile(table: DataFrame) -> DataFrame:
     """Rows, nulls and exact distinct values of every column, and for text its blanks and greatest length.
 
-    All columns are profiled in one scan, as cells that are tallied before the shuffle.
+    Each column has an aggregation of its own that reads only that column, so all together read the table once.
     """
-    # One weightless row of nulls gives every column a result even if the table is empty.
-    placeholder = table.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("_weight"))
-    weighted = table.withColumn("_weight", F.lit(1)).unionByName(placeholder, allowMissingColumns=True)
-    cells = weighted.select("_weight", *(_cell(column).alias(column.name) for column in table.schema))
-    tallies = (
-        cells.unpivot("_weight", table.columns, "column_name", "cell")
-        .groupBy("column_name", "cell.value", "cell.length", "cell.is_blank")
-        .agg(F.sum("_weight").alias("n"))
-    )
-    is_text = F.col("column_name").isin([column.name for column in table.schema if column.dataType == StringType()])
-    return tallies.groupBy("column_name").agg(
-        F.sum("n").alias("row_count"),
-        F.expr("sum(if(value IS NULL, n, 0)) AS null_count"),
-        F.count("value").alias("distinct_count"),
-        F.when(is_text, F.expr("sum(if(is_blank, n, 0))")).alias("blank_count"),
-        F.max("length").alias("longest"),
-    )
+    return reduce(DataFrame.union, (_profile(table, column) for column in table.schema))
 
 
-def _cell(column: StructField) -> Column:
-    name = f"`{column.name}`"
+def _profile(table: DataFrame, column: StructField) -> DataFrame:
+    value = table[f"`{column.name}`"]
+    identity, blanks, longest = value, F.lit(None).cast("bigint"), F.lit(None).cast("int")
     if isinstance(column.dataType, StringType):
-        value = F.when(F.expr(f"length({name}) > {_LONG_TEXT}"), digest(name)).otherwise(F.expr(f"binary({name})"))
-        return F.expr(f"struct(length({name}) AS length, trim({name}) = '' AS is_blank)").withField("value", value)
-    # Adding zero turns -0.0 into 0.0, which is the same number but other text.
-    exact = f"{name} + 0" if isinstance(column.dataType, DoubleType | FloatType) else name
-    return F.expr(f"struct(int(NULL) AS length, false AS is_blank, binary(string({exact})) AS value)")
+        identity = F.when(F.octet_length(value) > _LONG_TEXT, digest(value)).otherwise(value.cast("binary"))
+        blanks, longest = F.count_if(F.trim(value) == ""), F.max(F.length(value))
+    return table.agg(
+        F.lit(column.name).alias("column_name"),
+        F.count("*").alias("row_count"),
+        F.count_if(value.isNull()).alias("null_count"),
+        F.count_distinct(identity).alias("distinct_count"),
+        blanks.alias("blank_count"),
+        longest.alias("longest"),
+    )

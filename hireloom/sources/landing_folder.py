@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.session import task_count
 from hireloom.sources import landing_tasks
-from hireloom.storage.files import make_folder, qualified, require_folder
+from hireloom.storage.files import make_folder, qualified, require_path
 from hireloom.storage.scratch import scratch_folder
 
 # Tasks then get these few functions with their work, and executors needn't have the package installed.
@@ -34,10 +34,10 @@ class LandingFolder:
         self._arrow_uri = f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(self._root)}"
 
     @classmethod
-    def unpack(cls, archive: DataFrame) -> "LandingFolder":
-        """A new scratch folder holding the files of an archive table, one file per row."""
+    def unpack(cls, archive: DataFrame, path: str | None = None) -> "LandingFolder":
+        """Restore the files of an archive table, one per row, at ``path`` or in a new scratch folder."""
         spark = archive.sparkSession
-        folder = cls(spark, scratch_folder(spark, "landing"), pattern="*")
+        folder = cls(spark, path or scratch_folder(spark, "landing"), pattern="*")
         folder.write(archive.select("file_path", "content")).write.format("noop").mode("append").save()
         return folder
 
@@ -54,7 +54,7 @@ class LandingFolder:
 
         Run folders are dealt out to be listed, and then files to be read, so a huge run is read by all tasks.
         """
-        require_folder(self.spark, self.path)
+        require_path(self.spark, self.path)
         entries = self.spark.range(1, numPartitions=1).selectExpr("'' AS stored_path", "bigint(NULL) AS modified")
         for recursive in (False, True):
             open_folders = partial(landing_tasks.open_folders, self._arrow_uri, self.pattern, recursive)

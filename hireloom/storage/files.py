@@ -33,7 +33,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def require_folder(spark: SparkSession, path: str) -> None:
+def require_path(spark: SparkSession, path: str) -> None:
     """Fail if nothing is at the path, which must not be mistaken for an empty folder."""
     filesystem, location = _locate(spark, path)
     if not filesystem.exists(location):

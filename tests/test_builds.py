@@ -6,6 +6,7 @@ import pytest
 
 from hireloom.errors import JobFailed, NotPublished, Stopped
 from hireloom.plans import refresh, star
+from hireloom.plans.dictionary import data_dictionary
 from hireloom.plans.refresh import STEPS, ResumableRefresh
 from hireloom.quality.star_tests import run_star_tests
 from hireloom.sources.datasets import API_REPLIES, LANDING_FILES, RAW_POSTINGS
@@ -43,6 +44,17 @@ def test_the_marts_are_ordered_views_that_count_a_posting_once_per_region_of_its
     assert [row.day_name for row in warehouse.read_table(star.DATES).collect()] == ["Thu", "Fri", "Sat"]
 
 
+def test_the_dictionary_describes_every_stored_column(warehouse):
+    expected = []
+    for model in star.STAR_MODELS:
+        stored = model.read(warehouse)
+        rows = stored.collect()
+        about_model = (model.name, model.materialization, list(model.inputs), len(rows))
+        for position, (name, kind) in enumerate(stored.dtypes, start=1):
+            expected.append((*about_model, position, name, kind, sum(row[name] is None for row in rows)))
+    assert values(data_dictionary(warehouse)) == sorted(expected)
+
+
 def test_a_selective_build_reads_other_models_as_stored(spark, warehouse):
     warehouse.table(RAW_TABLE).replace(frame(spark, RAW_POSTINGS, POSTINGS[:1]))
     star.build_star(warehouse, "dim_dates").raise_on_failure()

@@ -4,9 +4,11 @@ import pytest
 
 from hireloom.catalogue import all_queries
 from hireloom.cli import main
-from tests.builders import at, feed_record, pay, reply, write_tables
+from hireloom.plans.extras import EXTRA_MODELS
+from tests.builders import at, feed_record, landing_file, pay, posting, reply, write_tables
 
 JOB = {"id": 1, "created": "2026-10-01T09:00:00Z", "location": {"display_name": "Ashby, North"}, **pay(30_000)}
+BAKER = {"job_title_short": "baker", "title": "Baker", "company_name": "Oak", **pay(20_000)}
 
 
 @pytest.fixture
@@ -15,7 +17,9 @@ def run(spark, tmp_path, capsys):
     write_tables(
         tmp_path / "data",
         api_replies=[reply(1, 0), reply(2, 1, results=[JOB])],
-        posting_feed=[feed_record(1, "2", at(6), job_title_short="chef"), feed_record(2, "2", at(7))],
+        landing_files=[landing_file("2/chef_gb.json", [{"id": 9}])],
+        posting_feed=[feed_record(1, "2", at(6), company_name="Elm"), feed_record(2, "2", at(7))],
+        raw_postings=[posting(day, job_posted_date=at(day), **BAKER) for day in (1, 2)],
     )
 
     def run_command(command, folders=""):
@@ -47,18 +51,44 @@ def test_step_by_step(run):
 def test_whole_refresh(run):
     assert succeeded(run("refresh", "data landing warehouse"))
     assert succeeded(run("show --model average_salary_by_location", "warehouse"), "North", "30000.0")
+    assert succeeded(run("describe", "warehouse"), "week_number")
     assert succeeded(run("resume --refresh-id nightly", "landing warehouse"), "fact_postings: published by attempt 1")
 
 
 def test_other_loads(run):
     assert succeeded(run("refresh-mirror", "data landing warehouse"))
-    assert succeeded(run("load-mirror", "landing warehouse"), "rows_loaded=1")
+    assert succeeded(run("restore", "data landing"))
+    assert succeeded(run("load-mirror", "landing warehouse"), "rows_loaded=2")
     assert succeeded(run("load-strict", "landing warehouse"), "loaded")
-    assert succeeded(run("compact", "landing warehouse"), "has 1 rows")
+    assert succeeded(run("compact", "landing warehouse"), "has 2 rows")
     assert succeeded(run("backfill --first-day 2026-10-07", "data warehouse"), "has 1 rows")
     assert succeeded(run("export", "data output"))
 
 
+def test_further_tables_of_an_attached_warehouse(run):
+    assert succeeded(run("attach", "data warehouse"), "has 2 rows")
+    assert not succeeded(run("attach", "data warehouse"))
+    assert succeeded(run("build", "warehouse"))
+    assert succeeded(run("build-extras", "warehouse"), *(model.name for model in EXTRA_MODELS))
+    assert succeeded(run("build-extras --select dim_company", "warehouse"), "dim_company, fact_one_row_per_posting")
+    assert succeeded(run("show --model dim_company", "warehouse"), "C1", "Oak")
+    assert succeeded(run("company-keys", "data warehouse"), "has 2 rows")
+    assert succeeded(run("history", "data warehouse"), "has 1 rows")
+
+
+@pytest.mark.parametrize(
+    ("command", "folders", "report"),
+    [
+        ("train-salary --test-from 2026-10-02", "warehouse output", "of the median: 0.0"),
+        ("train-roles --test-from 2026-10-02", "warehouse output", "test accuracy: 1.0"),
+        ("backtest --months 2026-11-01", "warehouse", "2026-11-01"),
+    ],
+)
+def test_training(run, command, folders, report):
+    run("attach", "data warehouse")
+    assert succeeded(run(command, folders), report)
+
+
 def test_queries_by_name(run):
     assert succeeded(run("list"), *all_queries())
     assert succeeded(run("query --name advert_lifetimes", "data"), "2026-10-06")

@@ -20,19 +20,31 @@ def data_dir(request):
     return folder
 
 
-def test_repost_clusters(spark, data_dir):
-    def linked(first, second):
-        rules = [["description"], ["company_name", "title", "location"]]
-        return any(all(first[name] and first[name] == second[name] for name in names) for names in rules)
+def is_repost(first, second):
+    rules = [["description"], ["company_name", "title", "location"]]
+    return any(all(first[name] and first[name] == second[name] for name in names) for names in rules)
+
 
+def test_repost_clusters(spark, data_dir):
     expected = []
-    for vacancy in clusters(sql_rows("FROM raw_postings", data_dir), linked):
+    for vacancy in clusters(sql_rows("FROM raw_postings", data_dir), is_repost):
         ids = [member["id"] for member in vacancy]
         first_posted = min(filter(None, (member["job_posted_date"] for member in vacancy)), default=None)
         expected += [(advert_id, min(ids), len(ids), first_posted) for advert_id in ids]
     assert_same_rows(queries.repost_clusters(spark, data_dir).collect(), expected)
 
 
+def test_vacancy_trends(spark, data_dir):
+    postings, reposts = Counter(), Counter()
+    dated = "SELECT *, date_trunc('month', job_posted_date)::DATE AS month FROM raw_postings"
+    for vacancy in clusters(sql_rows(f"{dated} ORDER BY job_posted_date, id", data_dir), is_repost):
+        cells = [(member["job_title_short"], member["month"]) for member in vacancy if member["month"]]
+        postings.update(cells)
+        reposts.update(cells[1:])
+    expected = [(*cell, count, reposts[cell], count - reposts[cell]) for cell, count in postings.items()]
+    assert_same_rows(queries.vacancy_trends_monthly(spark, data_dir).collect(), expected)
+
+
 def test_a_long_chain_of_alternating_links_is_one_vacancy(spark):
     heading = {"company_name": "Oak", "location": "Ashby"}
     chain = [posting(n, description=f"text {n // 2}", title=f"title {(n + 1) // 2}", **heading) for n in range(2, 300)]
