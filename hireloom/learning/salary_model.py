@@ -6,7 +6,7 @@ would take dozens.
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,15 +45,15 @@ def fit_salary_model(postings: DataFrame, salary: str) -> PipelineModel | None:
     """
     describe = SQLTransformer(statement=_TRAITS_SQL)
     with cached(describe.transform(postings).select("traits", F.log(salary).alias("log_salary"))) as examples:
-        spread = examples.selectExpr(
-            "count(*)", "min(log_salary)", "max(log_salary)", "percentile_approx(log_salary, array(0.25, 0.75))"
-        )
-        vectorizer = CountVectorizer(inputCol="traits", outputCol="features", binary=True, vocabSize=_TRAITS)
-        (rows, lowest, highest, quartiles), encode = side_by_side(
-            postings.sparkSession, spread.first, lambda: vectorizer.fit(examples)
+        # In steps of 1% the logarithms take few values, so exact quartiles need little memory.
+        coarse_quartiles = "percentile(rint(log_salary * 100) / 100, array(0.25, 0.75))"
+        spread = examples.selectExpr("count(*)", "min(log_salary)", "max(log_salary)", coarse_quartiles)
+        (rows, lowest, highest, quartiles), traits = side_by_side(
+            postings.sparkSession, spread.first, lambda: _most_frequent_traits(examples)
         )
         if rows == 0:
             return None
+        encode = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features", binary=True)
         first, third = quartiles
         margin = _FAR_OUT * (third - first)
         is_plausible = F.col("log_salary").between(first - margin, third + margin)
@@ -71,3 +71,9 @@ def predict_salaries(model: PipelineModel | None, postings: DataFrame) -> DataFr
     if model is None:
         return postings.withColumn("predicted_salary", F.lit(None).cast("double"))
     return model.transform(postings).select(*postings.columns, "predicted_salary")
+
+
+def _most_frequent_traits(examples: DataFrame) -> list[str]:
+    """Ties go by name and not by which task finishes first, so the same postings always give the same model."""
+    counts = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    return [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(_TRAITS)]

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.errors import JobFailed
+from hireloom.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -15,7 +16,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise JobFailed(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hireloom-"))
     return context.getCheckpointDir()

@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, LongType
 
 from hireloom.functions.salary import midpoint
 from hireloom.history.timelines import periods_of
-from hireloom.operators.dedupe import first_deliveries
+from hireloom.operators.dedupe import first_deliveries, freshness, keep_last
 from hireloom.operators.lookup import Lookup
 from hireloom.sources.schemas import MOMENT, TEXT, record
 from hireloom.storage.scratch import materialize
@@ -38,9 +38,7 @@ def salary_changes(feed: DataFrame, folder: str) -> StreamJob:
         if batch_id == 0:
             changes.write(_changes_in(sightings.read()), batch_id)
         else:
-            touched = _adverts_in(sightings.newest_batch())
-            history = touched.join(sightings.read(), "left_semi")
-            changes.write(_changes_in(history), batch_id, instead_of=changes.read(touched))
+            _revise_changes(changes, sightings, batch_id)
 
     return StreamJob(salaried, folder, changes, apply)
 
@@ -59,7 +57,8 @@ def listing_spells(feed: DataFrame, folder: str) -> StreamJob:
             spells.write(join_spells(arrived), batch_id)
         else:
             arrived = materialize(arrived, spark)
-            stored = spells.read(_adverts_in(arrived))
+            touched = Lookup(arrived.select("id").distinct(), ["id"])
+            stored = spells.read(lambda rows: touched.join(rows, "left_semi"))
             spells.write(join_spells(arrived.unionByName(stored)), batch_id, instead_of=stored)
 
     return StreamJob(records, folder, spells, apply)
@@ -91,5 +90,13 @@ def _changes_in(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _adverts_in(stored: DataFrame) -> Lookup:
-    return Lookup(stored.select("id").distinct(), ["id"])
+def _revise_changes(changes: UpsertSink, sightings: AppendSink, batch_id: int) -> None:
+    """Work out each advert's changes again, from its earliest sighting in the newest batch onward."""
+    touched = Lookup(sightings.newest_batch().groupBy("id").agg(F.min("load_date").alias("since")), ["id"])
+    # All earlier sightings share one null moment, so only the last of them is shuffled and kept to compare with.
+    history = touched.join(sightings.read(), "inner").withColumn(
+        "moment", F.when(F.col("load_date") >= F.col("since"), F.col("load_date"))
+    )
+    affected = materialize(keep_last(history, ["id", "moment"], freshness()))
+    outdated = changes.read(lambda rows: touched.join(rows, "inner").where("changed_at >= since").drop("since"))
+    changes.write(_changes_in(affected), batch_id, instead_of=outdated)

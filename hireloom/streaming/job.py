@@ -1,5 +1,6 @@
 """Starting a stream, or running it over what has arrived so far."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -7,11 +8,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hireloom.session import session_settings
+from hireloom.session import SHUFFLE_PARTITIONS, session_settings, task_count
 from hireloom.streaming.sinks import Sink
 
 # Without a watermark, state only grows. RocksDB keeps it off the heap and checkpoints only what changed.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -20,6 +21,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -42,8 +46,11 @@ class StreamJob:
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        with session_settings(self.rows.sparkSession, _STATE_SETTINGS):
-            return writer.start()
+        spark = self.rows.sparkSession
+        with _STARTING:
+            defaults = {**_STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(task_count(spark))}
+            with session_settings(spark, {key: spark.conf.get(key, value) for key, value in defaults.items()}):
+                return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""

@@ -1,7 +1,7 @@
 """Tables that take each micro-batch exactly once. The batch's number is published with its rows."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from hireloom.operators.dedupe import keep_last
-from hireloom.operators.lookup import Lookup
 from hireloom.sources.schemas import record
 from hireloom.storage.table import Table
 
@@ -72,7 +71,7 @@ class UpsertSink(Sink):
             return
         version = self.table.current()
         changes = rows.withColumn("_is_live", F.lit(True))
-        if instead_of is not None and version.folders:
+        if instead_of is not None:
             changes = _differences(changes, instead_of.withColumn("_is_live", F.lit(False)), rows.columns)
         changes = changes.select(*rows.columns, F.lit(batch_id).cast("bigint").alias("_batch"), "_is_live")
 
@@ -83,12 +82,12 @@ class UpsertSink(Sink):
             changes = changes.where("_is_live")
         self.table.append(changes, {"batch": batch_id}, superseding=due)
 
-    def read(self, among: Lookup | None = None) -> DataFrame:
-        """The current rows, or those whose key columns are ``among`` a table's; the others are never shuffled."""
+    def read(self, select: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or those that ``select`` keeps by their key columns; the others are never shuffled."""
         version = self.table.current()
         rows = self.table.read(version)
-        if among and version.folders:
-            rows = among.join(rows, "left_semi")
+        if select:
+            rows = select(rows)
         return (self._winners(rows) if len(version.folders) > 1 else rows).where("_is_live").drop("_batch", "_is_live")
 
     def _winners(self, changes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from hireloom.settings import BROADCAST_BYTES, EDGES_PER_TASK, ROWS_PER_SHARD
 from hireloom.sources import datasets
 
 DATASETS = (
@@ -19,6 +20,15 @@ DATASETS = (
     datasets.POSTING_FEED,
 )
 
+# With these settings small inputs take the plans meant for huge ones: no broadcasts, salted keys, many partitions.
+LARGE_PLANS = {
+    BROADCAST_BYTES.key: "-1",
+    ROWS_PER_SHARD.key: "20",
+    EDGES_PER_TASK.key: "10",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def at(day, hour=0, minute=0, second=0, microsecond=0):
     """A moment in October 2026."""

@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from hireloom.session import build_session, session_settings
-from hireloom.settings import BROADCAST_BYTES, EDGES_PER_TASK, ROWS_PER_SHARD
 from tests.awkward_data import write_awkward_tables
-from tests.builders import write_tables
+from tests.builders import LARGE_PLANS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
         # Tests run many plans once each, so optimising compilation would cost more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.maxMetadataStringLength": "1000",
     }
     session = build_session("local[*]", settings)
@@ -30,15 +29,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def large_plans(spark):
-    """Make small inputs take the plans meant for huge ones: no broadcasts, salted keys, many partitions."""
-    settings = {
-        BROADCAST_BYTES.key: "-1",
-        ROWS_PER_SHARD.key: "20",
-        EDGES_PER_TASK.key: "10",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_PLANS):
         yield
 
 

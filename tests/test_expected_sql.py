@@ -1,33 +1,43 @@
 """Every query with an exact result equals the SQL kept beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
-from hireloom.catalogue import PACKAGES, queries_of
+from hireloom.catalogue import PACKAGES, all_queries, queries_of
+from hireloom.session import session_settings
+from tests.builders import LARGE_PLANS
 from tests.comparing import assert_matches_sql
 
+SETTINGS_FOR_FOLDER = {"sample_dir": {}, "awkward_dir": LARGE_PLANS, "empty_dir": {}}
 
-def stated_queries():
+
+def stated_results():
+    """The SQL of each query that has any, by the query's name."""
+    statements = {}
     for package in PACKAGES:
         if find_spec(f"hireloom.{package}.expected_sql"):
-            statements = vars(import_module(f"hireloom.{package}.expected_sql"))
-            for name, query in queries_of(package).items():
-                if name.upper() in statements:
-                    yield pytest.param(query, statements[name.upper()], id=name)
-
-
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+            constants = vars(import_module(f"hireloom.{package}.expected_sql"))
+            statements |= {name: constants[name.upper()] for name in queries_of(package) if name.upper() in constants}
+    return statements
 
 
-def test_on_sample_data(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
+@pytest.fixture(scope="module", params=SETTINGS_FOR_FOLDER)
+def comparisons(request, spark):
+    """The selected tests' comparisons on one data folder. Planning takes one core, so they run side by side."""
+    data_dir, queries, statements = request.getfixturevalue(request.param), all_queries(), stated_results()
+    selected = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
+    names = [case["name"] for case in selected if case["comparisons"] == request.param]
 
+    def compare(name):
+        assert_matches_sql(queries[name](spark, data_dir), statements[name], data_dir)
 
-def test_on_awkward_data_with_large_plans(spark, large_plans, awkward_dir, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+    with session_settings(spark, SETTINGS_FOR_FOLDER[request.param]), ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("name", stated_results())
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -13,6 +13,7 @@ from hireloom.functions.expected_sql import REGION
 from hireloom.learning import queries, salary_jobs
 from hireloom.learning.forecast import FORECAST_FROM, forecast_volume
 from hireloom.learning.role_model import classify_roles, predict_roles
+from hireloom.learning.salary_model import fit_salary_model, predict_salaries
 from hireloom.learning.splits import TEST_FROM, posted_from
 from hireloom.models.staging import read_staged
 from hireloom.sources.datasets import RAW_POSTINGS
@@ -51,6 +52,13 @@ def test_held_out_salaries_do_not_reach_the_predictor(awkward, tmp_path):
     assert all(0 < salary < math.inf for _, salary in first)
 
 
+def test_the_salary_model_does_not_depend_on_how_postings_are_partitioned(spark):
+    tied_traits = [posting(n, title=f"word{n}", **pay(20_000 + n * 7919 % 9_000)) for n in range(1_000)]
+    postings = salary_jobs.labelled_postings(frame(spark, RAW_POSTINGS, tied_traits))
+    models = [fit_salary_model(postings.repartition(tasks), "salary_mid") for tasks in (1, 5)]
+    assert_same_rows(*(values(predict_salaries(model, postings), "id", "predicted_salary") for model in models))
+
+
 def test_the_backtest_stores_its_predictions_and_beats_the_role_average(spark, sample, tmp_path):
     predictions = Table(spark, str(tmp_path))
     months = salary_jobs.backtest(sample, predictions)

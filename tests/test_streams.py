@@ -113,6 +113,13 @@ def test_a_late_record_moves_a_salary_change(large_plans, deliver):
     assert values(deliver(adverts.salary_changes, feed_record(3, "a", at(5), **pay(20)))) == [("a", at(5), 10, 20)]
 
 
+def test_a_new_record_is_compared_with_the_sighting_that_counts_and_keeps_earlier_changes(deliver):
+    earlier = [(1, at(1), 10), (2, at(2), 20), (3, at(2), 99)]
+    deliver(adverts.salary_changes, *(feed_record(n, "a", moment, **pay(salary)) for n, moment, salary in earlier))
+    changes = deliver(adverts.salary_changes, feed_record(4, "a", at(3), **pay(30)))
+    assert values(changes) == [("a", at(2), 10, 20), ("a", at(3), 20, 30)]
+
+
 def test_a_late_record_overwrites_nothing_newer_and_one_without_id_is_set_aside(spark, deliver, tmp_path):
     deliver(ingest.latest_postings, feed_record(1, "a", at(9), title="newer"))
     table = deliver(ingest.latest_postings, feed_record(2, "a", at(1), title="older"), feed_record(3, None, at(9)))
