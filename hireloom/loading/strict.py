@@ -42,8 +42,8 @@ def load_runs_strictly(files: DataFrame, snapshots: Table, offenders: Table, sta
 
 def read_snapshot(snapshots: Table, run_id: int) -> DataFrame:
     """The raw table as one run's last accepted load left it. Only that run's partition is read."""
-    wanted = F.lit(run_id)
-    return snapshots.read().where((F.col("run_range") == _range_of(wanted)) & (F.col("run_id") == wanted))[RAW_COLUMNS]
+    partition = snapshots.read().where(F.col("run_range") == _range_of(F.lit(run_id)))
+    return partition.where(F.col("run_id") == run_id).select(*RAW_COLUMNS)
 
 
 def _replace_snapshots(snapshots: Table, run_ids: DataFrame, jobs: DataFrame, stamp: datetime) -> None:

@@ -1,6 +1,7 @@
 """Whole runs, from search replies to published tables. No step starts after an earlier one has failed."""
 
 import logging
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -54,15 +55,15 @@ class ResumableRefresh:
         self._attempts = Journal(warehouse.spark, f"{warehouse.root}/_refreshes/{refresh_id}")
 
     def finished_steps(self) -> dict[str, int]:
-        """The attempt that published each step whose output, and whose inputs, are still this refresh's."""
-        inputs = {model.name: model.inputs for model in STAR_MODELS}
-        finished: dict[str, int] = {}
-        for step, relation in STEPS.items():
+        """The attempt that published each step whose output is this refresh's and whose inputs are unchanged since."""
+        inputs = {model.relation: model.inputs for model in STAR_MODELS}
+        attempts: dict[str, int] = {}
+        for relation in STEPS.values():
             labels = self.warehouse.labels(relation)
-            inputs_stand = set(inputs.get(step, ())) <= {STEPS[done] for done in finished}
-            if labels.get("refresh") == self.refresh_id and inputs_stand:
-                finished[step] = labels["attempt"]
-        return finished
+            newest_input = max((attempts.get(source, math.inf) for source in inputs.get(relation, ())), default=0)
+            if labels.get("refresh") == self.refresh_id and labels["attempt"] >= newest_input:
+                attempts[relation] = labels["attempt"]
+        return {step: attempts[relation] for step, relation in STEPS.items() if relation in attempts}
 
     def run(self, landing: LandingFolder, stamp: datetime, before_publish: BeforePublish = always_publish) -> None:
         """Make one attempt at the steps that are not finished."""

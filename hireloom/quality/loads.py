@@ -38,13 +38,15 @@ def conflicting_duplicates(feed: DataFrame) -> DataFrame:
     disputed = {
         name: F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))") for name in _CONTENT_COLUMNS
     }
+    # This aggregation sorts by its keys, which is fastest with the most varied one first.
     groups = records.groupBy("id", "load_day").agg(
         F.count("*").alias("records"),
         F.min("record_id").alias("kept_record_id"),
         F.min_by("job_title_short", "record_id").alias("kept_role"),
         names_where(disputed).alias("differing_columns"),
     )
-    return groups.where("size(differing_columns) > 0").select("load_day", *groups.drop("load_day").columns)
+    conflicts = groups.where("size(differing_columns) > 0")
+    return conflicts.select("load_day", "id", "records", "kept_record_id", "kept_role", "differing_columns")
 
 
 def term_overlap(feed: DataFrame) -> DataFrame:

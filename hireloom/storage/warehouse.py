@@ -20,7 +20,7 @@ class Warehouse:
     """A folder of relations named ``<schema>.<name>``.
 
     The folder is the lasting record, so a new session needs no metastore to pick it up. SQL users
-    find each relation in the catalog as ``<warehouse name>_<schema>.<name>``.
+    find the raw table and each model in the catalog as ``<warehouse name>_<schema>.<name>``.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str | None = None):
@@ -37,7 +37,14 @@ class Warehouse:
         return Table(self.spark, self._folder(relation))
 
     def read_table(self, relation: str) -> DataFrame:
-        """Point the catalog at the table's current version, and read it by name."""
+        """Point the catalog at the table's current version, and read it by name.
+
+        A catalog entry names one folder, so a table kept in partitions or several folders is read directly.
+        """
+        table = self.table(relation)
+        version = table.current()
+        if version and (version.partition_by or len(version.folders) > 1):
+            return table.read(version)
         self.register_table(relation)
         return self.spark.table(self.catalog_name(relation))
 

@@ -3,7 +3,6 @@
 All of it is made up for the tests, and the broken JSON is broken on purpose.
 """
 
-import json
 import random
 from datetime import datetime, timedelta
 

@@ -132,3 +132,16 @@ def test_a_stopped_refresh_is_finished_from_what_it_stored(spark, tmp_path, stop
     assert second.finished_steps() == {step: 1 if step in finished else 2 for step in STEPS}
     assert versions(second.warehouse) == [1] * len(TABLES)
     assert values(second.warehouse.read_view(star.SALARY_BY_LOCATION)) == [("baker", "North", 100)]
+
+
+def test_a_step_is_unfinished_again_once_its_input_was_replaced(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+
+    def finished_after_publishing(relation, **labels):
+        warehouse.table(relation).replace(spark.range(1), labels=labels)
+        return ResumableRefresh(warehouse, "nightly").finished_steps()
+
+    finished_after_publishing(RAW_TABLE, refresh="nightly", attempt=1)
+    assert len(finished_after_publishing(star.STAGING, refresh="nightly", attempt=1)) == 2
+    assert finished_after_publishing(RAW_TABLE) == {}
+    assert finished_after_publishing(RAW_TABLE, refresh="nightly", attempt=2) == {"load_raw_snapshot": 2}

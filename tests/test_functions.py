@@ -39,8 +39,8 @@ def test_location_pieces(spark):
 
 def test_remote_flag_agrees_with_a_case_insensitive_search(spark):
     descriptions = [
-        *["Work REMOTELY", "no remote", "Hybrid", "hybrıd", "HYBRİD", "hybri̇d", "hybr", "worK from home"],
-        *["work-from-home", "work  from home", "", "é" * 30_000 + " Remote"],
+        *["Work REMOTELY", "no remote", "Hybrid", "hybrıd", "HYBRİD", "hybri\u0307d", "hybr"],
+        *["wor\u212a from home", "work-from-home", "work  from home", "", "é" * 30_000 + " Remote"],
     ]
     expected = [bool(re.search("|".join(text.REMOTE_WORDINGS), found, re.IGNORECASE)) for found in descriptions]
     assert evaluate(spark, text.mentions_remote_work("value"), [*descriptions, None]) == [*expected, None]
@@ -48,7 +48,7 @@ def test_remote_flag_agrees_with_a_case_insensitive_search(spark):
 
 def test_search_names(spark):
     name = text.landing_file_name(text.clean_title("title"), text.clean_country("country"))
-    searches = [(" Data Engineer \n", " GB "), ("a\tb", "gb"), ("", "")]
+    searches = [(" Data Engineer\u00a0\n", "\u2003GB "), ("a\tb", "gb"), ("", "")]
     expected = ["DataEngineer_GB.json", "a\tb_gb.json", "_.json"]
     assert evaluate(spark, name, searches, "title string, country string") == expected
 

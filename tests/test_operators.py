@@ -20,7 +20,7 @@ from hireloom.operators.spelling import one_edit_edges
 from hireloom.storage.scratch import materialize
 from tests.brute_force import clusters, one_edit_apart
 from tests.builders import at
-from tests.comparing import assert_same_rows, final_plan, values
+from tests.comparing import assert_same_rows, final_plan
 
 KEYS = ["hot", "hot", "hot", "a", "b", "", None]
 

@@ -84,6 +84,15 @@ def test_views_follow_their_tables_and_outlast_the_catalog(spark, tmp_path):
     assert values(Warehouse(spark, root, name="reopened").read_view("marts.total")) == [10]
 
 
+def test_a_warehouse_reads_appended_and_partitioned_tables(spark, tmp_path):
+    warehouse, rows = Warehouse(spark, str(tmp_path)), spark.range(1).withColumn("part", F.lit(7))
+    warehouse.table("history.partitioned").replace(rows, partition_by="part")
+    warehouse.table("history.appended").replace(rows)
+    warehouse.table("history.appended").append(rows)
+    assert values(warehouse.read_table("history.partitioned")) == [(0, 7)]
+    assert values(warehouse.read_table("history.appended")) == [(0, 7), (0, 7)]
+
+
 def test_scratch_lies_in_the_sessions_checkpoint_folder(spark):
     shared = Path(spark.conf.get(CHECKPOINT_SETTING)).as_uri()
     assert all(path.startswith(shared) for path in materialize(spark.range(3)).inputFiles())
