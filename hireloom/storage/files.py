@@ -40,6 +40,16 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise JobFailed(f"{path} does not exist")
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole of a small file."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that a pattern matches."""
     filesystem, location = _locate(spark, pattern)
@@ -56,13 +66,7 @@ class Journal:
     def latest(self) -> dict[str, Any] | None:
         filesystem, pattern = _locate(self.spark, f"{self.folder}/*.json")
         entries = filesystem.globStatus(pattern)
-        if not entries:
-            return None
-        stream = filesystem.open(entries[-1].getPath())
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        return json.loads(read_bytes(self.spark, entries[-1].getPath().toString())) if entries else None
 
     def add(self, entry: dict[str, Any]) -> dict[str, Any]:
         """Store the entry under its ``number``, by default the next one; fail if that is taken."""

@@ -10,10 +10,10 @@ import pytest
 from tests.builders import DATASETS
 
 
-def run_sql(sql, data_dir):
+def run_sql(sql, data_dir, datasets=DATASETS):
     """The result as an Arrow table."""
     with duckdb.connect() as connection:
-        for dataset in DATASETS:
+        for dataset in datasets:
             path = Path(dataset.path(data_dir))
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(dataset.name)
         return connection.sql(sql).to_arrow_table()
@@ -47,8 +47,8 @@ def assert_same_rows(actual, expected):
             assert found == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
 
 
-def assert_matches_sql(rows, sql, data_dir):
-    actual, expected = rows.toArrow(), run_sql(sql, data_dir)
+def assert_matches_sql(rows, sql, data_dir, datasets=DATASETS):
+    actual, expected = rows.toArrow(), run_sql(sql, data_dir, datasets)
     assert actual.column_names == expected.column_names
     assert [_kind(column.type) for column in actual.schema] == [_kind(column.type) for column in expected.schema]
     assert_same_rows(*((row.values() for row in table.to_pylist()) for table in (actual, expected)))
