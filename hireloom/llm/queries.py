@@ -60,8 +60,7 @@ def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Write the documents' token ids as compressed files, and describe each document as it is read back."""
     tokenizer = library_tokenizer(spark, _vocabulary_file(tokenizer_dir, "json"))
     store = TokenStore.write(DOCUMENTS.read(spark, data_dir), scratch_folder(spark, "tokens"), tokenizer, END_ID)
-    n_tokens, checksum = F.size("ids").cast("bigint"), F.crc32(ids_as_bytes("ids"))
-    return store.read().select("doc_id", "start", n_tokens.alias("n_tokens"), checksum.alias("ids_crc32"))
+    return store.read().select("doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), "ids_crc32")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

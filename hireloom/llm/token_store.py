@@ -3,10 +3,11 @@
 import json
 import math
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +33,13 @@ TASK_BYTES = 160 * MEBIBYTE
 # A file is closed once it has this many tokens.
 FILE_TOKENS = 1 << 26
 
-_ENCODE_BYTES = 8 * MEBIBYTE
+_ENCODE_BYTES = 2 * MEBIBYTE
 _READ_TOKENS = 1 << 20
 
 _LISTING = pa.schema(
     {"path": pa.string()} | dict.fromkeys(["task", "number", "tokens", "first_doc_id", "last_doc_id"], pa.int64())
 )
+_DOCUMENT = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.list_(pa.int32()), "ids_crc32": pa.int64()})
 
 
 def library_tokenizer(spark: SparkSession, path: str) -> Callable[[], TextKernel]:
@@ -103,12 +105,15 @@ class TokenStore:
         return self._listing().read().withColumn("start", end - F.col("tokens")).drop("task", "number")
 
     def read(self, doc_ids: range | None = None) -> DataFrame:
-        """``doc_id, start, ids`` of all documents, or of a run of ids; only the blocks that hold them are read."""
+        """``doc_id, start, ids, ids_crc32`` of all documents or a run of ids. Only their own blocks are read.
+
+        The checksum is that of the ids as read, as little-endian unsigned 32-bit integers.
+        """
         files = self.files()
         if doc_ids is not None:
             files = files.where((F.col("last_doc_id") >= doc_ids.start) & (F.col("first_doc_id") < doc_ids.stop))
         dealt_out = files.select("path", "start").repartitionByRange(task_count(self.spark), "start")
-        return dealt_out.mapInArrow(partial(_read_files, doc_ids), "doc_id bigint, start bigint, ids array<int>")
+        return dealt_out.mapInArrow(partial(_read_files, doc_ids), from_arrow_schema(_DOCUMENT))
 
     def _listing(self) -> Table:
         return Table(self.spark, f"{self.folder}/files")
@@ -181,5 +186,10 @@ def _read_files(doc_ids: range | None, listing: Batches) -> Batches:
                 first, end = np.searchsorted(named, [doc_ids.start, doc_ids.stop]) + file.doc_ids.null_count
             for some in batches.row_slices(file.starts[first : end + 1], _READ_TOKENS):
                 rows = slice(first + some.start, first + some.stop)
-                starts = file.starts[rows] + listed["start"]
-                yield pa.record_batch({"doc_id": file.doc_ids[rows], "start": starts, "ids": file.documents(rows)})
+                starts, ids = file.starts[rows] + listed["start"], file.documents(rows)
+                yield pa.record_batch([file.doc_ids[rows], starts, ids, _checksums(ids)], schema=_DOCUMENT)
+
+
+def _checksums(ids: pa.ListArray) -> list[int]:
+    values, offsets = batches.values_of(ids)
+    return [zlib.crc32(values[start:end].astype("<i4", copy=False)) for start, end in pairwise(offsets)]

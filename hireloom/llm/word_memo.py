@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from hireloom.llm.batches import bytes_of, concatenate_runs, texts_from
 
@@ -14,7 +15,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The first bytes of all white-space characters beyond ASCII.
 _MAY_START_SPACE = b"\xc2\xe1\xe2\xe3"
 
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 20
 
 
 def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -53,9 +54,13 @@ class WordMemo:
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         words, text_offsets = cut_into_words(texts)
-        known = len(self._words)
-        # Words are numbered in order of appearance, so the known ones keep their numbers.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode(numbered.dictionary[known:])])
-        self._words, self._ids = numbered.dictionary[: self._capacity], ids[: self._capacity]
-        return concatenate_runs(ids.take(numbered.indices[known:]), text_offsets)
+        numbered, known = words.dictionary_encode(), len(self._words)
+        # The memo is looked up in the texts' words and not the other way round, which keeps the hash table small.
+        met_as = pc.index_in(self._words, numbered.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(numbered.dictionary), -1, np.int32)
+        places[met_as[met_as >= 0]] = np.flatnonzero(met_as >= 0)
+        new_words = numbered.dictionary.filter(places < 0)
+        places[places < 0] = known + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._ids, self._encode(new_words)])
+        self._words, self._ids = pa.concat_arrays([self._words, new_words])[: self._capacity], ids[: self._capacity]
+        return concatenate_runs(ids.take(places[numbered.indices]), text_offsets)
