@@ -6,7 +6,8 @@ reduced to its distinct words, so encoding needs no shuffle and a frequent word
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from hireloom.llm.word_memo import SPLIT_PATTERN, WordMemo
 from hireloom.storage.files import read_bytes
 
 # The text whose new words are replayed together. Every replay has a fixed cost for each merge.
-REPLAY_BYTES = 16 * batches.MEBIBYTE
+REPLAY_BYTES = 8 * batches.MEBIBYTE
 
 
 @dataclass(frozen=True)
@@ -40,9 +41,7 @@ class BytePairEncoding:
 
         A null or empty text has no ids. There are no special tokens, so their strings are ordinary text.
         """
-        encode_corpus = partial(_encode_corpus, self.vocabulary, self.pattern)
-        start_task = partial(WordMemo, encode_corpus) if self.pattern == SPLIT_PATTERN else lambda: encode_corpus
-        return batches.map_texts(text, start_task, "array<int>", replay_bytes)
+        return batches.map_texts(text, partial(_encoder, self.vocabulary, self.pattern), "array<int>", replay_bytes)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for, which need not be whole UTF-8.
@@ -53,27 +52,47 @@ class BytePairEncoding:
 
         @F.arrow_udf("binary")
         def decode_ids(lists: pa.Array) -> pa.Array:
-            pieces = pa.array(vocabulary.value["tokens"], pa.binary()).take(lists.flatten())
-            if pieces.null_count:
-                raise ValueError("an id is not in the vocabulary")
-            return batches.join_texts(pieces, batches.values_of(lists)[1])
+            return _decode(vocabulary, lists)
 
         return decode_ids(ids)
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, ids, decoded`` for every row, repeated ones included; other columns are ignored."""
-        return docs.select("doc_id", self.encode("text").alias("ids")).withColumn("decoded", self.decode("ids"))
+        """``doc_id, ids, ids_sha256, decoded_sha256`` for every row, repeats included; other columns are ignored.
+
+        The digests are of the ids as little-endian unsigned 32-bit integers, and of what they decode to.
+        All is done in one step, so the text passes between Spark and Python only once.
+        """
+        vocabulary, pattern = self.vocabulary, self.pattern
+
+        def start_task() -> batches.TextKernel:
+            return partial(_round_trip, vocabulary, _encoder(vocabulary, pattern))
+
+        fields = "ids array<int>, ids_sha256 string, decoded_sha256 string"
+        encoded = batches.map_texts("text", start_task, fields, REPLAY_BYTES)
+        return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
+
+
+def _encoder(vocabulary: Broadcast, pattern: str) -> batches.TextKernel:
+    encode_corpus = partial(_encode_corpus, vocabulary, pattern)
+    return WordMemo(encode_corpus) if pattern == SPLIT_PATTERN else encode_corpus
+
+
+def _decode(vocabulary: Broadcast, ids: pa.ListArray) -> pa.BinaryArray:
+    pieces = pa.array(vocabulary.value["tokens"], pa.binary()).take(ids.flatten())
+    if pieces.null_count:
+        raise ValueError("an id is not in the vocabulary")
+    return batches.join_texts(pieces, batches.values_of(ids)[1])
 
 
-def ids_as_bytes(ids: Column | str) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the form in which they are checksummed."""
+def _round_trip(vocabulary: Broadcast, encode: batches.TextKernel, texts: pa.Array) -> pa.StructArray:
+    ids = encode(texts)
+    values, offsets = batches.values_of(ids)
+    digests = _digests(values.astype("<u4"), offsets), _digests(*batches.bytes_of(_decode(vocabulary, ids)))
+    return pa.StructArray.from_arrays([ids, *digests], ["ids", "ids_sha256", "decoded_sha256"])
 
-    @F.arrow_udf("binary")
-    def little_endian(lists: pa.Array) -> pa.Array:
-        values, offsets = batches.values_of(lists)
-        return batches.texts_from(values.astype("<i4", copy=False), 4 * offsets).cast(pa.binary())
 
-    return little_endian(ids)
+def _digests(values: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+    return pa.array([sha256(values[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())
 
 
 def _encode_corpus(vocabulary: Broadcast, pattern: str, texts: pa.Array) -> pa.ListArray:

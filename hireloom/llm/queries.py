@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.llm import chat, mixing, quality, simhash, toxicity, web_archives
-from hireloom.llm.bpe import BytePairEncoding, ids_as_bytes
+from hireloom.llm.bpe import BytePairEncoding
 from hireloom.llm.fingerprints import BottomK
 from hireloom.llm.labelled import verdicts
 from hireloom.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
@@ -105,13 +105,8 @@ def training_mix(docs: DataFrame) -> DataFrame:
 def encoding_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256, ids`` for every row."""
     encoding = BytePairEncoding.load(docs.sparkSession, _vocabulary_file(tokenizer_dir, "tiktoken"))
-    return encoding.round_trip(docs).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(ids_as_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "ids",
-    )
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return encoding.round_trip(docs).select("doc_id", n_tokens, "ids_sha256", "decoded_sha256", "ids")
 
 
 def _vocabulary_file(tokenizer_dir: str | None, suffix: str) -> str:

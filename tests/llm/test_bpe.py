@@ -1,5 +1,6 @@
 import base64
 from functools import cache
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from hireloom.llm.batches import bytes_of, lists_from
-from hireloom.llm.bpe import BytePairEncoding, ids_as_bytes
+from hireloom.llm.bpe import BytePairEncoding
 from hireloom.llm.merge_replay import Merges, replay
 from hireloom.llm.word_memo import SPLIT_PATTERN, WordMemo, cut_into_words
 from tests.comparing import final_plan, values
@@ -62,9 +63,11 @@ def test_a_full_memo_changes_nothing_but_the_work():
 
 
 def test_odd_rows_equal_tiktoken_and_decode_to_their_bytes(spark, encoding):
-    result = encoding.round_trip(documents(spark, odd_rows(), clashing=["ids", "decoded"]))
-    assert result.collect() == [
-        (doc_id, tiktoken_encoding().encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in odd_rows()
+    result = encoding.round_trip(documents(spark, odd_rows(), clashing=["ids", "encoded"]))
+    wanted = [(doc_id, text or "") for doc_id, text in odd_rows()]
+    assert result.select("doc_id", "ids", encoding.decode("ids"), "decoded_sha256").collect() == [
+        (doc_id, tiktoken_encoding().encode_ordinary(text), text.encode(), sha256(text.encode()).hexdigest())
+        for doc_id, text in wanted
     ]
     assert "Exchange" not in final_plan(result)
 
@@ -79,7 +82,7 @@ def test_another_pattern_and_small_replays(spark, encoding):
 
 def test_null_lists_unknown_ids_and_empty_tables(spark, encoding):
     lists = spark.createDataFrame([(None,), ([258],)], "ids array<int>").coalesce(1)
-    assert values(lists.select(encoding.decode("ids"), ids_as_bytes("ids"))) == [(b"", b""), (b"he", b"\2\1\0\0")]
+    assert values(lists.select(encoding.decode("ids"))) == [b"", b"he"]
     with pytest.raises(PythonException, match="not in the vocabulary"):
         spark.sql("SELECT array(1, NULL) AS ids").select(encoding.decode("ids")).collect()
     assert encoding.round_trip(documents(spark, [])).isEmpty()
