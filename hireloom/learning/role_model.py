@@ -1,36 +1,42 @@
-"""Telling a posting's role from its text, with a naive Bayes model that is fitted by counting."""
+"""Telling a posting's role from its text: each of its terms votes for the roles that the term points to.
+
+The model is a table of ``term, role, votes`` over every term of the training postings; nothing is hashed
+or collected. A term points to a role if it occurs with the role more often than chance explains, and votes
+by how much it raises the role's probability. A word that all roles use points to none, so scoring doesn't
+multiply common words by roles.
+"""
 
 import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import WORD
 from hireloom.learning.splits import TEST_FROM, time_split
-from hireloom.session import side_by_side
+from hireloom.operators.lookup import Lookup
 from hireloom.storage.scratch import materialize
+from hireloom.storage.table import Table
 
 log = logging.getLogger(__name__)
 
-# Terms are hashed into slots, which spares a pass over the texts for a vocabulary. Every task gets the
-# model's matrix of roles by slots, so many roles leave room for fewer slots.
-_MOST_SLOTS = 4_096
-_MOST_WEIGHTS = 16_000_000
+# A term points to a role from so many standard deviations above chance.
+_SIGNIFICANCE = 3
+
+# Every term counts as seen in so many more postings that say nothing, which keeps rare terms quiet.
+_DOUBT = 2
 
 # A word says far more in a title than in a description, so title words and their pairs are terms of their own.
-_TERMS_SQL = f"""
-SELECT *, concat(
-    transform(title_words, word -> 'title=' || word),
-    transform(title_words, (word, index) -> concat_ws(' ', 'pair=' || word, get(title_words, index + 1))),
+_TITLE_WEIGHT = 4
+_TERMS = f"""array_distinct(concat(
+    array(''),
+    flatten(transform(array(regexp_extract_all(lower(coalesce(title, '')), r'{WORD}', 0)), words -> concat(
+        transform(words, word -> 'title=' || word),
+        transform(words, (word, index) -> concat_ws(' ', 'title=' || word, get(words, index + 1)))
+    ))),
     regexp_extract_all(lower(coalesce(description, '')), r'{WORD}', 0)
-) AS terms
-FROM (SELECT *, regexp_extract_all(lower(coalesce(title, '')), r'{WORD}', 0) AS title_words FROM __THIS__)
-"""
+))"""
 
 
 @dataclass(frozen=True)
@@ -41,37 +47,49 @@ class ClassifierReport:
     test_accuracy: float | None
 
 
-def fit_role_model(postings: DataFrame) -> PipelineModel | None:
-    """Learn ``role`` from ``title`` and ``description``; None without postings. The model adds ``predicted_role``."""
-    indexer = StringIndexer(inputCol="role", outputCol="label").fit(postings)
-    roles = indexer.labels
-    if not roles:
-        return None
-    describe = SQLTransformer(statement=_TERMS_SQL)
-    examples = indexer.transform(describe.transform(postings))
-    slots = max(min(_MOST_SLOTS, _MOST_WEIGHTS // len(roles)), 1)
-    encode = HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=slots)
-    classify = NaiveBayes(smoothing=0.5, probabilityCol="", rawPredictionCol="").fit(encode.transform(examples))
-    name = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=roles)
-    return PipelineModel([describe, encode, classify, name])
+def fit_role_model(postings: DataFrame, model: Table) -> None:
+    """Learn ``role`` from ``title`` and ``description``, and store the votes with the SQL that finds the terms."""
+    roles = materialize(postings.groupBy("role").agg(F.count("*").alias("with_role")))
+    total, commonest = roles.selectExpr("sum(with_role)", "min_by(role, (-with_role, role))").first()
+    counts = (
+        postings.select("role", F.explode(F.expr(_TERMS)).alias("term"))
+        .groupBy("term", "role")
+        .agg(F.count("*").alias("with_both"))
+        .withColumn("with_term", F.sum("with_both").over(Window.partitionBy("term")))
+    )
+    prior, with_term, in_title = F.col("with_role") / (total or 1), F.col("with_term"), F.col("term").contains("=")
+    surplus = F.col("with_both") - with_term * prior
+    points_to_role = (surplus > _SIGNIFICANCE * F.sqrt(with_term * prior * (1 - prior))) & (F.col("with_both") > 1)
+    mostly_heads_role = in_title & (2 * F.col("with_both") >= with_term) & (surplus > 0)
+    # Every posting has the empty term, so one without any other votes gets the commonest role.
+    is_default = (F.col("term") == "") & (F.col("role") == commonest)
+    # Whole numbers add up alike in any order, so equal texts always get the same role.
+    votes = F.round(1e6 * F.when(in_title, _TITLE_WEIGHT).otherwise(1) * surplus / (with_term + _DOUBT))
+    telling = Lookup(roles, ["role"]).join(counts).where(points_to_role | mostly_heads_role | is_default)
+    model.replace(telling.select("term", "role", votes.cast("bigint").alias("votes")), labels={"terms": _TERMS})
 
 
-def predict_roles(model: PipelineModel | None, postings: DataFrame) -> DataFrame:
-    """``postings`` with ``predicted_role``, which is null only without a model."""
-    if model is None:
-        return postings.withColumn("predicted_role", F.lit(None).cast("string"))
-    return model.transform(postings).select(*postings.columns, "predicted_role")
+def predict_roles(model: Table, postings: DataFrame) -> DataFrame:
+    """``postings``, which ``id`` tells apart, with ``predicted_role`` in place of their texts; null without votes."""
+    kept = postings.drop("title", "description").columns
+    terms = postings.select(*kept, F.explode(F.expr(model.current().labels["terms"])).alias("term"))
+    ballots = Lookup(model.read().withColumnRenamed("role", "candidate"), ["term"]).join(terms, spread_by="id")
+    return (
+        ballots.where("candidate IS NOT NULL OR term = ''")
+        .groupBy(*kept, "candidate")
+        .agg(F.sum("votes").alias("votes"))
+        .groupBy(*kept)
+        .agg(F.expr("min_by(candidate, (-votes, candidate)) AS predicted_role"))
+    )
 
 
 def classify_roles(raw: DataFrame, model_folder: str, test_from: date = TEST_FROM) -> ClassifierReport:
-    """Train on earlier postings that have a role, save the model in a new folder, and classify every posting."""
+    """Train on earlier postings that have a role, save the model in a folder, and classify every posting."""
     split = F.when(F.isnull("job_title_short"), "unlabelled").otherwise(time_split(test_from))
     postings = raw.select("id", split.alias("split"), F.col("job_title_short").alias("role"), "title", "description")
-    model = fit_role_model(postings.where("split = 'train'"))
-    predicted = predict_roles(model, postings).drop("title", "description")
-    if model is None:
-        return ClassifierReport(predicted, None)
-    classified, _ = side_by_side(raw.sparkSession, lambda: materialize(predicted), lambda: model.save(model_folder))
+    model = Table(raw.sparkSession, model_folder)
+    fit_role_model(postings.where("split = 'train'"), model)
+    classified = materialize(predict_roles(model, postings))
     accuracy = classified.where("split = 'test'").selectExpr("avg(double(predicted_role = role))").first()[0]
     log.info("role classifier test accuracy: %s", accuracy)
     return ClassifierReport(classified, accuracy)

@@ -6,12 +6,11 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial, reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.salary import exact_midpoint, has_positive_range, tolerant_midpoint
-from hireloom.learning.salary_model import INPUT_COLUMNS, fit_salary_model, predict_salaries
+from hireloom.learning.salary_model import INPUT_COLUMNS, SalaryModel, fit_salary_model, predict_salaries
 from hireloom.learning.splits import TEST_FROM, posted_from, time_split
 from hireloom.operators.lookup import Lookup
 from hireloom.session import side_by_side
@@ -39,12 +38,13 @@ def labelled_postings(raw: DataFrame) -> DataFrame:
 
 
 def train_predictor(raw: DataFrame, model_folder: str, test_from: date = TEST_FROM) -> PredictorReport:
-    """Train on earlier postings, save the model in a new folder, and score all labelled ones with the saved copy."""
+    """Train on earlier postings, save the model in a folder, and score all labelled ones with the saved copy."""
     labelled = labelled_postings(raw).withColumn("split", time_split(test_from))
     model = fit_salary_model(labelled.where("split = 'train'"), "salary_mid")
     if model:
-        model.save(model_folder)
-        model = PipelineModel.load(model_folder)
+        saved = Table(raw.sparkSession, model_folder)
+        model.save(saved)
+        model = SalaryModel.load(saved)
     scored = materialize(predict_salaries(model, labelled).select("id", "split", "salary_mid", "predicted_salary"))
 
     median = scored.where("split = 'train'").select(F.percentile_approx("salary_mid", 0.5)).scalar()

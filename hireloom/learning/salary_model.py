@@ -1,79 +1,141 @@
 """A model of pay from a posting's role, title, region and contract type.
 
-It is a ridge regression of the salary's logarithm on one indicator per trait, so each trait
-multiplies pay by its own factor. The normal equations fit it in one pass, where a gradient method
-would take dozens.
+It is a ridge regression of the salary's logarithm on one indicator per trait, so each trait multiplies
+pay by its own factor. Every role, region and title word has one. The effects live in a table and are
+fitted there, by conjugate gradients, so no vocabulary is ever collected and none is too large.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import WORD
-from hireloom.session import cached, side_by_side
+from hireloom.operators.lookup import Lookup
+from hireloom.session import cached, task_count
+from hireloom.storage.scratch import materialize
+from hireloom.storage.table import Table
 
 INPUT_COLUMNS = ("job_title_short", "title", "location", "contract_type")
 
-# The most frequent traits get a coefficient. The normal equations take half this number squared in each task.
-_TRAITS = 768
-
 # Day rates and slipped digits lie this many interquartile ranges outside the quartiles, and weigh little.
 _FAR_OUT = 3.0
 _FAR_OUT_WEIGHT = 0.01
 
+# The penalty is worth two postings: it tames rare traits and leaves common ones alone.
+_PENALTY = 2.0
+
+# Fitting stops when the squared gradient has shrunk to this share of the first, or after so many steps.
+_TOLERANCE = 1e-3
+_MOST_STEPS = 30
+
 # The last piece of a location is its region, however many pieces it has.
-_TRAITS_SQL = f"""
-SELECT *, concat(
+_TRAITS = f"""array_union(
     array(
-        concat_ws('=', 'role', job_title_short),
-        concat_ws('=', 'region', lower(trim(substring_index(location, ',', -1)))),
-        concat_ws('=', 'contract', lower(contract_type))
+        concat('role=', coalesce(job_title_short, '')),
+        concat('region=', coalesce(lower(trim(substring_index(location, ',', -1))), '')),
+        concat('contract=', coalesce(lower(contract_type), ''))
     ),
     regexp_extract_all(lower(coalesce(title, '')), r'{WORD}', 0)
-) AS traits
-FROM __THIS__
-"""
+)"""
+
+
+@dataclass(frozen=True)
+class SalaryModel:
+    """A table of each ``trait``'s ``effect``, the mean and range of log pay, and the SQL that finds the traits."""
+
+    effects: DataFrame
+    mean: float
+    lowest: float
+    highest: float
+    traits: str = _TRAITS
+
+    @classmethod
+    def load(cls, table: Table) -> "SalaryModel":
+        return cls(table.read(), **table.current().labels)
+
+    def save(self, table: Table) -> None:
+        table.replace(self.effects, labels={name: value for name, value in vars(self).items() if name != "effects"})
 
 
-def fit_salary_model(postings: DataFrame, salary: str) -> PipelineModel | None:
-    """Learn the positive column ``salary``; None if there are no postings to learn from.
+def fit_salary_model(postings: DataFrame, salary: str) -> SalaryModel | None:
+    """Learn the positive column ``salary``; None if there are no postings to learn from."""
+    examples = postings.select(*INPUT_COLUMNS, F.log(salary).alias("log_salary"))
+    # In steps of 1% the logarithms take few values, so exact quartiles need little memory.
+    coarse_quartiles = "percentile(rint(log_salary * 100) / 100, array(0.25, 0.75))"
+    lowest, highest, quartiles = examples.selectExpr("min(log_salary)", "max(log_salary)", coarse_quartiles).first()
+    if lowest is None:
+        return None
+    first, third = quartiles
+    margin = _FAR_OUT * (third - first) + 0.01
+    weight = F.when(F.col("log_salary").between(first - margin, third + margin), 1.0).otherwise(_FAR_OUT_WEIGHT)
+    # Postings with equal inputs are one cell. Its traits stay in its partition, so adding them up needs no shuffle.
+    cells = (
+        examples.groupBy(*INPUT_COLUMNS)
+        .agg(F.sum(weight).alias("weight"), F.sum(weight * F.col("log_salary")).alias("total"))
+        .select(F.struct(*INPUT_COLUMNS).alias("cell"), "weight", "total", F.expr(_TRAITS).alias("traits"))
+        .repartition(task_count(postings.sparkSession), "cell")
+        .sortWithinPartitions("cell")
+    )
+    with cached(cells.select("cell", "weight", "total", F.posexplode("traits").alias("place", "trait"))) as entries:
+        mean = entries.where("place = 0").selectExpr("sum(total) / sum(weight)").first()[0]
+        return SalaryModel(_fit_effects(entries, mean), mean, lowest, highest)
 
-    The model prepares its own features and adds ``predicted_salary``, which stays within the range
-    of the salaries it learned from.
+
+def predict_salaries(model: SalaryModel | None, postings: DataFrame) -> DataFrame:
+    """``postings``, which must be distinct, with ``predicted_salary``.
+
+    It is null only without a model, and stays within the range of the salaries that the model learned from.
     """
-    describe = SQLTransformer(statement=_TRAITS_SQL)
-    with cached(describe.transform(postings).select("traits", F.log(salary).alias("log_salary"))) as examples:
-        # In steps of 1% the logarithms take few values, so exact quartiles need little memory.
-        coarse_quartiles = "percentile(rint(log_salary * 100) / 100, array(0.25, 0.75))"
-        spread = examples.selectExpr("count(*)", "min(log_salary)", "max(log_salary)", coarse_quartiles)
-        (rows, lowest, highest, quartiles), traits = side_by_side(
-            postings.sparkSession, spread.first, lambda: _most_frequent_traits(examples)
-        )
-        if rows == 0:
-            return None
-        encode = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features", binary=True)
-        first, third = quartiles
-        margin = _FAR_OUT * (third - first)
-        is_plausible = F.col("log_salary").between(first - margin, third + margin)
-        weighted = encode.transform(examples).withColumn("weight", F.when(is_plausible, 1.0).otherwise(_FAR_OUT_WEIGHT))
-        # The penalty is worth a posting or two: it tames rare traits and leaves common ones alone.
-        regress = LinearRegression(
-            labelCol="log_salary", weightCol="weight", solver="normal", regParam=1 / rows, standardization=False
-        ).fit(weighted)
-    to_salary = f"SELECT *, exp(least(greatest(prediction, {lowest}D), {highest}D)) AS predicted_salary FROM __THIS__"
-    return PipelineModel([describe, encode, regress, SQLTransformer(statement=to_salary)])
-
-
-def predict_salaries(model: PipelineModel | None, postings: DataFrame) -> DataFrame:
-    """``postings`` with ``predicted_salary``, which is null only without a model."""
     if model is None:
         return postings.withColumn("predicted_salary", F.lit(None).cast("double"))
-    return model.transform(postings).select(*postings.columns, "predicted_salary")
+    effects = Lookup(model.effects, ["trait"]).join(postings.withColumn("trait", F.explode(F.expr(model.traits))))
+    estimate = F.zeroifnull(F.sum("effect")) + model.mean
+    within_range = F.least(F.greatest(estimate, F.lit(model.lowest)), F.lit(model.highest))
+    return effects.groupBy(*postings.columns).agg(F.exp(within_range).alias("predicted_salary"))
+
+
+def _fit_effects(entries: DataFrame, mean: float) -> DataFrame:
+    """Solve the normal equations by conjugate gradients, in the form of Chronopoulos and Gear (1989).
+
+    A trait's ``proposal`` is what backfitting would add to it: its postings' mean residual, shrunken. Traits
+    that occur together would overshoot, so one pass measures the proposals' joint ``response``, and two sums
+    from that pass tell how far to go.
+    """
+    traits = materialize(
+        entries.groupBy("trait").agg(
+            (F.sum("weight") + _PENALTY).alias("support"),
+            F.sum(F.col("total") - F.col("weight") * mean).alias("residual"),
+        )
+    ).withColumns(dict.fromkeys(["effect", "direction", "pull"], F.lit(0.0)))
+    proposal = F.col("residual") / F.col("support")
+    proposals = Lookup(traits.select("trait", proposal.alias("proposal")), ["trait"])
+    cell_total = F.col("weight") * F.sum("proposal").over(Window.partitionBy("cell"))
+    gradients, step = [], 1.0
+    while len(gradients) < _MOST_STEPS:
+        joined = proposals.with_values(traits.select("trait", proposal.alias("proposal"))).join(entries)
+        answered = (
+            traits.withColumn("response", _PENALTY * proposal)
+            .unionByName(joined.select("trait", cell_total.alias("response")), allowMissingColumns=True)
+            .groupBy("trait")
+            .agg(*(F.sum(name).alias(name) for name in [*traits.columns[1:], "response"]))
+        )
+        sums = Observation()
+        products = (F.sum(proposal * F.col(name)).alias(name) for name in ("residual", "response"))
+        answered = materialize(answered.observe(sums, *products))
+        gradient, curvature = sums.get["residual"], sums.get["response"]
+        if gradient < 1e-12:
+            break
+        momentum = gradient / gradients[-1] if gradients else 0.0
+        step = gradient / (curvature - momentum * gradient / step)
+        traits = _stepped(answered, proposal, momentum, step)
+        gradients.append(gradient)
+        if gradient < _TOLERANCE * gradients[0]:
+            break
+    return traits.select("trait", "effect")
 
 
-def _most_frequent_traits(examples: DataFrame) -> list[str]:
-    """Ties go by name and not by which task finishes first, so the same postings always give the same model."""
-    counts = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    return [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(_TRAITS)]
+def _stepped(traits: DataFrame, proposal: Column, momentum: float, step: float) -> DataFrame:
+    direction, pull = proposal + momentum * F.col("direction"), F.col("response") + momentum * F.col("pull")
+    moved = {"effect": F.col("effect") + step * direction, "residual": F.col("residual") - step * pull}
+    return traits.withColumns(moved | {"direction": direction, "pull": pull}).drop("response")

@@ -1,6 +1,7 @@
 """Joining many rows to a keyed table, whatever the table's size and however skewed the keys."""
 
 from collections.abc import Iterator, Sequence
+from copy import copy
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -52,6 +53,12 @@ class Lookup:
         self._nulls_match = nulls_match
         self.is_small = fits_broadcast(table)
 
+    def with_values(self, table: DataFrame) -> "Lookup":
+        """The lookup of a table that differs only in the values of its numbers, and so needn't be measured again."""
+        revised = copy(self)
+        revised._table = table.toDF(*self._table.columns)
+        return revised
+
     def join(
         self, rows: DataFrame, how: str = "left", spread_by: str = "*", keys_from: DataFrame | None = None
     ) -> DataFrame:

@@ -1,12 +1,12 @@
 """The models: accuracy on held-out postings, no leaks from them, and sound results on awkward ones."""
 
 import math
+import random
 from collections import defaultdict
 from datetime import date
 from statistics import mean, median
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from hireloom.functions.expected_sql import REGION
@@ -18,7 +18,7 @@ from hireloom.learning.splits import TEST_FROM, posted_from
 from hireloom.models.staging import read_staged
 from hireloom.sources.datasets import RAW_POSTINGS
 from hireloom.storage.table import Table
-from tests.builders import frame, pay, posting
+from tests.builders import at, frame, pay, posting
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows, values
 
 
@@ -95,6 +95,36 @@ def test_estimates_come_close_to_hidden_salaries(sample):
     assert median(abs(estimate / salary - 1) for estimate, salary in pairs) < 0.15
 
 
+def test_every_one_of_a_thousand_roles_gets_its_own_pay(spark):
+    usual = "20000 * exp(id % 1000 * 7919 % 1000 / 600)"
+    salary = f"if(id < 120000, {usual} * (0.9 + pmod(hash(id), 20) / 100), NULL)"
+    raw = spark.range(150_000).selectExpr(
+        "string(id) AS id",
+        "concat('role ', id % 1000) AS job_title_short",
+        "concat(if(id % 7 = 0, 'Senior ', ''), 'job', id % 1000) AS title",
+        "concat('Town, Region ', id % 37) AS location",
+        "'full_time' AS contract_type",
+        f"{salary} AS salary_min",
+        f"{salary} AS salary_max",
+    )
+    estimated = F.median(F.when(F.col("is_estimated"), F.col("filled_salary")))
+    roles = salary_jobs.fill_missing_salaries(raw).groupBy("role").agg(estimated / F.median("stated_salary"))
+    assert [ratio for _, ratio in roles.collect()] == pytest.approx([1] * 1000, abs=0.1)
+
+
+def test_the_role_classifier_keeps_a_wide_vocabulary_apart(spark, tmp_path):
+    draw = random.Random(0)
+
+    def advert(number):
+        role, noise = draw.randrange(150), " ".join(f"w{int(draw.paretovariate(0.3))}" for _ in range(20))
+        texts = {"title": f"t{role}x{draw.randrange(40)}", "description": noise}
+        return posting(number, job_title_short=f"r{role}", job_posted_date=None if number % 10 else at(1), **texts)
+
+    postings = frame(spark, RAW_POSTINGS, map(advert, range(20_000))).repartition(8)
+    assert classify_roles(postings, str(tmp_path)).test_accuracy > 0.85
+    assert Table(spark, str(tmp_path)).read().where("term IN ('w1', 'w2', 'w3')").count() < 10
+
+
 def test_only_missing_salaries_are_filled(spark):
     def filled(*postings):
         rows = salary_jobs.fill_missing_salaries(frame(spark, RAW_POSTINGS, postings))
@@ -106,12 +136,12 @@ def test_only_missing_salaries_are_filled(spark):
     assert filled(*unpaid, posting(3, salary_max=70.0)) == expected
 
 
-def test_the_role_classifier_is_accurate_and_its_saved_model_agrees(sample, tmp_path):
+def test_the_role_classifier_is_accurate_and_its_saved_model_agrees(spark, sample, tmp_path):
     report = classify_roles(sample, str(tmp_path / "model"))
     tested = report.classified.where("split = 'test'").collect()
     assert report.test_accuracy == pytest.approx(mean(row.predicted_role == row.role for row in tested))
     assert report.test_accuracy > 0.6
-    again = predict_roles(PipelineModel.load(str(tmp_path / "model")), sample.select("id", "title", "description"))
+    again = predict_roles(Table(spark, str(tmp_path / "model")), sample.select("id", "title", "description"))
     assert values(again, "id", "predicted_role") == values(report.classified, "id", "predicted_role")
 
 
