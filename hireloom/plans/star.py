@@ -13,7 +13,7 @@ from hireloom.errors import JobFailed
 from hireloom.models import dimensions, facts, staging, views
 from hireloom.session import side_by_side
 from hireloom.storage.table import Labels
-from hireloom.storage.warehouse import RAW_TABLE, Warehouse
+from hireloom.storage.warehouse import BUILT_FROM, RAW_TABLE, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,10 @@ class Model(ABC):
     def name(self) -> str:
         return self.relation.partition(".")[2]
 
+    def sources(self, warehouse: Warehouse) -> dict[str, int]:
+        """The current version number of each input."""
+        return {relation: warehouse.version_of(relation).number for relation in self.inputs}
+
     @abstractmethod
     def build(self, warehouse: Warehouse, labels: Labels | None, before_publish: BeforePublish) -> None:
         """Publish the model from the current versions of its inputs."""
@@ -134,6 +138,15 @@ def build_star(warehouse: Warehouse, select: str = "stage_postings") -> BuildRep
     return build_models(warehouse, downstream_of(select))
 
 
+def finish_build(warehouse: Warehouse) -> BuildReport:
+    """Build only the models that are missing or were built from tables that have since been replaced."""
+    outdated: list[Model] = []
+    for model in STAR_MODELS:
+        if _reads_any(model, outdated) or warehouse.labels(model.relation).get(BUILT_FROM) != model.sources(warehouse):
+            outdated.append(model)
+    return build_models(warehouse, outdated)
+
+
 def build_models(
     warehouse: Warehouse,
     models: Sequence[Model],
@@ -149,7 +162,7 @@ def build_models(
             report.skipped.append(model.name)
             return
         try:
-            model.build(warehouse, labels, before_publish)
+            model.build(warehouse, {**(labels or {}), BUILT_FROM: model.sources(warehouse)}, before_publish)
         except Exception as error:
             log.error("model %s failed: %s", model.name, error)
             report.failed[model.name] = error

@@ -68,11 +68,14 @@ class Journal:
         entries = filesystem.globStatus(pattern)
         return json.loads(read_bytes(self.spark, entries[-1].getPath().toString())) if entries else None
 
+    def entry(self, number: int) -> dict[str, Any]:
+        return json.loads(read_bytes(self.spark, self._path(number)))
+
     def add(self, entry: dict[str, Any]) -> dict[str, Any]:
         """Store the entry under its ``number``, by default the next one; fail if that is taken."""
         if "number" not in entry:
             entry = {**entry, "number": (self.latest() or {"number": 0})["number"] + 1}
-        filesystem, final = _locate(self.spark, f"{self.folder}/{entry['number']:012d}.json")
+        filesystem, final = _locate(self.spark, self._path(entry["number"]))
         _, draft = _locate(self.spark, f"{self.folder}/{uuid.uuid4().hex}.draft")
         stream = filesystem.create(draft, False)
         try:
@@ -82,3 +85,6 @@ class Journal:
         if filesystem.exists(final) or not filesystem.rename(draft, final):
             raise JobFailed(f"another job wrote entry {entry['number']} of {self.folder} first")
         return entry
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:012d}.json"

@@ -48,6 +48,9 @@ class Table:
         entry = self._journal.latest()
         return Version(**entry) if entry else None
 
+    def version(self, number: int) -> Version:
+        return Version(**self._journal.entry(number))
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""
         version = version or self.current()
@@ -90,10 +93,16 @@ class Table:
         kept = [folder for folder in _folders(previous) if not is_replaced(folder.rpartition("=")[2])]
         self._publish(replace(draft, folders=[*kept, *draft.folders]))
 
-    def append(self, rows: DataFrame, labels: Labels | None = None, superseding: Sequence[str] = ()) -> None:
-        """Add ``rows`` to an unpartitioned table, in place of the folders in ``superseding``."""
+    def append(
+        self,
+        rows: DataFrame,
+        labels: Labels | None = None,
+        superseding: Sequence[str] = (),
+        partition_by: str | None = None,
+    ) -> None:
+        """Add ``rows``, partitioned like the table, in place of the folders in ``superseding``."""
         previous = self.current()
-        draft = self._write(previous, rows, labels=labels)
+        draft = self._write(previous, rows, partition_by=partition_by, labels=labels)
         kept = [folder for folder in _folders(previous) if folder not in superseding]
         self._publish(replace(draft, folders=[*kept, *draft.folders]))
 
@@ -142,5 +151,10 @@ def as_table(rows: DataFrame, label: str) -> DataFrame:
     return table.read()
 
 
+def written_as(folder: str) -> int:
+    """The number of the version that first held one of a table's folders."""
+    return int(folder.removeprefix("write=v").partition("-")[0])
+
+
 def _folders(version: Version | None) -> list[str]:
     return version.folders if version else []

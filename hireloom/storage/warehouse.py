@@ -15,6 +15,9 @@ from hireloom.storage.table import Labels, Table, Version
 
 RAW_TABLE = "raw.job_postings"
 
+# The label in which a table records the version number of each table that it was built from.
+BUILT_FROM = "built_from"
+
 
 class Warehouse:
     """A folder of relations named ``<schema>.<name>``.
@@ -28,6 +31,7 @@ class Warehouse:
         self.root = qualified(spark, root)
         self.name = name or f"warehouse_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         self._registered: dict[str, int] = {}
+        self._view_texts: dict[str, str] = {}
         self._catalog_lock = threading.RLock()
 
     def catalog_name(self, relation: str) -> str:
@@ -36,6 +40,12 @@ class Warehouse:
     def table(self, relation: str) -> Table:
         return Table(self.spark, self._folder(relation))
 
+    def version_of(self, relation: str) -> Version:
+        version = self.table(relation).current()
+        if version is None:
+            raise NotPublished(f"table {relation} has not been built yet")
+        return version
+
     def read_table(self, relation: str) -> DataFrame:
         """Point the catalog at the table's current version, and read it by name.
 
@@ -50,10 +60,7 @@ class Warehouse:
 
     def register_table(self, relation: str) -> None:
         """Create the table's schema and catalog entry if absent, and point it at the current version."""
-        table = self.table(relation)
-        version = table.current()
-        if version is None:
-            raise NotPublished(f"table {relation} has not been built yet")
+        table, version = self.table(relation), self.version_of(relation)
         with self._catalog_lock:
             if self._registered.get(relation) != version.number:
                 self._create_schema(relation)
@@ -64,18 +71,17 @@ class Warehouse:
         """Define a view. ``tables`` names the relation behind each ``{placeholder}`` in ``sql``."""
         definition = {"sql": sql, "tables": dict(tables), "labels": dict(labels or {})}
         self._register_view(relation, definition)
-        self._registered[relation] = self._definitions(relation).add(definition)["number"]
+        self._definitions(relation).add(definition)
 
     def read_view(self, relation: str) -> DataFrame:
-        """The view over the current versions of its tables."""
+        """The view over the current version of its first table, and the versions which that was built from.
+
+        All views of a fact therefore pass from one build to the next at once, when the fact is published.
+        """
         definition = self._definitions(relation).latest()
         if definition is None:
             raise NotPublished(f"view {relation} has not been built yet")
-        if self._registered.get(relation) == definition["number"]:
-            self._register_tables_of(definition)
-        else:
-            self._register_view(relation, definition)
-            self._registered[relation] = definition["number"]
+        self._register_view(relation, definition)
         return self.spark.table(self.catalog_name(relation))
 
     def labels(self, relation: str) -> Labels:
@@ -108,15 +114,24 @@ class Warehouse:
         columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_quoted(location)}")
 
-    def _register_tables_of(self, definition: dict) -> None:
-        for table in definition["tables"].values():
-            self.register_table(table)
-
     def _register_view(self, relation: str, definition: dict) -> None:
-        self._register_tables_of(definition)
-        self._create_schema(relation)
-        names = {placeholder: self.catalog_name(table) for placeholder, table in definition["tables"].items()}
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(relation)} AS {definition['sql'].format(**names)}")
+        """Each version gets a catalog entry of its own, so nothing that is published later can reach the view."""
+        first, *others = definition["tables"].values()
+        leading = self.version_of(first)
+        built_from = leading.labels.get(BUILT_FROM, {})
+        numbers = {first: leading.number} | {t: built_from.get(t) or self.version_of(t).number for t in others}
+        entries = {table: f"{self.catalog_name(table)}_v{number}" for table, number in numbers.items()}
+        sql = definition["sql"].format(**{name: entries[table] for name, table in definition["tables"].items()})
+        with self._catalog_lock:
+            for table, entry in entries.items():
+                if entry not in self._registered:
+                    self._create_schema(table)
+                    self._point_catalog_at(entry, self.table(table), self.table(table).version(numbers[table]))
+                    self._registered[entry] = numbers[table]
+            if self._view_texts.get(relation) != sql:
+                self._create_schema(relation)
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(relation)} AS {sql}")
+                self._view_texts[relation] = sql
 
 
 def scratch_warehouse(spark: SparkSession, raw: Dataset | None = None, data_dir: str = "") -> Warehouse:

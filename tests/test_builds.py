@@ -79,6 +79,28 @@ def test_models_downstream_of_a_failure_are_skipped(warehouse):
     assert versions(warehouse) == [2, 2, 2, 1, 1]
 
 
+def test_the_marts_keep_to_one_build_while_a_rebuild_shifts_the_keys(spark, warehouse):
+    def stop_at_the_fact(step):
+        if step == "fact_postings":
+            raise Stopped
+
+    marts = [star.SALARY_BY_ROLE, star.SALARY_BY_LOCATION]
+    by_role, by_location = (values(warehouse.read_view(mart)) for mart in marts)
+    actor = posting(5, job_title_short="actor", location="Abbey, East", **pay(7))
+    warehouse.table(RAW_TABLE).replace(frame(spark, RAW_POSTINGS, [*POSTINGS, actor]))
+    with pytest.raises(Stopped):
+        star.build_models(warehouse, star.STAR_MODELS, before_publish=stop_at_the_fact)
+    reopened = Warehouse(spark, warehouse.root, name="during_rebuild")
+    assert [values(spark.table(warehouse.catalog_name(mart))) for mart in marts] == [by_role, by_location]
+    assert [values(reopened.read_view(mart)) for mart in marts] == [by_role, by_location]
+
+    star.finish_build(reopened).raise_on_failure()
+    assert versions(warehouse) == [2] * len(TABLES)
+    assert values(warehouse.read_view(star.SALARY_BY_ROLE)) == [("actor", 7), *by_role]
+    assert values(warehouse.read_view(star.SALARY_BY_LOCATION)) == [("actor", "East", 7), *by_location]
+    assert star.finish_build(reopened).built == []
+
+
 def test_an_unknown_model_is_refused():
     with pytest.raises(JobFailed, match="unknown model"):
         star.downstream_of("dim_weather")
