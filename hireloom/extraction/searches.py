@@ -1,9 +1,12 @@
 """What each extraction run plans to search for, and what it still owes."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.functions.text import clean_country, clean_title, landing_file_name
+from hireloom.functions.text import WHITE_SPACE, clean_country, clean_title, landing_file_name
 
 # Within a run, the landing file's name identifies a search.
 SEARCH_KEY = ["run_id", "file_name"]
@@ -15,6 +18,22 @@ def with_search_names(rows: DataFrame) -> DataFrame:
     return cleaned.withColumn("file_name", landing_file_name("job_title", "country"))
 
 
+def chosen_replies(
+    replies: DataFrame, countries: Sequence[str] | None = None, titles: Sequence[str] | None = None
+) -> DataFrame:
+    """The replies whose landing file is that of a listed title in a listed country. Without a list, all count."""
+    if countries is None and titles is None:
+        return replies
+
+    def any_of(names: list[str]) -> str:
+        return "|".join(["(?!)", *map(re.escape, names)])
+
+    title = ".*" if titles is None else any_of([name.rstrip(WHITE_SPACE).replace(" ", "") for name in titles])
+    country = ".*" if countries is None else any_of([name.strip(WHITE_SPACE) for name in countries])
+    file_name = landing_file_name(clean_title("job_title"), clean_country("country"))
+    return replies.where(file_name.rlike(rf"(?s)^({title})_({country})\.json$"))
+
+
 def planned_searches(runs: DataFrame) -> DataFrame:
     """Every title of a run in every one of its countries, numbered in the order they are searched."""
     return with_search_names(

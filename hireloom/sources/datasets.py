@@ -11,6 +11,9 @@ from hireloom.sources import schemas
 # A stream works through a backlog in batches of at most this size.
 BATCH_BYTES = 256 * 1024**3
 
+# By default a stream skips files a week older than the newest it has seen, such as a backlog that was moved in.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -36,10 +39,11 @@ class Dataset:
         return rows.repartition(cores) if busy_tasks < cores / 2 else rows
 
     def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-        """The table as a stream of its files, present and future."""
+        """The table as a stream of its files, present and future, whatever their age."""
         # A file stream rejects a plain path to a single file, but accepts a pattern that matches it.
         pattern = f"{data_dir}/{{{self.name}.parquet}}"
-        return spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        reader = spark.readStream.schema(self.schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+        return reader.parquet(pattern)
 
 
 SEARCH_RUNS = Dataset("search_runs", schemas.SEARCH_RUNS)

@@ -2,13 +2,13 @@
 
 import re
 from functools import partial
-from urllib.parse import quote
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.session import task_count
+from hireloom.session import session_settings, task_count
 from hireloom.sources import landing_tasks
+from hireloom.sources.datasets import ANY_FILE_AGE
 from hireloom.storage.files import make_folder, qualified, require_path
 from hireloom.storage.scratch import scratch_folder
 
@@ -16,22 +16,21 @@ from hireloom.storage.scratch import scratch_folder
 cloudpickle.register_pickle_by_value(landing_tasks)
 
 _ENTRY = "stored_path string, modified bigint"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class LandingFolder:
     """Reads and writes rows of ``file_path`` (``<run_id>/<file name>``) and ``content`` as files.
 
-    Spark's own batch sources don't fit a landing zone. Its writers can't name files; its readers
-    skip empty ones, which a load must report, and keep the whole listing in one process. So tasks
-    list, read and write the files, and Spark spreads that work and parses the contents.
+    Spark reads the files itself, with the session's storage settings. But its writers can't name files, and
+    its readers skip empty ones, which a load must report. So tasks write the files and look for empty ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = "*.json"):
         self.spark = spark
         self.path = qualified(spark, path)
         self.pattern = pattern
-        scheme, authority, self._root = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", self.path).groups("")
-        self._arrow_uri = f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(self._root)}"
+        self._root = re.sub(r"^\w+:(//[^/]*)?", "", self.path).rstrip("/")
 
     @classmethod
     def unpack(cls, archive: DataFrame, path: str | None = None) -> "LandingFolder":
@@ -47,31 +46,37 @@ class LandingFolder:
         Rows with null content write nothing.
         """
         make_folder(self.spark, self.path)
-        return files.mapInArrow(partial(landing_tasks.write_files, self._arrow_uri), files.drop("content").schema)
+        return files.mapInArrow(partial(landing_tasks.write_files, self.path), files.drop("content").schema)
 
     def read(self) -> DataFrame:
-        """Every file as ``file_path, run_id, file_name, landed_at, content``.
-
-        Run folders are dealt out to be listed, and then files to be read, so a huge run is read by all tasks.
-        """
+        """Every file as ``file_path, run_id, file_name, landed_at, content``."""
         require_path(self.spark, self.path)
-        entries = self.spark.range(1, numPartitions=1).selectExpr("'' AS stored_path", "bigint(NULL) AS modified")
-        for recursive in (False, True):
-            open_folders = partial(landing_tasks.open_folders, self._arrow_uri, self.pattern, recursive)
-            entries = entries.mapInArrow(open_folders, _ENTRY).repartition(task_count(self.spark), "stored_path")
-        read_files = partial(landing_tasks.read_files, self._arrow_uri)
-        return _described(entries.mapInArrow(read_files, f"{_ENTRY}, content binary"))
+        # Run folders are small, and by default each would be listed by a task of its own.
+        with session_settings(self.spark, {_LISTING_TASKS: str(task_count(self.spark))}):
+            reader = self.spark.read.format("binaryFile")
+            files = reader.load(self.path, recursiveFileLookup=True, pathGlobFilter=self.pattern)
+        return self._located(files.where("length > 0"), "content").union(self.empty_files())
+
+    def empty_files(self) -> DataFrame:
+        """The files without a byte, as ``read`` gives them. Run folders are dealt out to be searched."""
+        find = partial(landing_tasks.find_empty_files, self.path, self.pattern)
+        top = self.spark.range(1, numPartitions=1).selectExpr("'' AS stored_path", "bigint(NULL) AS modified")
+        runs = top.mapInArrow(partial(find, False), _ENTRY).repartition(task_count(self.spark), "stored_path")
+        return _described(runs.mapInArrow(partial(find, True), _ENTRY).selectExpr("*", "'' AS content"))
 
     def stream(self, batch_files: int = 100_000) -> DataFrame:
         """Like ``read``, for files as they appear. Spark passes on each path once, and no empty file."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", batch_files).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.options(maxFilesPerTrigger=batch_files, maxFileAge=ANY_FILE_AGE)
         files = reader.text(self.path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=self.pattern)
+        return self._located(files, "value")
+
+    def _located(self, files: DataFrame, content: str) -> DataFrame:
         absolute_path = _percent_decoded(r"regexp_replace(_metadata.file_path, r'^\w+:(//[^/]*)?', '')")
         return _described(
             files.selectExpr(
-                f"substr({absolute_path}, {len(self._root.rstrip('/')) + 2}) AS stored_path",
+                f"substr({absolute_path}, {len(self._root) + 2}) AS stored_path",
                 "unix_micros(_metadata.file_modification_time) AS modified",
-                "value AS content",
+                f"{content} AS content",
             )
         )
 

@@ -1,83 +1,92 @@
-"""What a task does with its share of a landing folder: list, read or write files, in Arrow batches.
+"""What a task does with its share of a landing folder: write files, or look for empty ones.
 
-File names come from search terms, which are free text. On disk, anything that would leave the folder,
-hide the file from Spark or depend on a machine's locale is percent-encoded, as in ``ci%2Fcdengineer_gb.json``.
+File names come from search terms, which are free text. On disk, only what would leave the folder or hide
+the file from Spark is percent-encoded, as in ``ci%2Fcdengineer_gb.json``.
 """
 
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
-from urllib.parse import quote
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 
+from hireloom.storage.task_files import locate
+
 Batches = Iterator[pa.RecordBatch]
 
 # A name too long for one file name continues in a subfolder, after this mark.
 CONTINUED = "/="
+_LONGEST_NAME_BYTES = 250
 
-# Characters that are escaped in a URL but harmless in a file name.
-_HARMLESS = "+#&()',!@"
-
+# Hadoop takes a colon for the end of a scheme, and a leading dot or underscore for a hidden file.
+_UNSAFE = re.compile(r"[/\x00%:]|^[._]")
 _HIDDEN = (".", "_")
-_BATCH_BYTES = 8 * 1024 * 1024
 
 
 def stored_path(file_path: str) -> str:
-    """Where the file ``<run_id>/<file name>`` lies within the folder."""
+    """Where the file ``<run_id>/<file name>``, or just ``<file name>``, lies within the folder."""
     run_folder, name = re.fullmatch(r"(-?[0-9]+/)?(.*)", file_path, re.DOTALL).groups("")
-    name = quote(name, safe=_HARMLESS)
-    if name.startswith(_HIDDEN):
-        name = f"%{ord(name[0]):X}{name[1:]}"
-    return run_folder + re.sub(r".{200}(?=.{20})", rf"\g<0>{CONTINUED}", name)
+    name = _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
+    if len(name.encode()) > _LONGEST_NAME_BYTES:
+        name = CONTINUED.join(map("".join, batched(name, _LONGEST_NAME_BYTES // 4)))
+    return run_folder + name
 
 
-def write_files(uri: str, batches: Batches) -> Batches:
+def write_files(folder: str, batches: Batches) -> Batches:
     """Write each non-null ``content`` at its ``file_path``, and pass on all other columns.
 
     A file is written under a hidden name and then renamed, so a reader never sees half of it and a
     task that is run again just replaces what it wrote before.
     """
-    filesystem, root = fs.FileSystem.from_uri(uri)
+    filesystem, root = locate(folder)
     for batch in batches:
+        made = set()
         for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"], strict=True):
             if content.is_valid:
                 target = f"{root}/{stored_path(file_path)}"
-                draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
-                filesystem.create_dir(posixpath.dirname(target))
+                if (parent := posixpath.dirname(target)) not in made:
+                    filesystem.create_dir(parent)
+                    made.add(parent)
+                draft = f"{parent}/.{uuid.uuid4().hex}"
                 with filesystem.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
                 filesystem.move(draft, target)
         yield batch.drop_columns("content")
 
 
-def open_folders(uri: str, pattern: str, recursive: bool, batches: Batches) -> Batches:
-    """Replace each folder by its visible entries. Rows are ``stored_path, modified``; a folder has no time."""
-    filesystem, root = fs.FileSystem.from_uri(uri)
+def find_empty_files(folder: str, pattern: str, recursive: bool, batches: Batches) -> Batches:
+    """Replace each subfolder by its visible empty files and, unless ``recursive``, its own subfolders.
+
+    Rows are ``stored_path, modified``; a folder has no time.
+    """
+    filesystem, root = locate(folder)
+
+    def entries(subfolder: str) -> Iterator[dict]:
+        for entry in _listing(filesystem, posixpath.join(root, subfolder)):
+            path = posixpath.join(subfolder, entry.base_name)
+            if entry.base_name.startswith(_HIDDEN):
+                continue
+            if entry.type == fs.FileType.Directory:
+                yield from entries(path) if recursive else [{"stored_path": path}]
+            elif entry.size == 0 and fnmatchcase(entry.base_name, pattern):
+                yield {"stored_path": path, "modified": entry.mtime_ns // 1000}
+
     for batch in batches:
         yield batch.filter(batch["modified"].is_valid())
-        for folder in batch.filter(batch["modified"].is_null())["stored_path"].to_pylist():
-            entries = []
-            for entry in filesystem.get_file_info(fs.FileSelector(posixpath.join(root, folder), recursive=recursive)):
-                path = entry.path.removeprefix(root).lstrip("/")
-                is_wanted = fnmatchcase(entry.base_name, pattern) if entry.is_file else not recursive
-                if is_wanted and not any(part.startswith(_HIDDEN) for part in path.split("/")):
-                    entries.append({"stored_path": path, "modified": entry.mtime_ns // 1000 if entry.is_file else None})
-            yield pa.RecordBatch.from_pylist(entries, batch.schema)
-
-
-def read_files(uri: str, batches: Batches) -> Batches:
-    """Add each listed file's bytes as ``content``, a few megabytes at a time."""
-    filesystem, root = fs.FileSystem.from_uri(uri)
-    for batch in batches:
-        contents, size = [], 0
-        for done, path in enumerate(batch["stored_path"].to_pylist(), start=1):
-            with filesystem.open_input_file(f"{root}/{path}") as file:
-                contents.append(file.read())
-            size += len(contents[-1])
-            if size >= _BATCH_BYTES or done == len(batch):
-                yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
-                contents, size = [], 0
+        subfolders = batch.filter(batch["modified"].is_null())["stored_path"].to_pylist()
+        for found in batched((entry for subfolder in subfolders for entry in entries(subfolder)), 10_000):
+            yield pa.RecordBatch.from_pylist(list(found), batch.schema)
+
+
+def _listing(filesystem: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """One folder's entries. A mounted folder is streamed; for other stores Arrow offers only the whole list."""
+    if isinstance(filesystem, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (filesystem.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from filesystem.get_file_info(fs.FileSelector(folder))

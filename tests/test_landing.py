@@ -6,6 +6,7 @@ import pytest
 
 from hireloom.errors import JobFailed
 from hireloom.extraction.land import LandingSummary, land_replies
+from hireloom.extraction.searches import chosen_replies
 from hireloom.sources.datasets import API_REPLIES, LANDING_FILES
 from hireloom.sources.landing_folder import LandingFolder
 from hireloom.storage.table import Table
@@ -50,6 +51,22 @@ def test_landing_again_replaces_only_files_of_the_same_path(land, tmp_path):
     assert jobs == {"1/baker_gb.json": [{"id": "new"}], "2/baker_gb.json": []}
 
 
+def test_a_name_beyond_ascii_is_kept_and_replaces_its_file(land, tmp_path):
+    (tmp_path / "landing" / "1").mkdir(parents=True)
+    (tmp_path / "landing" / "1" / "pâtissier_gb.json").write_text("{}")
+    land([reply(1, 0, count=0, job_title="pâtissier")])
+    assert {path: file["jobs"] for path, file in landed_files(tmp_path).items()} == {"1/pâtissier_gb.json": []}
+
+
+@pytest.mark.parametrize(
+    ("countries", "titles", "chosen"),
+    [([" gb"], None, [1, 3]), (None, ["c++dev"], [3]), (["de"], ["baker"], [2]), ([], None, [])],
+)
+def test_searches_are_chosen_by_their_file_names(spark, countries, titles, chosen):
+    replies = frame(spark, API_REPLIES, [reply(1, 0), reply(2, 0, country="de"), reply(3, 0, job_title="c++ dev\t")])
+    assert values(chosen_replies(replies, countries, titles), "request_id") == chosen
+
+
 def test_failed_pages_are_empty_but_missing_pages_hold_the_search_back(land, report, tmp_path):
     with_failure = [reply(1, 0, 51), reply(2, 1, status_code=500), reply(3, 2, results=[{"id": "1"}])]
     with_hole = [reply(4, 0, 51, run_id=2), reply(5, 2, run_id=2)]
@@ -69,7 +86,7 @@ def test_no_search_term_can_write_outside_its_run_folder(land, tmp_path):
 
 
 def test_any_name_and_content_survive_a_round_trip(spark):
-    names = ["a.json", "A.json", ".net.json", "_x.json", "c++ 100%25.json", "a/b?[*].json", "é" * 300, "notes.txt"]
+    names = ["a.json", "A.json", ".net.json", "_x.json", "c++ 100%25.json", "a/b?[*].json", "é" * 300, "a:b\t.txt"]
     files = [landing_file(f"3/{name}", content=name) for name in names] + [landing_file("-4/empty.json", content="")]
     archive = frame(spark, LANDING_FILES, files)
     columns = ["file_path", "run_id", "file_name", "content"]
