@@ -1,13 +1,15 @@
 """Streams that follow single adverts, where a late record can undo what was already stored.
 
-The history lies in tables and not in per-key state. A batch reworks only the adverts it touches,
-with the same skew-proof operations as the batch jobs, and stores only the rows that came out different.
+Each stream keeps a compact table with one row per advert, beside its history. A record that comes on time
+is compared with that row alone, and only adverts with a late record reach back into the history. Both use
+the same skew-proof operations as the batch jobs, and only rows that came out different are stored.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import DateType, DoubleType, LongType
 
+from hireloom.functions.dates import load_day
 from hireloom.functions.salary import midpoint
 from hireloom.history.timelines import periods_of
 from hireloom.operators.dedupe import first_deliveries, freshness, keep_last
@@ -19,6 +21,7 @@ from hireloom.streaming.sinks import AppendSink, UpsertSink
 
 SALARY_CHANGE = record(id=TEXT, changed_at=MOMENT, old_salary=DoubleType(), new_salary=DoubleType())
 SPELL = record(id=TEXT, first_seen=MOMENT, last_seen=MOMENT, records=LongType())
+_LATEST_SIGHTING = record(id=TEXT, load_date=MOMENT, record_id=LongType(), salary=DoubleType(), first_month=DateType())
 
 # An advert that is unseen for longer than this has been relisted when it shows up again.
 LONGEST_PAUSE_DAYS = 7
@@ -28,17 +31,21 @@ def salary_changes(feed: DataFrame, folder: str) -> StreamJob:
     """Each sighting, in load order, at which an advert's midpoint differs from the sighting before."""
     spark = feed.sparkSession
     salaried = feed.where("id IS NOT NULL AND salary_min IS NOT NULL AND salary_max IS NOT NULL").select(
-        "id", "load_date", "record_id", midpoint().alias("salary")
+        "id", "load_date", "record_id", midpoint().alias("salary"), F.trunc(load_day(), "month").alias("load_month")
     )
-    sightings = AppendSink(spark, f"{folder}/sightings", salaried.schema)
+    sightings = AppendSink(spark, f"{folder}/sightings", salaried.schema, partition_by="load_month")
+    latest = UpsertSink(spark, f"{folder}/latest", _LATEST_SIGHTING, ["id"])
     changes = UpsertSink(spark, f"{folder}/changes", SALARY_CHANGE, ["id", "changed_at"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        sightings.write(batch.distinct(), batch_id)
+        arrived = materialize(batch.distinct(), spark)
+        sightings.write(arrived, batch_id)
+        arrived = arrived.withColumn("first_month", F.col("load_month")).select(*_LATEST_SIGHTING.names)
         if batch_id == 0:
-            changes.write(_changes_in(sightings.read()), batch_id)
+            latest.write(_last_sightings(arrived), batch_id)
+            changes.write(_changes_in(arrived), batch_id)
         else:
-            _revise_changes(changes, sightings, batch_id)
+            _revise_changes(arrived, latest, sightings, changes, batch_id)
 
     return StreamJob(salaried, folder, changes, apply)
 
@@ -47,19 +54,21 @@ def listing_spells(feed: DataFrame, folder: str) -> StreamJob:
     """Each advert's unbroken spells of sightings. A late record may extend a spell or join two."""
     spark = feed.sparkSession
     records = first_deliveries(feed.where("id IS NOT NULL").select("record_id", "id", "load_date"), ["record_id"])
+    latest = UpsertSink(spark, f"{folder}/latest", SPELL, ["id"])
     spells = UpsertSink(spark, f"{folder}/spells", SPELL, ["id", "first_seen"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Sightings of one day always share a spell, so an advert is left with one row a day at most.
         sightings = batch.selectExpr("id", "load_date AS first_seen", "load_date AS last_seen", "1 AS records")
         arrived = _merged(sightings, F.to_date("first_seen"))
-        if batch_id == 0:
-            spells.write(join_spells(arrived), batch_id)
-        else:
+        stored = None
+        if batch_id > 0:
             arrived = materialize(arrived, spark)
-            touched = Lookup(arrived.select("id").distinct(), ["id"])
-            stored = spells.read(lambda rows: touched.join(rows, "left_semi"))
-            spells.write(join_spells(arrived.unionByName(stored)), batch_id, instead_of=stored)
+            stored = materialize(_spells_in_reach(arrived, latest, spells, batch_id))
+            arrived = arrived.unionByName(stored)
+        joined = materialize(join_spells(arrived), spark)
+        latest.write(keep_last(joined, ["id"], ["first_seen"]), batch_id)
+        spells.write(joined, batch_id, instead_of=stored)
 
     return StreamJob(records, folder, spells, apply)
 
@@ -90,13 +99,52 @@ def _changes_in(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _revise_changes(changes: UpsertSink, sightings: AppendSink, batch_id: int) -> None:
-    """Work out each advert's changes again, from its earliest sighting in the newest batch onward."""
-    touched = Lookup(sightings.newest_batch().groupBy("id").agg(F.min("load_date").alias("since")), ["id"])
-    # All earlier sightings share one null moment, so only the last of them is shuffled and kept to compare with.
-    history = touched.join(sightings.read(), "inner").withColumn(
-        "moment", F.when(F.col("load_date") >= F.col("since"), F.col("load_date"))
-    )
-    affected = materialize(keep_last(history, ["id", "moment"], freshness()))
-    outdated = changes.read(lambda rows: touched.join(rows, "inner").where("changed_at >= since").drop("since"))
+def _earliest(arrived: DataFrame, moment: str) -> Lookup:
+    """Each advert of a batch, with its earliest moment there as ``since``."""
+    return Lookup(arrived.groupBy("id").agg(F.min(moment).alias("since")), ["id"])
+
+
+def _last_sightings(sightings: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct("load_date", "record_id", "salary"), F.struct(*freshness()))
+    adverts = sightings.groupBy("id").agg(last.alias("last"), F.min("first_month").alias("first_month"))
+    return adverts.select("id", "last.*", "first_month")
+
+
+def _revise_changes(
+    arrived: DataFrame, latest: UpsertSink, sightings: AppendSink, changes: UpsertSink, batch_id: int
+) -> None:
+    """Work out each advert's changes again, from its earliest sighting in the batch onward.
+
+    If a crashed attempt has already stored the batch in ``latest``, all its adverts look late, which is safe.
+    """
+    touched = _earliest(arrived, "load_date")
+    known = materialize(latest.read(lambda rows: touched.join(rows, "inner")))
+    latest.write(_last_sightings(arrived.unionByName(known.drop("since"))), batch_id)
+    affected, outdated = arrived.unionByName(known.where("load_date < since").drop("since")), None
+    overtaken = known.where("load_date >= since")
+    if first_month := overtaken.select(F.min("first_month")).first()[0]:
+        late = Lookup(overtaken.select("id", "since"), ["id"])
+        history = late.join(sightings.read().where(F.col("load_month") >= first_month), "inner")
+        # All earlier sightings share one null moment, so only the last of them is shuffled and kept to compare with.
+        history = history.withColumn("moment", F.when(F.col("load_date") >= F.col("since"), F.col("load_date")))
+        affected = affected.unionByName(keep_last(history, ["id", "moment"], freshness()), allowMissingColumns=True)
+        affected = materialize(affected)
+        outdated = changes.read(lambda rows: late.join(rows, "inner").where("changed_at >= since").drop("since"))
     changes.write(_changes_in(affected), batch_id, instead_of=outdated)
+
+
+def _spells_in_reach(arrived: DataFrame, latest: UpsertSink, spells: UpsertSink, batch_id: int) -> DataFrame:
+    """The stored spells that a batch may alter: an advert's last, or all if a record falls before that began."""
+    touched = _earliest(arrived, "first_seen")
+    if latest.has_batch(batch_id):
+        # A crashed attempt has counted the batch into ``latest`` already.
+        return spells.read(lambda rows: touched.join(rows, "left_semi"))
+    # An advert's last sighting only ever moves on, so the scan may skip those that are too old to be continued.
+    horizon = arrived.selectExpr(f"string(min(first_seen) - INTERVAL {LONGEST_PAUSE_DAYS} DAYS)").first()[0]
+    is_recent = F.col("last_seen") >= F.lit(horizon).cast(MOMENT)
+    known = materialize(latest.read(lambda rows: touched.join(rows.where(is_recent), "inner")))
+    on_time, overtaken = known.where("first_seen <= since").drop("since"), known.where("first_seen > since")
+    if overtaken.isEmpty():
+        return on_time
+    late = Lookup(overtaken.select("id"), ["id"])
+    return on_time.unionByName(spells.read(lambda rows: late.join(rows, "left_semi")))

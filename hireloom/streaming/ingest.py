@@ -1,5 +1,7 @@
 """Streams that bring files and records into tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
@@ -19,8 +21,11 @@ KEYED_RECORD = record(
 )
 
 
-def landing_ingest(files: DataFrame, folder: str) -> StreamJob:
-    """Append every job of arriving landing files with its origin. Unreadable files go to ``quarantine``."""
+def landing_ingest(files: DataFrame, folder: str, empty_files: Callable[[], DataFrame] | None = None) -> StreamJob:
+    """Append every job of arriving landing files with its origin. Unreadable files go to ``quarantine``.
+
+    In a watched folder an empty file starts a batch but gives no row, so ``empty_files`` lists those.
+    """
     spark = files.sparkSession
     parsed = parse_files(files).drop("content")
 
@@ -33,7 +38,11 @@ def landing_ingest(files: DataFrame, folder: str) -> StreamJob:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            quarantine.write(unreadable_files(batch), batch_id)
+            unreadable = unreadable_files(batch)
+            if empty_files:
+                unreported = empty_files().join(quarantine.read(), "file_path", "left_anti")
+                unreadable = unreadable.union(unreadable_files(parse_files(unreported)))
+            quarantine.write(unreadable, batch_id)
             jobs.write(flatten(batch), batch_id)
 
     return StreamJob(parsed, folder, jobs, apply)

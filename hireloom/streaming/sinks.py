@@ -10,9 +10,9 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 from hireloom.operators.dedupe import keep_last
 from hireloom.sources.schemas import record
-from hireloom.storage.table import Table
+from hireloom.storage.table import Table, Version, written_as
 
-# Whenever a keyed table has this many folders of about the same age, they are folded into one.
+# Whenever a table has this many folders of about the same age, they are folded into one.
 _FAN_IN = 8
 
 
@@ -36,19 +36,23 @@ class Sink(ABC):
 
 
 class AppendSink(Sink):
-    """A table that only grows."""
+    """A table that only grows. Its folders are folded like those of an ``UpsertSink``, so they stay few."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
+        super().__init__(spark, path, schema)
+        self._partition_by = partition_by
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        if not self.has_batch(batch_id):
-            self.table.append(rows, {"batch": batch_id})
+        if self.has_batch(batch_id):
+            return
+        version = self.table.current()
+        if due := _folders_due(version):
+            rows = rows.unionByName(self.table.read(replace(version, folders=due)))
+        self.table.append(rows, {"batch": batch_id}, due, self._partition_by)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def newest_batch(self) -> DataFrame:
-        version = self.table.current()
-        return self.table.read(replace(version, folders=version.folders[-1:]))
-
 
 class UpsertSink(Sink):
     """A table with one row per key: the last by ``precedence``, by default that of the newest batch.
@@ -75,7 +79,7 @@ class UpsertSink(Sink):
             changes = _differences(changes, instead_of.withColumn("_is_live", F.lit(False)), rows.columns)
         changes = changes.select(*rows.columns, F.lit(batch_id).cast("bigint").alias("_batch"), "_is_live")
 
-        due = version.folders[len(version.folders) - _folders_due(version.number) :]
+        due = _folders_due(version)
         if due:
             changes = self._winners(self.table.read(replace(version, folders=due)).unionByName(changes))
         if due == version.folders:
@@ -101,10 +105,9 @@ def _differences(new: DataFrame, old: DataFrame, columns: Sequence[str]) -> Data
     return sides.where("_sides = 1")
 
 
-def _folders_due(writes: int) -> int:
-    """How many of the newest folders the table's ``writes``-th batch absorbs."""
-    due = 0
-    while writes % _FAN_IN == 0:
-        due += _FAN_IN - 1
-        writes //= _FAN_IN
-    return due
+def _folders_due(version: Version) -> list[str]:
+    """The newest folders, which the next batch absorbs: those of the last 7 writes, or 63, or 511 and so on."""
+    span = 1
+    while version.number % (span * _FAN_IN) == 0:
+        span *= _FAN_IN
+    return [folder for folder in version.folders if written_as(folder) > version.number + 1 - span]

@@ -1,5 +1,8 @@
 """Streams give their batch results however the input is cut, however late it comes, and across crashes."""
 
+import os
+import time
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +13,7 @@ from hireloom.sources.datasets import LANDING_FILES, POSTING_FEED
 from hireloom.sources.landing_folder import LandingFolder
 from hireloom.storage.table import Table
 from hireloom.streaming import adverts, expected_sql, ingest, trends
-from hireloom.streaming.sinks import UpsertSink
+from hireloom.streaming.sinks import AppendSink, UpsertSink
 from tests.builders import add_file, at, feed_record, frame, landing_file, pay
 from tests.comparing import assert_matches_sql, values
 
@@ -98,6 +101,37 @@ def test_a_landing_folder_can_be_watched(spark, tmp_path):
     expected = [("1/c++ é_gb.json", "1"), ("1/c++ é_gb.json", "2"), ("2/.net_gb.json", "1")]
     assert values(jobs, "file_path", "id") == expected
 
+    for empty_file in ("3/a.json", "4/a.json"):
+        LandingFolder.unpack(frame(spark, LANDING_FILES, [landing_file(empty_file, content="")]), folder.path)
+        ingest.landing_ingest(folder.stream(), str(tmp_path), folder.empty_files).catch_up()
+    quarantined = values(Table(spark, str(tmp_path / "quarantine")).read())
+    assert quarantined == [("3/a.json", "malformed"), ("4/a.json", "malformed")]
+
+
+def test_a_file_counts_however_old_it_is(deliver, tmp_path):
+    deliver(ingest.latest_postings, feed_record(1, "a", at(1)))
+    add_file(tmp_path, POSTING_FEED, [feed_record(2, "b", at(1))])
+    os.utime(f"{POSTING_FEED.path(str(tmp_path))}/part-001.parquet", (0, time.time() - 30 * 86_400))
+    assert values(deliver(ingest.latest_postings, feed_record(3, "c", at(1))), "id") == ["a", "b", "c"]
+
+
+@pytest.mark.parametrize(
+    ("make_job", "expected"),
+    [(adverts.salary_changes, [("a", at(3), 10, 20)]), (adverts.listing_spells, [("a", at(1), at(3), 2)])],
+)
+def test_a_batch_that_is_on_time_reads_no_history(monkeypatch, deliver, make_job, expected):
+    deliver(make_job, feed_record(1, "a", at(1), **pay(10)))
+    tables_read, read = [], Table.read
+
+    def noted_read(table, version=None):
+        tables_read.append(os.path.basename(table.path))
+        return read(table, version)
+
+    monkeypatch.setattr(Table, "read", noted_read)
+    assert values(deliver(make_job, feed_record(2, "a", at(3), **pay(20)))) == expected
+    # The last read is that of the result.
+    assert tables_read[:-1] == ["latest"]
+
 
 def test_a_late_record_joins_two_spells(deliver):
     spells = deliver(adverts.listing_spells, feed_record(1, "a", at(1)), feed_record(2, "a", at(15)))
@@ -147,3 +181,12 @@ def test_an_upsert_sink_folds_its_folders_without_reviving_deleted_rows(spark, t
     sink.write(row(0, 3), 3)
     assert values(sink.read()) == [(0, 16), (1, 15)]
     assert len(sink.table.current().folders) == 3
+
+
+def test_an_append_sink_folds_its_folders_too(spark, tmp_path):
+    rows = spark.range(9, numPartitions=1).selectExpr("id", "id % 2 AS part")
+    sink = AppendSink(spark, str(tmp_path), rows.schema, partition_by="part")
+    for batch_id in range(9):
+        sink.write(rows.where(f"id = {batch_id} AND id != 3"), batch_id)
+    assert values(sink.read(), "id") == [0, 1, 2, 4, 5, 6, 7, 8]
+    assert len(sink.table.current().folders) == 3
