@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.dates import load_day
 from hireloom.functions.text import digest, names_where
+from hireloom.session import task_count
 from hireloom.sources.schemas import RAW_COLUMNS
 from hireloom.storage.scratch import materialize
 
 _CONTENT_COLUMNS = [name for name in RAW_COLUMNS if name not in ("id", "load_date")]
 
+_TERMS_PER_BLOCK = 128
+
 
 def daily_counts(feed: DataFrame) -> DataFrame:
     """Per load day: the rows read, the rows that one per id leaves, and whether those have a valid key."""
@@ -59,10 +62,10 @@ def term_overlap(feed: DataFrame) -> DataFrame:
     sightings = feed.where("id IS NOT NULL AND job_title_short IS NOT NULL")
     terms_of_advert = sightings.groupBy("id").agg(F.sort_array(F.collect_set("job_title_short")).alias("terms"))
     term_sets = materialize(terms_of_advert.groupBy("terms").agg(F.count("*").alias("adverts")))
-    members = term_sets.select("*", F.posexplode("terms").alias("index", "role_a"))
+    members = term_sets.select("adverts", F.explode("terms").alias("role_a"))
     sizes = members.groupBy("role_a").agg(F.sum("adverts").alias("adverts_a"))
     shared = (
-        members.withColumn("role_b", F.expr("explode(slice(terms, index + 2, size(terms)))"))
+        term_pairs(term_sets)
         .groupBy("role_a", "role_b")
         .agg(F.sum("adverts").alias("shared_adverts"))
     )
@@ -78,3 +81,18 @@ def term_overlap(feed: DataFrame) -> DataFrame:
             "shared_adverts / (adverts_a + adverts_b - shared_adverts) AS overlap",
         )
     )
+
+
+def term_pairs(term_sets: DataFrame) -> DataFrame:
+    """Every two terms of each set. Sets are cut into blocks, and the pairs of blocks are dealt out to all tasks."""
+    size = _TERMS_PER_BLOCK
+    return (
+        term_sets.where("size(terms) > 1")
+        .selectExpr("*", f"explode(sequence(1, size(terms), {size})) AS a")
+        .selectExpr("*", f"explode(sequence(a, size(terms), {size})) AS b")
+        .selectExpr("adverts", f"slice(terms, a, {size}) AS block_a", f"slice(terms, b, {size}) AS block_b")
+        .repartition(task_count(term_sets.sparkSession), "block_a", "block_b")
+        .selectExpr("adverts", "explode(block_a) AS role_a", "block_b")
+        .selectExpr("adverts", "role_a", "explode(block_b) AS role_b")
+        .where("role_a < role_b")
+    )

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql.functions import spark_partition_id
 
 from hireloom.catalogue import all_queries
+from hireloom.quality.loads import term_pairs
 from hireloom.sources.datasets import RAW_POSTINGS
 from tests.builders import posting, write_tables
 from tests.comparing import final_plan
@@ -60,3 +62,10 @@ def test_only_tables_too_small_to_fill_the_cores_are_dealt_out(spark, tmp_path):
     for files in {1, cores}:
         data_dir = write_tables(tmp_path / str(files), files, raw_postings=postings)
         assert ("Exchange" in final_plan(RAW_POSTINGS.read_spread(spark, data_dir))) == (2 * files < cores)
+
+
+def test_the_pairs_of_one_large_term_set_come_from_all_tasks(spark):
+    terms = spark.sql("SELECT 1 AS adverts, sort_array(transform(sequence(1, 2000), n -> string(n))) AS terms")
+    per_task = [pairs for _, pairs in term_pairs(terms).groupBy(spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_999_000
+    assert max(per_task) < sum(per_task) / 4
