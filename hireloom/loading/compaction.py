@@ -10,15 +10,20 @@ from hireloom.storage.scratch import materialize
 from hireloom.storage.table import Table
 
 
+def current_files(parsed: DataFrame) -> DataFrame:
+    """The readable file of each name that landed last, ties to the greatest path, and all unreadable files."""
+    # An unreadable file competes only with itself, so one pass finds both the winners and the faults.
+    contenders = parsed.withColumn("alone", F.expr("nvl2(fault, file_path, NULL)"))
+    return keep_last(contenders, ["file_name", "alone"], ["landed_at", "file_path"]).drop("alone")
+
+
 def compact_landing(files: DataFrame, target: Table, report: Table) -> None:
     """Replace ``target`` with the jobs of the newest readable file of each name, partitioned by country.
 
     A partition folder can't tell an empty country from a null one, so ``country_as_landed`` keeps
     the exact value. ``report`` gets the unreadable files, which displace nothing.
     """
-    # An unreadable file competes only with itself, so one pass finds both the winners and the faults.
-    contenders = parse_files(files).drop("content").withColumn("alone", F.expr("nvl2(fault, file_path, NULL)"))
-    survivors = materialize(keep_last(contenders, ["file_name", "alone"], ["landed_at", "file_path"]))
+    survivors = materialize(current_files(parse_files(files).drop("content")))
     jobs = explode_jobs(survivors).selectExpr(
         "file_name", "position", "file_path", "country", "country AS country_as_landed", "job_title_short", "job.*"
     )

@@ -60,6 +60,15 @@ _LEGACY_COLUMNS = f"""
 
 LOAD_RAW_SNAPSHOT = f"WITH {LANDING} SELECT * FROM loaded"
 
+# Defines ``current_files`` from ``files``. Each is named as in a folder that holds no others.
+CURRENT_FILES = """
+current_files AS (
+    SELECT file_name AS file_path, run_id, job_title_short, country, jobs FROM files WHERE fault IS NULL
+    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY landed_at DESC, files.file_path DESC) = 1
+)"""
+
+LOAD_CURRENT_SNAPSHOT = f"WITH {FILES}, {CURRENT_FILES}, {jobs_of('current_files')} SELECT * FROM loaded"
+
 LOAD_MIRROR_SNAPSHOT = f"WITH {LANDING} {SELECT_MIRROR_ROWS}"
 
 LOAD_ALL_OR_NOTHING = f"""

@@ -18,15 +18,11 @@ _SEARCH = ["job_title_short", "country"]
 def paged_envelopes(feed: DataFrame, size: int = ENVELOPE_JOBS) -> DataFrame:
     """The distinct records of each role and country, in arrival order, as envelopes of ``size`` jobs.
 
-    Pages are numbered on the record ids alone, in slices, so a dominant search is never sorted in one task.
+    Records are numbered by a range sort, so a dominant search is spread over many tasks.
     """
-    pages = positions_in_groups(feed, _SEARCH, "record_id", "position").selectExpr(
-        *_SEARCH, "record_id", f"(position - 1) div {size} + 1 AS page"
-    )
     return (
-        feed.drop(*_SEARCH)
-        .dropDuplicates(["record_id"])
-        .join(pages, "record_id")
+        positions_in_groups(feed.drop("load_date"), _SEARCH, "record_id", "position")
+        .withColumn("page", F.expr(f"(position - 1) div {size} + 1"))
         .groupBy(*_SEARCH, "page")
         .agg(F.sort_array(F.collect_list(F.struct("record_id", _job().alias("job"))))["job"].alias("jobs"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.dates import parse_iso
 from hireloom.loading import audit, export, legacy
 from hireloom.loading.compaction import compact_landing
-from hireloom.loading.snapshot import LANDING_ORDER, load_mirror, load_raw, screen_jobs
+from hireloom.loading.snapshot import LANDING_ORDER, load_current, load_mirror, load_raw, screen_jobs
 from hireloom.loading.strict import load_runs_strictly
 from hireloom.sources.datasets import LANDING_FILES, MIRROR_POSTINGS, POSTING_FEED
 from hireloom.sources.landing_folder import LandingFolder
@@ -27,6 +27,13 @@ def load_raw_snapshot(spark: SparkSession, data_dir: str, stamp: datetime = LOAD
     return warehouse.read_table(RAW_TABLE)
 
 
+def load_current_snapshot(spark: SparkSession, data_dir: str, stamp: datetime = LOAD_STAMP) -> DataFrame:
+    """Load only each search's newest landing file into a new warehouse, and return its raw table."""
+    warehouse = scratch_warehouse(spark)
+    load_current(LANDING_FILES.read_spread(spark, data_dir), warehouse, stamp)
+    return warehouse.read_table(RAW_TABLE)
+
+
 def load_mirror_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the mirror's filled raw table from the landing files, and return what it then holds."""
     mirror = scratch_warehouse(spark, MIRROR_POSTINGS, data_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireloom.loading.checks import check_primary_key
+from hireloom.loading.compaction import current_files
 from hireloom.loading.envelopes import is_bad_date, parse_files, posting_columns
 from hireloom.operators.dedupe import keep_first
 from hireloom.session import side_by_side
@@ -40,27 +41,42 @@ def load_stamp(moment: datetime) -> Column:
 
 def screen_jobs(files: DataFrame) -> DataFrame:
     """One flat row per job and one per unreadable file, with the ``reason`` if it can't be loaded."""
-    jobs = parse_files(files).select("*", F.posexplode_outer("jobs").alias("position", "job"))
-    job_fault = F.when(F.isnull("job.id"), "null_id").when(is_bad_date(F.col("job.created")), "bad_date")
-    return jobs.where("fault IS NOT NULL OR position IS NOT NULL").select(
-        *LANDING_ORDER, F.coalesce("fault", job_fault).alias("reason"), "job.created", *posting_columns()
-    )
+    return _screened(parse_files(files))
 
 
 def load_raw(
     files: DataFrame, warehouse: Warehouse, stamp: datetime, labels: Labels | None = None, check: Check | None = None
 ) -> LoadSummary:
     """Load the main warehouse's twelve-column raw table. ``check`` runs after the key and count checks."""
-    return _load(files, warehouse, RAW_POSTINGS, {"load_date": load_stamp(stamp)}, labels, check)
+    constants = {"load_date": load_stamp(stamp)}
+    return _load(screen_jobs(files), LANDING_ORDER, warehouse, RAW_POSTINGS, constants, labels, check)
+
+
+def load_current(files: DataFrame, warehouse: Warehouse, stamp: datetime) -> LoadSummary:
+    """Load the raw table from each search's newest readable file, so delisted adverts go and revisions arrive.
+
+    Of several jobs with one id the first by file name counts, whichever runs the files come from.
+    """
+    jobs = _screened(current_files(parse_files(files).drop("content")))
+    return _load(jobs, ["file_name", "position"], warehouse, RAW_POSTINGS, {"load_date": load_stamp(stamp)})
 
 
 def load_mirror(files: DataFrame, warehouse: Warehouse) -> LoadSummary:
     """Load a mirror warehouse's raw table, which has 32-bit salaries and no link or load stamp."""
-    return _load(files, warehouse, MIRROR_POSTINGS, {})
+    return _load(screen_jobs(files), LANDING_ORDER, warehouse, MIRROR_POSTINGS, {})
+
+
+def _screened(parsed: DataFrame) -> DataFrame:
+    jobs = parsed.select("*", F.posexplode_outer("jobs").alias("position", "job"))
+    job_fault = F.when(F.isnull("job.id"), "null_id").when(is_bad_date(F.col("job.created")), "bad_date")
+    return jobs.where("fault IS NOT NULL OR position IS NOT NULL").select(
+        "file_name", *LANDING_ORDER, F.coalesce("fault", job_fault).alias("reason"), "job.created", *posting_columns()
+    )
 
 
 def _load(
-    files: DataFrame,
+    jobs: DataFrame,
+    order: list[str],
     warehouse: Warehouse,
     schema: StructType,
     constants: dict[str, Column],
@@ -71,7 +87,7 @@ def _load(
     table = warehouse.table(RAW_TABLE)
     table.create_if_absent(schema)
     # The JSON is parsed once; the quarantine and the counts then read only a little of this copy.
-    screened = materialize(screen_jobs(files))
+    screened = materialize(jobs)
     summary, _ = side_by_side(
         warehouse.spark,
         lambda: _summarize(screened),
@@ -83,7 +99,7 @@ def _load(
         if check:
             check(written)
 
-    postings = keep_first(screened.where("reason IS NULL"), ["id"], LANDING_ORDER).withColumns(constants)
+    postings = keep_first(screened.where("reason IS NULL"), ["id"], order).withColumns(constants)
     table.replace(postings.to(schema), check_written, labels=labels)
     warehouse.register_table(RAW_TABLE)
     log.info("%s into %s", summary, table.path)

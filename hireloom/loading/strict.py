@@ -1,5 +1,6 @@
 """The strict load: each run's folder is a snapshot of its own, loaded whole or not at all."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +48,7 @@ def read_snapshot(snapshots: Table, run_id: int) -> DataFrame:
 
 
 def _replace_snapshots(snapshots: Table, run_ids: DataFrame, jobs: DataFrame, stamp: datetime) -> None:
-    """Rewrite the partitions of these runs with their jobs, carrying over the other runs stored there."""
+    """Append these runs' jobs. Only a folder that holds an earlier snapshot of one is rewritten, without it."""
     runs, ranges = side_by_side(
         jobs.sparkSession,
         lambda: Lookup(run_ids, ["run_id"], nulls_match=True),
@@ -57,10 +58,15 @@ def _replace_snapshots(snapshots: Table, run_ids: DataFrame, jobs: DataFrame, st
     rows = first_jobs.withColumns({"load_date": load_stamp(stamp), "run_range": _range_of("run_id")}).select(
         "run_range", "run_id", *RAW_COLUMNS
     )
-    if snapshots.current():
-        neighbours = snapshots.read().where(F.col("run_range").isin(ranges))
+    outdated = []
+    if version := snapshots.current():
+        folder = F.regexp_extract(F.input_file_name(), "([^/]+/[^/]+)/[^/]+$", 1).alias("folder")
+        stored_runs = snapshots.read(version).where(F.col("run_range").isin(ranges)).select("run_id", folder).distinct()
+        outdated = [row.folder for row in runs.join(stored_runs, "left_semi").select("folder").distinct().collect()]
+    if outdated:
+        neighbours = snapshots.read(replace(version, folders=outdated))
         rows = rows.unionByName(runs.join(neighbours, "left_anti", spread_by="id"))
-    snapshots.replace_partitions(rows, "run_range", lambda run_range: int(run_range) in ranges)
+    snapshots.append(rows, superseding=outdated, partition_by="run_range")
 
 
 def _range_of(run_id: Column | str) -> Column:

@@ -3,18 +3,15 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.session import task_count
+from hireloom.operators.lookup import Lookup
 from hireloom.storage.scratch import materialize
 
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
 _ROW_BITS = 33
 
-_SLICES_PER_TASK = 4
-
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Add each row's position by ``order``, ascending with nulls last. ``order`` must have no ties.
@@ -38,21 +35,14 @@ def with_surrogate_key(rows: DataFrame, order: Sequence[str], name: str, prefix:
 
 
 def positions_in_groups(rows: DataFrame, keys: Sequence[str], number: str, name: str) -> DataFrame:
-    """Each group's distinct values of the non-null column ``number``, with their position from 1 in ``name``.
+    """One row for each group and value of ``number``, with its position in the group, from 1, in ``name``.
 
-    The values are cut at their quantiles, and every slice of a group is numbered in a window of its own.
-    That window starts with one extra row, which carries the size of all the group's earlier slices.
+    The whole table is numbered in the order of its groups, and each group's first position is subtracted.
     """
-    values = _slicer(rows, number).transform(rows.select(*keys, number).distinct())
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = values.groupBy(*keys, "_slice").count().withColumn("count", F.sum("count").over(earlier_slices))
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(number).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        values.withColumn("count", F.lit(1))
-        .unionByName(carried, allowMissingColumns=True)
-        .select(*keys, number, F.sum("count").over(so_far).alias(name))
-        .where(F.isnotnull(number))
-    )
+    order = [*keys, number]
+    numbered = with_position(rows.dropDuplicates([number, *keys]), order, name)
+    starts = Lookup(materialize(numbered.groupBy(*keys).agg(F.min(name).alias("_start"))), keys, nulls_match=True)
+    return starts.join(numbered, spread_by=name).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
 
 
 def _rows_in_earlier_partitions(stored: DataFrame) -> Column:
@@ -60,11 +50,3 @@ def _rows_in_earlier_partitions(stored: DataFrame) -> Column:
     sizes = dict(stored.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes))), initial=0)
     return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[partition]
-
-
-def _slicer(rows: DataFrame, number: str) -> Bucketizer:
-    """A transformer that adds ``_slice``, so that each slice has about the same share of ``rows``."""
-    slices = _SLICES_PER_TASK * task_count(rows.sparkSession)
-    cuts = rows.approxQuantile(number, [index / slices for index in range(1, slices)], 0.1 / slices)
-    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
-    return Bucketizer(splits=splits, inputCol=number, outputCol="_slice")

@@ -6,7 +6,7 @@ from hireloom.errors import CheckFailed
 from hireloom.loading import export, legacy, snapshot
 from hireloom.loading.compaction import compact_landing
 from hireloom.loading.envelopes import explode_jobs, posting_columns
-from hireloom.loading.snapshot import QUARANTINE_TABLE, LoadSummary, load_mirror, load_raw
+from hireloom.loading.snapshot import QUARANTINE_TABLE, LoadSummary, load_current, load_mirror, load_raw
 from hireloom.loading.strict import RUN_IDS_PER_PARTITION, load_runs_strictly, read_snapshot
 from hireloom.sources.datasets import LANDING_FILES, POSTING_FEED
 from hireloom.storage.warehouse import RAW_TABLE, Warehouse
@@ -77,6 +77,21 @@ def test_a_strict_load_replaces_only_the_snapshots_of_faultless_runs(spark, ware
     assert stored == [(1, "new", at(2)), (2, "old", at(1)), (4, "old", at(1))]
     assert values(read_snapshot(snapshots, 1), "id", "title") == [("new", "first")]
 
+    files_before = set(snapshots.read().inputFiles())
+    load({5: [{"id": "next"}]}, at(3))
+    assert files_before < set(snapshots.read().inputFiles())
+
+
+def test_the_current_load_drops_delisted_adverts_and_takes_revised_pay(spark, warehouse):
+    files = [
+        landing_file("1/a.json", [{"id": "delisted"}, {"id": "revised", "salary_min": 10}], landed_at=at(1)),
+        landing_file("2/a.json", [{"id": "revised", "salary_min": 20}], landed_at=at(2)),
+        landing_file("3/a.json", content="", landed_at=at(3)),
+        landing_file("1/b.json", [{"id": "revised", "salary_min": 30}, {"id": "kept"}]),
+    ]
+    assert load_current(frame(spark, LANDING_FILES, files), warehouse, at(5)).quarantined_files == 1
+    assert values(warehouse.read_table(RAW_TABLE), "id", "salary_min") == [("kept", None), ("revised", 20)]
+
 
 def test_compaction_partitions_by_country_and_ignores_unreadable_successors(spark, warehouse):
     files = [

@@ -63,7 +63,8 @@ def test_positions_run_across_partitions_with_nulls_last(large_plans, table, num
 
 def test_positions_in_groups_ignore_copies(large_plans, table, numbers):
     expected = [(*row[:2], position) for rows in by_key(numbers) for position, row in enumerate(rows, 1)]
-    assert_same_rows(positions_in_groups(table.union(table), ["key"], "number", "position").collect(), expected)
+    numbered = positions_in_groups(table.union(table), ["key"], "number", "position")
+    assert_same_rows(numbered.select("key", "number", "position").collect(), expected)
 
 
 def test_top_k(large_plans, table, numbers):
