@@ -1,6 +1,6 @@
 """Families of job titles, found from the titles alone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import words_of
@@ -10,36 +10,51 @@ from hireloom.storage.scratch import materialize
 # Words that state a level of seniority and not a kind of work.
 LEVEL_WORDS = ("trainee", "graduate", "junior", "jr", "senior", "sr", "lead", "principal", "i", "ii", "iii", "iv")
 
-# The most words in a family's name.
-LONGEST_NAME = 4
+# Punctuation that sets a decoration off from the job. A hyphen or slash within a word doesn't.
+_BETWEEN_SEGMENTS = r"""[,:;!|*()\[\]"“”–—]|\s[-/]|[-/]\s"""
+
+# A phrase names a job if it is the whole title in at least this share of the postings that have it as a segment.
+_BARE_SHARE = 0.02
+
+# A name is well attested from so many postings on.
+_WELL_ATTESTED = 2
 
 
 def title_families(postings: DataFrame) -> DataFrame:
     """Each distinct title with its ``family``, its postings, and the family's titles and postings.
 
-    A title's core is its words without those of seniority. Employers often post a core with nothing
-    added, such as "Data Engineer", and that is taken as evidence that it names a job. Every title
-    joins the best-attested core that occurs in it as a phrase: "Senior Data Engineer - Marine
-    (Remote)" joins "data engineer", because "marine" and "remote" are hardly ever a whole title.
-    Phrases are looked up and titles never compared, so the work grows with the distinct titles.
+    Punctuation cuts a title into segments, and words of seniority are dropped. A segment that employers
+    also post with nothing added, such as "Data Engineer", names a job. Each segment offers the longest
+    well-attested name in it, of any length, and the title joins the one that is most often posted bare:
+    "Senior Data Engineer - Marine (Remote)" joins "data engineer". A name of one word must be a whole
+    segment, so "Engineer" doesn't swallow "Civil Engineer". A title without a name keeps its longest
+    segment. Phrases are looked up and titles never compared.
     """
-    words = words_of("title")
-    kept = F.filter(words, lambda word: ~word.isin(*LEVEL_WORDS))
     titles = materialize(
         postings.where("title IS NOT NULL")
         .groupBy("title")
         .agg(F.count("*").alias("postings"))
-        .withColumn("core", F.when(F.size(kept) > 0, kept).otherwise(words))
+        .withColumn("segments", _segments("title"))
+    )
+    segments = titles.selectExpr(
+        "title", "postings", "size(segments) = 1 AS is_bare", "posexplode(segments) AS (segment, words)"
     )
-    attested = (
-        titles.where(F.size("core").between(1, LONGEST_NAME))
-        .groupBy(F.array_join("core", " ").alias("phrase"))
-        .agg(F.sum("postings").alias("evidence"))
+    names = materialize(
+        segments.groupBy("words")
+        .agg(F.sum("postings").alias("seen"), F.expr("sum(if(is_bare, postings, 0)) AS bare"))
+        .where(F.col("bare") >= _BARE_SHARE * F.col("seen"))
+    )
+    attested = Lookup(names.select(F.array_join("words", " ").alias("phrase"), "seen", "bare"), ["phrase"])
+    candidates = attested.join(_phrases(segments, names).withColumn("phrase", F.array_join("words", " ")))
+    # Of names seen only once, the shortest is the likeliest to be undecorated.
+    standing = f"coalesce(least(seen, {_WELL_ATTESTED}), 0)"
+    merit = f"({standing}, if(seen < {_WELL_ATTESTED}, -1, 1) * size(words), bare, phrase)"
+    members = materialize(
+        candidates.groupBy("title", "postings", "segment")
+        .agg(F.expr(f"max_by((bare, size(words), phrase), {merit}) AS name"))
+        .groupBy("title", "postings")
+        .agg(F.max("name")["phrase"].alias("family"))
     )
-    candidates = Lookup(materialize(attested), ["phrase"]).join(_phrases(titles))
-    # Of equally attested phrases the shortest is the most general. With none attested, the whole core stands.
-    merit = "(coalesce(evidence, 0), nvl2(evidence, -1, 1) * length(phrase), phrase)"
-    members = materialize(candidates.groupBy("title", "postings").agg(F.expr(f"max_by(phrase, {merit}) AS family")))
     families = members.groupBy("family").agg(
         F.count("*").alias("family_titles"), F.sum("postings").alias("family_postings")
     )
@@ -47,12 +62,25 @@ def title_families(postings: DataFrame) -> DataFrame:
     return described.select("title", "family", "postings", "family_titles", "family_postings")
 
 
-def _phrases(titles: DataFrame) -> DataFrame:
-    """Each title with its whole core, and with every run of its core's words that could name a family."""
-    runs = f"""
-        flatten(transform(core, (word, start) -> transform(
-            sequence(1, least({LONGEST_NAME}, size(core) - start)), n -> array_join(slice(core, start + 1, n), ' ')
-        )))
-    """
-    phrases = F.array_union(F.expr(runs), F.array(F.array_join("core", " ")))
-    return titles.select("title", "postings", F.explode(phrases).alias("phrase"))
+def _segments(title: str) -> Column:
+    """The words of each segment, without those of seniority unless the title has no others."""
+    cores = F.transform(
+        F.split(title, _BETWEEN_SEGMENTS), lambda part: F.filter(words_of(part), lambda word: ~word.isin(*LEVEL_WORDS))
+    )
+    filled = F.array_distinct(F.filter(cores, lambda words: F.size(words) > 0))
+    return F.when(F.size(filled) > 0, filled).otherwise(F.array(words_of(title)))
+
+
+def _phrases(segments: DataFrame, names: DataFrame) -> DataFrame:
+    """Each title's segments, and the runs within them that start like a name of their length."""
+    openings = names.where("size(words) > 1").selectExpr("words[0] || ' ' || words[1] AS opening", "size(words) AS n")
+    starts = segments.selectExpr("*", "posexplode(words) AS (start, word)").withColumn(
+        "opening", F.expr("word || ' ' || get(words, start + 1)")
+    )
+    runs = (
+        Lookup(openings.distinct(), ["opening"])
+        .join(starts, "inner")
+        .where("n < size(words) AND start + n <= size(words)")
+        .selectExpr("title", "postings", "segment", "slice(words, start + 1, n) AS words")
+    )
+    return segments.select(*runs.columns).union(runs)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.matching.company_names import name_clusters
 from hireloom.matching.job_families import title_families
+from hireloom.matching.places import resolved_locations
 from hireloom.matching.reposts import monthly_vacancies, vacancies
 from hireloom.sources.datasets import RAW_POSTINGS
 
@@ -26,3 +27,8 @@ def company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_job_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group free-text job titles into families."""
     return title_families(RAW_POSTINGS.read(spark, data_dir))
+
+
+def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve each free-text location to one city and region."""
+    return resolved_locations(RAW_POSTINGS.read(spark, data_dir))

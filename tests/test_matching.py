@@ -8,6 +8,7 @@ import pytest
 from hireloom.matching import queries
 from hireloom.matching.job_families import title_families
 from hireloom.matching.reposts import vacancies
+from hireloom.matching.places import resolved_locations
 from hireloom.sources.datasets import RAW_POSTINGS
 from tests.brute_force import clusters, one_edit_apart
 from tests.builders import at, frame, posting
@@ -85,15 +86,43 @@ def test_seniority_and_decorations_do_not_split_a_family(spark):
         "Data Analyst": "data analyst",
         "Urgent: junior data analyst": "data analyst",
         "Lead": "lead",
+        "Health and Safety Compliance Officer": "health and safety compliance officer",
+        "Senior Health and Safety Compliance Officer (Nights)": "health and safety compliance officer",
+        "Urgent Health and Safety Compliance Officer wanted": "health and safety compliance officer",
     }
     postings = frame(spark, RAW_POSTINGS, [posting(n, title=title) for n, title in enumerate(families)])
     assert dict(values(title_families(postings), "title", "family")) == families
 
 
+def test_a_general_name_does_not_swallow_specific_jobs(spark):
+    titles = 4 * ["Engineer"] + 3 * ["Data Engineer", "Civil Engineer", "Software Engineer", "Big Data Engineer"]
+    titles += ["Sound Engineer"]
+    postings = frame(spark, RAW_POSTINGS, [posting(n, title=title) for n, title in enumerate(titles)])
+    assert dict(values(title_families(postings), "title", "family")) == {title: title.lower() for title in titles}
+
+
+def test_locations_resolve_to_the_best_attested_place(spark):
+    written = 2 * ["Ashby, North"] + ["ASHBY ,north", "Ashby, South", "ashby", "Quay, Ashby,, South", "Elm", ","]
+    postings = frame(spark, RAW_POSTINGS, [posting(n, location=location) for n, location in enumerate(written)])
+    assert values(resolved_locations(postings)) == [
+        (",", None, None, 1, 0),
+        ("ASHBY ,north", "Ashby", "North", 1, 1),
+        ("Ashby, North", "Ashby", "North", 2, 1),
+        ("Ashby, South", "Ashby", "South", 1, 1),
+        ("Elm", None, None, 1, 0),
+        ("Quay, Ashby,, South", "Ashby", "South", 1, 1),
+        ("ashby", "Ashby", "North", 1, 2),
+    ]
+
+
 def test_families_agree_with_search_terms_they_never_saw(spark, sample_dir):
     postings = RAW_POSTINGS.read(spark, sample_dir).join(queries.discover_job_families(spark, sample_dir), "title")
-    agreement, families, titles = postings.selectExpr(
-        "avg(int(contains(job_title_short, family)))", "count(DISTINCT family)", "count(DISTINCT title)"
+    agreement, sameness, families, titles = postings.selectExpr(
+        "avg(int(contains(job_title_short, family)))",
+        "avg(int(job_title_short = family))",
+        "count(DISTINCT family)",
+        "count(DISTINCT title)",
     ).first()
+    assert sameness > 0.65
     assert agreement > 0.8
     assert families < titles / 10
