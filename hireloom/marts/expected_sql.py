@@ -110,3 +110,26 @@ FROM (SELECT *, count(*) OVER (PARTITION BY company_name, role) AS role_postings
 WHERE company_name IS NOT NULL
 GROUP BY company_name
 """
+
+ROLE_KEYWORDS = r"""
+WITH used AS (
+    SELECT id, job_title_short AS role, count(*) OVER (PARTITION BY role) AS of_role, count(*) OVER () AS of_market,
+           regexp_extract_all(lower(replace(description, 'İ', 'i' || chr(775))), '[\p{L}\p{Nd}]+') AS words
+    FROM raw_postings WHERE job_title_short IS NOT NULL AND description IS NOT NULL
+),
+terms AS (
+    SELECT * EXCLUDE (words),
+           unnest(words || list_transform(words, lambda word, i: word || ' ' || words[i + 1])) AS term
+    FROM used
+),
+counts AS (
+    SELECT role, term, of_role, of_market, count(DISTINCT id) AS postings,
+           sum(count(DISTINCT id)) OVER (PARTITION BY term) AS everywhere
+    FROM terms WHERE term IS NOT NULL GROUP BY role, term, of_role, of_market
+)
+SELECT role, (row_number() OVER (PARTITION BY role ORDER BY ahead DESC, term))::INT AS term_rank, term, postings,
+       postings / of_role AS role_share, everywhere / of_market AS market_share
+FROM (SELECT *, postings * of_market - everywhere * of_role AS ahead FROM counts)
+WHERE ahead > 0
+QUALIFY term_rank <= 20
+"""

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.marts import companies, estimates, hiring, salaries
-from hireloom.models.staging import read_staged
-from hireloom.sources.datasets import POSTING_FEED
+from hireloom.marts import companies, estimates, hiring, keywords, salaries
+from hireloom.models.staging import read_staged, staged_postings
+from hireloom.sources.datasets import POSTING_FEED, RAW_POSTINGS
 
 
 def salary_range_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +75,8 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the companies that flood the search results."""
     return estimates.frequent_companies(POSTING_FEED.read(spark, data_dir))
+
+
+def role_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the twenty words and phrases that most set each role's descriptions apart from the market's."""
+    return keywords.distinctive_terms(staged_postings(RAW_POSTINGS.read_spread(spark, data_dir)))
