@@ -1,6 +1,6 @@
 """What the history queries return, stated plainly in DuckDB's SQL. The tests compare the two."""
 
-from hireloom.functions.expected_sql import MIDPOINT
+from hireloom.functions.expected_sql import CITY, MIDPOINT, REGION
 from hireloom.models.expected_sql import STAR
 
 _SNAPSHOTS = """
@@ -29,6 +29,37 @@ UNION ALL
 SELECT *, 'kept' FROM raw_postings ANTI JOIN applied USING (id)
 """
 
+
+def _extended(dimension: str, key: str, prefix: str, values: str, members: str) -> str:
+    """A dimension with the feed's unknown values numbered on from its last key."""
+    return f"""(
+    FROM {dimension}
+    UNION ALL
+    SELECT concat('{prefix}', (SELECT count(*) FROM {dimension}) + row_number() OVER (ORDER BY min(record_id))),
+           {values}
+    FROM (FROM arrivals UNION ALL BY NAME FROM {dimension})
+    WHERE {members} GROUP BY {values} HAVING count({key}) = 0
+)"""
+
+
+UPDATE_STAR_INCREMENTALLY = f"""
+WITH {STAR},
+arrivals AS (
+    SELECT record_id, job_title_short AS role, company_name, {CITY} AS city, {REGION} AS region FROM posting_feed
+),
+merged AS (
+    SELECT *, job_title_short AS role, {CITY} AS own_city, {REGION} AS own_region FROM ({UPSERT_RAW_POSTINGS})
+)
+SELECT id AS job_id, role_id, role, company_id, company_name, location_id, city, region,
+       strftime(job_posted_date, '%Y%m%d') AS date_id, job_posted_date::DATE AS date_day,
+       {MIDPOINT} AS salary_avg_year, load_date
+FROM merged
+LEFT JOIN {_extended("roles", "role_id", "R", "role", "role IS NOT NULL")} USING (role)
+LEFT JOIN {_extended("companies", "company_id", "C", "company_name", "company_name IS NOT NULL")} USING (company_name)
+LEFT JOIN {_extended("locations", "location_id", "L", "city, region", "true")}
+    ON city IS NOT DISTINCT FROM own_city AND region IS NOT DISTINCT FROM own_region
+"""
+
 BACKFILL_DAILY_SNAPSHOTS = f"WITH {_SNAPSHOTS} SELECT * FROM snapshots"
 
 SNAPSHOT_CHURN = f"""

@@ -37,13 +37,14 @@ def merged_postings(postings: DataFrame, feed: DataFrame) -> DataFrame:
     return winners.select("id", "winner.*", "was_known").selectExpr(*RAW_COLUMNS, action)
 
 
-def merge_into_raw(feed: DataFrame, target: Table, quarantine: Table) -> None:
+def merge_into_raw(feed: DataFrame, target: Table, quarantine: Table, with_action: bool = True) -> None:
     """Upsert the feed into a raw table. Nothing is deleted, and the table changes only if its key holds."""
     target.create_if_absent(RAW_POSTINGS)
+    merged = merged_postings(target.read(), feed)
     side_by_side(
         feed.sparkSession,
         lambda: quarantine.replace(records_without_id(feed)),
-        lambda: target.replace(merged_postings(target.read(), feed), check_primary_key),
+        lambda: target.replace(merged if with_action else merged.drop("action"), check_primary_key),
     )
 
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.history import merges, snapshots, timelines
+from hireloom.history.lasting_star import LastingStar
 from hireloom.models.dimensions import company_dimension
 from hireloom.operators.dedupe import keep_first
 from hireloom.sources.datasets import POSTING_FEED, RAW_POSTINGS
 from hireloom.storage.table import as_table, scratch_table
+from hireloom.storage.warehouse import scratch_warehouse
 
 
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +51,15 @@ def extend_company_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension.read()
 
 
+def update_star_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a stored fact and its four dimensions up to date from the feed, keeping every key."""
+    star = LastingStar(scratch_warehouse(spark))
+    star.start(RAW_POSTINGS.read(spark, data_dir))
+    star.update(POSTING_FEED.read(spark, data_dir))
+    keyed = "role_id", "role", "company_id", "company_name", "location_id", "city", "region", "date_id", "date_day"
+    return star.read().select("job_id", *keyed, "salary_avg_year", "load_date")
+
+
 def salary_mart_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the salary per role as it stood after each load day."""
     return timelines.salary_by_role_over_time(POSTING_FEED.read(spark, data_dir))

@@ -16,6 +16,9 @@ from hireloom.operators.periods import value_periods
 
 TRACKED_COLUMNS = ("title", "salary_min", "salary_max", "contract_type")
 
+# Salaries from this size on could overflow a sum of decimals, so they are added up apart, as doubles.
+_HUGE_SALARY = 1e24
+
 
 def periods_of(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``value_periods`` of adverts by load date. Of records loaded at one moment the first to arrive counts."""
@@ -96,23 +99,23 @@ def salary_by_role_over_time(feed: DataFrame) -> DataFrame:
             "role",
             "since",
             F.lead("since").over(days).alias("until"),
-            *(F.sum(name).over(days).alias(name) for name in ("postings", "salaries", "total")),
+            *(F.sum(name).over(days).alias(name) for name in ("postings", "salaries", "total", "huge", "huge_total")),
         )
         .where("postings > 0")
     )
     load_days = records.select("load_day").distinct().agg(F.collect_list("load_day")).scalar()
+    total = F.expr("double(coalesce(total, 0)) + if(huge > 0, huge_total, 0)")
     return standing.withColumn("load_days", load_days).select(
         F.expr("explode(filter(load_days, day -> day >= since AND (until IS NULL OR day < until))) AS load_day"),
         "role",
         "postings",
-        whole_quotient(F.col("total").cast("double"), "salaries").alias("average_salary"),
+        whole_quotient(total, "salaries").alias("average_salary"),
     )
 
 
 def _salary_movements(records: DataFrame) -> DataFrame:
     """Per role and day (``since``), the net change in postings, stated salaries and their total."""
-    # In decimals, taking a huge salary out again leaves no rounding error behind in the running total.
-    entry = F.struct(F.col("job_title_short").alias("role"), midpoint().cast("decimal(38, 0)").alias("salary"))
+    entry = F.struct(F.col("job_title_short").alias("role"), midpoint().alias("salary"))
     sightings = records.select("id", "load_day", "load_date", "record_id", entry.alias("entry"))
     revisions = (
         keep_last(sightings, ["id", "load_day"], freshness())
@@ -120,12 +123,16 @@ def _salary_movements(records: DataFrame) -> DataFrame:
         .where("NOT entry <=> replaced")
     )
     movements = revisions.selectExpr("load_day AS since", "stack(2, 1, entry, -1, replaced) AS (sign, moved)")
+    is_huge, change = F.abs("moved.salary") >= _HUGE_SALARY, F.col("sign") * F.col("moved.salary")
     return (
         movements.where("moved IS NOT NULL")
         .groupBy("moved.role", "since")
         .agg(
             F.sum("sign").alias("postings"),
             F.expr("sum(nvl2(moved.salary, sign, 0)) AS salaries"),
-            F.expr("sum(if(sign > 0, moved.salary, -moved.salary)) AS total"),
+            # In decimals, taking a large salary out again leaves no rounding error behind in the running total.
+            F.sum(F.when(~is_huge, change).cast("decimal(38, 0)")).alias("total"),
+            F.sum(F.when(is_huge, F.col("sign"))).alias("huge"),
+            F.sum(F.when(is_huge, change)).alias("huge_total"),
         )
     )

@@ -33,8 +33,14 @@ def postings_fact(staged: DataFrame, roles: DataFrame, locations: DataFrame, dat
     )
 
 
+def salary_fact(staged: DataFrame, roles: DataFrame, locations: DataFrame) -> DataFrame:
+    """The three columns of ``postings_fact`` that the salary marts read, which need no date dimension."""
+    dimensions = measure_all((roles, ["role"]), (locations.select("city", "location_id"), ["city"]))
+    return look_up_all(staged, "id", dimensions).select("role_id", "location_id", "salary_avg_year")
+
+
 def single_row_fact(
-    staged: DataFrame, roles: DataFrame, locations: DataFrame, dates: DataFrame, companies: DataFrame
+    staged: DataFrame, roles: DataFrame, locations: DataFrame, dates: DataFrame, companies: DataFrame, *carried: str
 ) -> DataFrame:
     """Exactly one row per posting, keyed to its own city and region, even if both are null."""
     # Structs are equal when their fields are both null, so the all-null location finds its key.
@@ -46,7 +52,7 @@ def single_row_fact(
         (companies, ["company_name"]),
     )
     keyed = look_up_all(_with_day(staged).withColumn("place", place), "id", dimensions)
-    return keyed.selectExpr("id AS job_id", "role_id", "company_id", "location_id", "date_id", *_SALARIES)
+    return keyed.selectExpr("id AS job_id", "role_id", "company_id", "location_id", "date_id", *_SALARIES, *carried)
 
 
 def _with_day(staged: DataFrame) -> DataFrame:

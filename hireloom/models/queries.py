@@ -14,6 +14,7 @@ from hireloom.models.dimensions import (
     stored_dimensions,
 )
 from hireloom.models.staging import posting_flags, read_staged
+from hireloom.session import side_by_side
 from hireloom.sources.datasets import RAW_POSTINGS
 from hireloom.storage.table import as_table
 
@@ -72,8 +73,9 @@ def average_salary_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _session_view(name: str, sql: str, staged: DataFrame) -> DataFrame:
-    roles, locations, dates = stored_dimensions(staged)
-    fact = facts.postings_fact(staged, roles, locations, dates)
-    mart = staged.sparkSession.sql(sql, fact_postings=fact, dim_roles=roles, dim_location=locations)
+    spark = staged.sparkSession
+    roles, locations = side_by_side(spark, lambda: role_dimension(staged), lambda: location_dimension(staged))
+    fact = facts.salary_fact(staged, roles, locations)
+    mart = spark.sql(sql, fact_postings=fact, dim_roles=roles, dim_location=locations)
     mart.createOrReplaceTempView(name)
-    return staged.sparkSession.table(name)
+    return spark.table(name)

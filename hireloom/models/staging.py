@@ -8,8 +8,8 @@ from hireloom.functions.text import city_of, or_not_stated, region_of
 from hireloom.sources.datasets import RAW_POSTINGS
 
 
-def staged_postings(raw: DataFrame) -> DataFrame:
-    """One row per posting, with its role, city, region, salary midpoint and a contract type."""
+def staged_postings(raw: DataFrame, *carried: str) -> DataFrame:
+    """Each posting with its role, city, region, salary midpoint, a contract type and any ``carried`` columns."""
     return raw.select(
         "id",
         F.col("job_title_short").alias("role"),
@@ -24,6 +24,7 @@ def staged_postings(raw: DataFrame) -> DataFrame:
         or_not_stated("contract_type").alias("contract_type"),
         "description",
         "load_date",
+        *carried,
     )
 
 

@@ -5,12 +5,14 @@ from datetime import date
 import pytest
 
 from hireloom.errors import CheckFailed
-from hireloom.history import merges
-from hireloom.history.snapshots import backfill_snapshots
+from hireloom.history import merges, timelines
+from hireloom.history.lasting_star import LastingStar
+from hireloom.history.snapshots import backfill_snapshots, churn
 from hireloom.models.dimensions import company_dimension
 from hireloom.sources.datasets import POSTING_FEED, RAW_POSTINGS
 from hireloom.storage.table import Table
-from tests.builders import at, feed_record, frame, posting
+from hireloom.storage.warehouse import Warehouse
+from tests.builders import at, feed_record, frame, pay, posting
 from tests.comparing import values
 
 
@@ -72,3 +74,33 @@ def test_company_keys_do_not_depend_on_how_the_feed_is_cut(spark, target):
         ("C4", "Ash", 3),
         ("C5", "", 5),
     ]
+
+
+def test_a_lasting_star_keeps_its_keys_through_split_stopped_and_repeated_updates(spark, monkeypatch, tmp_path):
+    def refuse(_):
+        raise CheckFailed
+
+    star = LastingStar(Warehouse(spark, str(tmp_path)))
+    star.start(frame(spark, RAW_POSTINGS, [posting(advert, job_title_short="chef") for advert in "ab"]))
+    arrivals = [(None, 6, "zoologist"), ("a", 6, "actor"), ("b", 5, "baker"), ("c", 1, "baker")]
+    records = [feed_record(n, advert, at(day), job_title_short=role) for n, (advert, day, role) in enumerate(arrivals)]
+    with monkeypatch.context() as patched, pytest.raises(CheckFailed):
+        patched.setattr(star, "_check", refuse)
+        star.update(frame(spark, POSTING_FEED, records[:2]))
+    assert values(star.read(), "job_id", "role") == [("a", "chef"), ("b", "chef")]
+    star.update(frame(spark, POSTING_FEED, records))
+    keyed = values(star.read(), "job_id", "role_id", "role", "location_id")
+    assert keyed == [("a", "R3", "actor", "L1"), ("b", "R1", "chef", "L1"), ("c", "R4", "baker", "L1")]
+    assert values(star.quarantine.read(), "record_id") == [0]
+
+
+def test_timelines_of_a_feed_worked_out_by_hand(spark):
+    sightings = [("a", 1, 10), ("b", 1, 1e39), ("a", 2, 10), ("b", 2, 31), ("c", 4, 40), ("a", 4, 10)]
+    records = [feed_record(n, advert, at(day), **pay(salary)) for n, (advert, day, salary) in enumerate(sightings)]
+    feed, day = frame(spark, POSTING_FEED, records), {n: date(2026, 10, n) for n in range(1, 5)}
+    salaries = values(timelines.salary_by_role_over_time(feed), "load_day", "postings", "average_salary")
+    assert salaries == [(day[1], 2, 5e38), (day[2], 2, 21), (day[4], 3, 27)]
+    changes = values(churn(feed), "load_day", "added", "removed", "changed", "unchanged")
+    assert changes == [(day[1], 2, 0, 0, 0), (day[2], 0, 0, 1, 1), (day[4], 1, 1, 0, 1)]
+    stock = values(timelines.open_stock(feed), "open_day", "open_adverts", "opened", "closed")
+    assert stock == [(day[1], 2, 2, 0), (day[2], 2, 0, 1), (day[3], 1, 0, 0), (day[4], 2, 1, 2)]
