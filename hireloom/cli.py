@@ -20,20 +20,24 @@ COMMANDS = {
     "restore": commands.restore,
     "attach": commands.attach,
     "load": commands.load,
+    "load-current": commands.load_current,
     "load-mirror": commands.load_mirror,
     "load-strict": commands.load_strict,
     "build": commands.build,
+    "finish-build": commands.finish_build,
     "build-extras": commands.build_extras,
     "test": commands.test,
     "show": commands.show,
     "describe": commands.describe,
     "refresh": commands.refresh,
+    "refresh-chosen": commands.refresh_chosen,
     "refresh-mirror": commands.refresh_mirror,
     "resume": commands.resume,
     "preview": commands.preview,
     "compact": commands.compact,
     "export": commands.export,
     "merge": commands.merge,
+    "update-star": commands.update_star,
     "backfill": commands.backfill,
     "history": commands.history,
     "company-keys": commands.company_keys,
@@ -52,6 +56,8 @@ _OPTIONS = {
     "report": {"help": "folder of the table that gets each search's outcome"},
     "output": {"help": "folder to write to"},
     "page_cap": {"type": int, "help": "most result pages of one search (default: %(default)s)"},
+    "countries": {"nargs": "+", "help": "country codes of the searches to land (default: all)"},
+    "titles": {"nargs": "+", "help": "job titles of the searches to land (default: all)"},
     "stamp": {"type": datetime.fromisoformat, "help": "load_date of the loaded rows (default: now, in UTC)"},
     "select": {"help": "model to rebuild with all downstream of it; empty for all (default: %(default)s)"},
     "model": {"choices": [model.name for model in commands.MODELS]},

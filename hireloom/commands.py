@@ -9,6 +9,8 @@ from hireloom.catalogue import all_queries
 from hireloom.errors import CheckFailed, JobFailed
 from hireloom.extraction.land import land_replies
 from hireloom.extraction.replies import PAGE_CAP
+from hireloom.extraction.searches import chosen_replies
+from hireloom.history.lasting_star import LastingStar
 from hireloom.history.merges import add_new_companies, merge_into_raw, start_company_keys
 from hireloom.history.snapshots import backfill_snapshots
 from hireloom.history.timelines import versions
@@ -21,7 +23,7 @@ from hireloom.loading.envelopes import parse_files, unreadable_files
 from hireloom.loading.export import export_envelopes
 from hireloom.loading.strict import load_runs_strictly
 from hireloom.models.dimensions import company_dimension
-from hireloom.plans import extras, star
+from hireloom.plans import chosen, extras, star
 from hireloom.plans import refresh as refreshes
 from hireloom.plans.dictionary import data_dictionary
 from hireloom.quality.star_tests import run_star_tests
@@ -45,9 +47,18 @@ STREAMS = ["landing-ingest", "fact-lookup", *_FEED_STREAMS]
 MODELS = [*star.STAR_MODELS, *extras.EXTRA_MODELS]
 
 
-def land(spark: SparkSession, data: str, landing: str, report: str, page_cap: int = PAGE_CAP) -> None:
+def land(
+    spark: SparkSession,
+    data: str,
+    landing: str,
+    report: str,
+    page_cap: int = PAGE_CAP,
+    countries: Sequence[str] | None = None,
+    titles: Sequence[str] | None = None,
+) -> None:
     """Write the search replies as landing files."""
-    print(land_replies(API_REPLIES.read(spark, data), LandingFolder(spark, landing), Table(spark, report), page_cap))
+    replies = chosen_replies(API_REPLIES.read(spark, data), countries, titles)
+    print(land_replies(replies, LandingFolder(spark, landing), Table(spark, report), page_cap))
 
 
 def restore(spark: SparkSession, data: str, landing: str) -> None:
@@ -70,6 +81,11 @@ def load(spark: SparkSession, landing: str, warehouse: str, stamp: datetime | No
     print(snapshot.load_raw(LandingFolder(spark, landing).read(), Warehouse(spark, warehouse), stamp or _now()))
 
 
+def load_current(spark: SparkSession, landing: str, warehouse: str, stamp: datetime | None = None) -> None:
+    """Replace a warehouse's raw table with the jobs of each search's newest landing file."""
+    print(snapshot.load_current(LandingFolder(spark, landing).read(), Warehouse(spark, warehouse), stamp or _now()))
+
+
 def load_mirror(spark: SparkSession, landing: str, warehouse: str) -> None:
     """Replace a mirror warehouse's ten-column raw table with the landing folder's jobs."""
     print(snapshot.load_mirror(LandingFolder(spark, landing).read(), Warehouse(spark, warehouse)))
@@ -89,6 +105,11 @@ def build(spark: SparkSession, warehouse: str, select: str = "stage_postings") -
     _conclude(star.build_star(Warehouse(spark, warehouse), select))
 
 
+def finish_build(spark: SparkSession, warehouse: str) -> None:
+    """Build only the models that are missing or older than what they read."""
+    _conclude(star.finish_build(Warehouse(spark, warehouse)))
+
+
 def build_extras(spark: SparkSession, warehouse: str, select: str = "") -> None:
     """Build the tables beside the star schema, or one and all downstream of it."""
     _conclude(extras.build_extras(Warehouse(spark, warehouse), select))
@@ -121,17 +142,43 @@ def refresh(
     warehouse: str,
     stamp: datetime | None = None,
     page_cap: int = PAGE_CAP,
+    countries: Sequence[str] | None = None,
+    titles: Sequence[str] | None = None,
 ) -> None:
     """Land, load and build in one run."""
-    replies, target = API_REPLIES.read(spark, data), Warehouse(spark, warehouse)
+    replies, target = chosen_replies(API_REPLIES.read(spark, data), countries, titles), Warehouse(spark, warehouse)
     refreshes.refresh_warehouse(replies, LandingFolder(spark, landing), target, stamp or _now(), page_cap)
     print(f"refreshed {target.root}")
 
 
-def refresh_mirror(spark: SparkSession, data: str, landing: str, warehouse: str, page_cap: int = PAGE_CAP) -> None:
+def refresh_chosen(
+    spark: SparkSession,
+    data: str,
+    landing: str,
+    warehouse: str,
+    stamp: datetime | None = None,
+    page_cap: int = PAGE_CAP,
+    countries: Sequence[str] | None = None,
+    titles: Sequence[str] | None = None,
+) -> None:
+    """Overwrite the chosen searches' files in a folder with one file per search, then load and build."""
+    replies, folder, target = API_REPLIES.read(spark, data), LandingFolder(spark, landing), Warehouse(spark, warehouse)
+    files = chosen.refresh_chosen(replies, folder, target, stamp or _now(), countries, titles, page_cap)
+    files.where("action != 'kept'").show(truncate=False)
+
+
+def refresh_mirror(
+    spark: SparkSession,
+    data: str,
+    landing: str,
+    warehouse: str,
+    page_cap: int = PAGE_CAP,
+    countries: Sequence[str] | None = None,
+    titles: Sequence[str] | None = None,
+) -> None:
     """Land and load a mirror warehouse in one run."""
-    target = Warehouse(spark, warehouse)
-    refreshes.refresh_mirror(API_REPLIES.read(spark, data), LandingFolder(spark, landing), target, page_cap)
+    replies, target = chosen_replies(API_REPLIES.read(spark, data), countries, titles), Warehouse(spark, warehouse)
+    refreshes.refresh_mirror(replies, LandingFolder(spark, landing), target, page_cap)
     print(f"refreshed {target.root}")
 
 
@@ -167,11 +214,22 @@ def export(spark: SparkSession, data: str, output: str) -> None:
 def merge(spark: SparkSession, data: str, warehouse: str) -> None:
     """Upsert the feed into a warehouse's raw table."""
     target = Warehouse(spark, warehouse)
-    merge_into_raw(POSTING_FEED.read(spark, data), target.table(RAW_TABLE), target.table("raw.feed_quarantine"))
+    quarantine = target.table("raw.feed_quarantine")
+    merge_into_raw(POSTING_FEED.read(spark, data), target.table(RAW_TABLE), quarantine, with_action=False)
     target.register_table(RAW_TABLE)
     _print_size(target.table(RAW_TABLE))
 
 
+def update_star(spark: SparkSession, data: str, warehouse: str) -> None:
+    """Update the star with lasting keys from the feed. The first run starts it from the raw table."""
+    target = Warehouse(spark, warehouse)
+    lasting = LastingStar(target)
+    if lasting.fact.current() is None:
+        lasting.start(target.read_table(RAW_TABLE))
+    lasting.update(POSTING_FEED.read(spark, data))
+    _print_size(lasting.fact)
+
+
 def backfill(
     spark: SparkSession, data: str, warehouse: str, first_day: date | None = None, last_day: date | None = None
 ) -> None:
@@ -200,7 +258,7 @@ def company_keys(spark: SparkSession, data: str, warehouse: str) -> None:
 
 
 def train_salary(spark: SparkSession, warehouse: str, output: str, test_from: date = TEST_FROM) -> None:
-    """Train the salary model on the raw table, and save it in a new folder."""
+    """Train the salary model on the raw table, and save it in a folder."""
     target = Warehouse(spark, warehouse)
     report = salary_jobs.train_predictor(target.read_table(RAW_TABLE), output, test_from)
     target.table("learning.predicted_salaries").replace(report.scored)
@@ -208,7 +266,7 @@ def train_salary(spark: SparkSession, warehouse: str, output: str, test_from: da
 
 
 def train_roles(spark: SparkSession, warehouse: str, output: str, test_from: date = TEST_FROM) -> None:
-    """Train the role classifier on the raw table, and save it in a new folder."""
+    """Train the role classifier on the raw table, and save it in a folder."""
     target = Warehouse(spark, warehouse)
     report = classify_roles(target.read_table(RAW_TABLE), output, test_from)
     target.table("learning.predicted_roles").replace(report.classified)
@@ -232,7 +290,8 @@ def stream(
 ) -> None:
     """Run a stream from where it last stopped. landing-ingest can watch a landing folder instead of a table."""
     if job == "landing-ingest" and landing:
-        stream_job = ingest.landing_ingest(LandingFolder(spark, landing).stream(), output)
+        watched = LandingFolder(spark, landing)
+        stream_job = ingest.landing_ingest(watched.stream(), output, watched.empty_files)
     elif not data:
         raise JobFailed(f"{job} needs --data")
     elif job == "landing-ingest":

@@ -1,9 +1,15 @@
 """What the builds and refreshes return, stated plainly in DuckDB's SQL. The tests compare the two."""
 
 from hireloom.extraction.expected_sql import LANDED
-from hireloom.loading.expected_sql import FILES, LANDING, SELECT_MIRROR_ROWS, jobs_of
+from hireloom.loading.expected_sql import CURRENT_FILES, FILES, LANDING, SELECT_MIRROR_ROWS, jobs_of
 from hireloom.models.expected_sql import STAR, star_of
 
+_BOTH_MARTS = """
+SELECT 'by_role' AS mart, role, NULL::VARCHAR AS region, average AS average_salary FROM by_role
+UNION ALL
+SELECT 'by_location', * FROM by_location
+"""
+
 BUILD_STAR_SCHEMA = f"""
 WITH {STAR}
 SELECT id AS job_id, role_id, role, location_id, city, region, date_id, date_day, salary_avg_year FROM fact
@@ -28,9 +34,7 @@ folder AS (
     SELECT file_path, job_title_short, country, jobs FROM files ANTI JOIN landed USING (file_path)
 ),
 {jobs_of("folder")}, {star_of("loaded")}
-SELECT 'by_role' AS mart, role, NULL::VARCHAR AS region, average AS average_salary FROM by_role
-UNION ALL
-SELECT 'by_location', * FROM by_location
+{_BOTH_MARTS}
 """
 
 FULL_REFRESH_MIRROR = f"WITH {LANDED}, {jobs_of('landed')} {SELECT_MIRROR_ROWS}"
@@ -46,3 +50,35 @@ UNION ALL SELECT 'fact_postings', 6, 2, count(*) FROM fact
 UNION ALL SELECT 'average_salary_by_role', 7, 2, count(*) FROM by_role
 UNION ALL SELECT 'average_salary_by_location', 8, 2, count(*) FROM by_location
 """
+
+SERVE_MARTS_DURING_REBUILD = f"""
+SELECT 'stopped' AS moment, * FROM (WITH {STAR} {_BOTH_MARTS})
+UNION ALL
+SELECT 'finished', * FROM (WITH {FILES}, {CURRENT_FILES}, {jobs_of("current_files")}, {star_of("loaded")} {_BOTH_MARTS})
+"""
+
+REFRESH_CHOSEN_SEARCHES = f"""
+WITH {FILES}, {CURRENT_FILES}, {LANDED},
+written AS (
+    SELECT name AS file_path, run AS run_id, job_title_short, country, jobs
+    FROM (
+        SELECT *, regexp_replace(file_path, '^[^/]*/', '') AS name, split_part(file_path, '/', 1)::BIGINT AS run
+        FROM landed
+    )
+    WHERE name IN ('dataengineer_gb.json', 'datascientist_gb.json', 'dataanalyst_gb.json', 'softwareengineer_gb.json')
+    QUALIFY row_number() OVER (PARTITION BY name ORDER BY run DESC) = 1
+),
+folder AS (
+    SELECT *, if(file_path IN (SELECT file_path FROM current_files), 'replaced', 'added') AS action FROM written
+    UNION ALL
+    SELECT *, 'kept' FROM current_files ANTI JOIN written USING (file_path)
+),
+{jobs_of("folder")}, {star_of("loaded")},
+origins AS (
+    SELECT id, min(file_path) AS file_path FROM jobs WHERE created IS NULL OR job_posted_date IS NOT NULL GROUP BY id
+)
+SELECT file_path AS file_name, action, run_id, coalesce(len(folder.jobs), 0) AS job_count,
+       count(DISTINCT id) AS postings_loaded, count(id) AS fact_rows
+FROM folder LEFT JOIN (SELECT id, file_path FROM origins JOIN fact USING (id)) USING (file_path)
+GROUP BY ALL
+"""

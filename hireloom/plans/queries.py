@@ -1,5 +1,6 @@
 """Builds and refreshes, run on a data folder into a new scratch warehouse."""
 
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import datetime
 from functools import reduce
@@ -9,16 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.errors import Stopped
+from hireloom.loading.compaction import current_files
+from hireloom.loading.envelopes import parse_files
 from hireloom.loading.queries import LOAD_STAMP
+from hireloom.loading.snapshot import load_current
 from hireloom.operators.lookup import look_up_all, measure_all
 from hireloom.plans import star
+from hireloom.plans.chosen import MANIFEST_TABLE, overwrite_files, refresh_chosen
 from hireloom.plans.dictionary import data_dictionary
 from hireloom.plans.refresh import LOAD_STEP, STEPS, ResumableRefresh, refresh_mirror, refresh_warehouse
 from hireloom.sources.datasets import API_REPLIES, LANDING_FILES, RAW_POSTINGS
 from hireloom.sources.landing_folder import LandingFolder
-from hireloom.storage.scratch import scratch_folder
+from hireloom.storage.scratch import materialize, scratch_folder
 from hireloom.storage.warehouse import RAW_TABLE, Warehouse, scratch_warehouse
 
+# The searches that are refreshed most often.
+HOME_COUNTRIES = ("gb",)
+CORE_TITLES = ("data engineer", "data scientist", "data analyst", "software engineer")
+
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all seven models, and return the stored fact with the dimension values behind its keys."""
@@ -59,10 +68,30 @@ def full_refresh_warehouse(spark: SparkSession, data_dir: str, stamp: datetime =
     warehouse = scratch_warehouse(spark)
     landing = LandingFolder.unpack(LANDING_FILES.read_spread(spark, data_dir))
     refresh_warehouse(API_REPLIES.read(spark, data_dir), landing, warehouse, stamp)
-    by_role = warehouse.read_view(star.SALARY_BY_ROLE).selectExpr(
-        "'by_role' AS mart", "roles AS role", "string(NULL) AS region", "average_salary"
-    )
-    return by_role.union(warehouse.read_view(star.SALARY_BY_LOCATION).selectExpr("'by_location'", "*"))
+    return _both_marts(warehouse)
+
+
+def refresh_chosen_searches(
+    spark: SparkSession, data_dir: str, countries: Sequence[str] = HOME_COUNTRIES, titles: Sequence[str] = CORE_TITLES
+) -> DataFrame:
+    """Refresh only some searches in a folder of current files, and tell what each file then contributes."""
+    warehouse, landing = scratch_warehouse(spark), LandingFolder(spark, scratch_folder(spark, "landing"), pattern="*")
+    current = current_files(parse_files(LANDING_FILES.read_spread(spark, data_dir), []).drop("jobs"))
+    overwrite_files(current.where("fault IS NULL"), landing, warehouse.table(MANIFEST_TABLE))
+    return refresh_chosen(API_REPLIES.read(spark, data_dir), landing, warehouse, LOAD_STAMP, countries, titles)
+
+
+def serve_marts_during_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a rebuild on a new snapshot: read the marts while it is stopped before the fact, and once it is done."""
+    warehouse = _built_warehouse(spark, data_dir)
+    load_current(LANDING_FILES.read_spread(spark, data_dir), warehouse, LOAD_STAMP)
+    from_fact = star.downstream_of("fact_postings")
+    star.build_models(warehouse, [model for model in star.STAR_MODELS if model not in from_fact]).raise_on_failure()
+
+    reopened = Warehouse(spark, warehouse.root)
+    stopped = materialize(_both_marts(reopened).selectExpr("'stopped' AS moment", "*"))
+    star.finish_build(reopened).raise_on_failure()
+    return stopped.union(_both_marts(reopened).selectExpr("'finished'", "*"))
 
 
 def full_refresh_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +132,13 @@ def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _both_marts(warehouse: Warehouse) -> DataFrame:
+    by_role = warehouse.read_view(star.SALARY_BY_ROLE).selectExpr(
+        "'by_role' AS mart", "roles AS role", "string(NULL) AS region", "average_salary"
+    )
+    return by_role.union(warehouse.read_view(star.SALARY_BY_LOCATION).selectExpr("'by_location'", "*"))
+
+
 def _row_count(rows: DataFrame, **description: Any) -> DataFrame:
     labels = [F.lit(value).alias(name) for name, value in description.items()]
     return rows.select(*labels, F.count("*").alias("row_count"))

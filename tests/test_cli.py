@@ -55,6 +55,14 @@ def test_whole_refresh(run):
     assert succeeded(run("resume --refresh-id nightly", "landing warehouse"), "fact_postings: published by attempt 1")
 
 
+def test_refreshing_chosen_searches_and_updating_in_place(run):
+    assert succeeded(run("land --countries de", "data landing report"), "landed_searches=0")
+    assert succeeded(run("refresh-chosen --titles baker", "data landing warehouse"), "baker_gb.json", "added")
+    assert succeeded(run("finish-build", "warehouse"), "built: nothing")
+    assert succeeded(run("load-current", "landing warehouse"), "rows_loaded=1")
+    assert succeeded(run("update-star", "data warehouse"), "has 2 rows")
+
+
 def test_other_loads(run):
     assert succeeded(run("refresh-mirror", "data landing warehouse"))
     assert succeeded(run("restore", "data landing"))
