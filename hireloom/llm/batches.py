@@ -33,6 +33,8 @@ def map_texts(text: Column | str, start_task: Callable[[], TextKernel], result_t
         for texts in batches:
             for rows in row_slices(bytes_of(texts)[1], slice_bytes):
                 yield kernel(texts[rows])
+            # Workers outlive their tasks, and Arrow would keep what it has freed for itself.
+            pa.default_memory_pool().release_unused()
 
     return over_texts(utf8(text))
 

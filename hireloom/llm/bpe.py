@@ -22,7 +22,7 @@ from hireloom.llm.word_memo import SPLIT_PATTERN, WordMemo
 from hireloom.storage.files import read_bytes
 
 # The text whose new words are replayed together. Every replay has a fixed cost for each merge.
-REPLAY_BYTES = 8 * batches.MEBIBYTE
+REPLAY_BYTES = 4 * batches.MEBIBYTE
 
 
 @dataclass(frozen=True)
