@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from hireloom.llm import expected_sql, queries
-from hireloom.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from hireloom.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from hireloom.storage.scratch import materialize
 from tests.builders import add_file
 from tests.comparing import assert_matches_sql, values
@@ -39,6 +39,13 @@ def test_both_tokenizing_queries_equal_tiktoken(spark, sample_dir):
     assert values(queries.stored_tokens(spark, sample_dir)) == stored
 
 
+def test_every_document_is_sketched_and_every_reply_is_an_example(spark, sample_dir):
+    sketches = queries.document_sketches(spark, sample_dir).where("distinct_shingles > 0")
+    assert values(sketches, "doc_id") == values(DOCUMENTS.read(spark, sample_dir), "doc_id")
+    replies = CONVERSATIONS.read(spark, sample_dir).where("role = 'assistant'")
+    assert values(queries.chat_examples(spark, sample_dir), "conv_id") == values(replies, "conv_id")
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     odd = documents(spark, [(doc_id if doc_id is None else -1 - doc_id, text) for doc_id, text in odd_rows()])
     docs, after = DOCUMENTS.read(spark, sample_dir).union(odd), []
