@@ -23,9 +23,8 @@ from hireloom.storage.table import Table
 
 THRESHOLD = 0.5
 
-# A lexicon is learned from at most so many labelled documents, and has at most so many terms and exceptions.
+# A lexicon is learned from at most so many labelled documents. It gets every term that they give evidence for.
 MAX_TRAINING_ROWS = 20_000
-MAX_TERMS = 1000
 
 # Matches count per so many words. A shorter text counts as this long, so that one word can't condemn it.
 PER_WORDS = 100
@@ -51,20 +50,15 @@ class Lexicon:
 
     @classmethod
     def learn(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        exceptions: Sequence[str] = (),
-        max_rows: int = MAX_TRAINING_ROWS,
-        max_terms: int = MAX_TERMS,
+        cls, docs: DataFrame, labels: DataFrame, exceptions: Sequence[str] = (), max_rows: int = MAX_TRAINING_ROWS
     ) -> "Lexicon":
         """Learn ``labels.toxic`` from the text alone. Without labels of both kinds, no text is found toxic."""
         sample = training_sample(docs, labels, "toxic", max_rows)
         toxic_share = sample.select(F.avg("label")).first()[0]
         if toxic_share in (None, 0, 1):
             return cls({}, tuple(exceptions))
-        terms = _telling_terms(sample, toxic_share, max_terms)
-        exceptions = (*exceptions, *_harmless_phrases(sample, terms, toxic_share, max_terms))
+        terms = _telling_terms(sample, toxic_share)
+        exceptions = (*exceptions, *_harmless_phrases(sample, terms, toxic_share))
         weights, bias = _fit_weights(sample, terms, exceptions)
         return cls({term: weight for term, weight in zip(terms, weights, strict=True) if weight}, exceptions, bias)
 
@@ -124,13 +118,13 @@ def _document_counts(sample: DataFrame, terms: Sequence[str], found_in: Callable
     return counted.groupBy("phrase").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
+def _telling_terms(sample: DataFrame, toxic_share: float) -> list[str]:
     """The words and stems that occur mostly in toxic documents, and too often for chance."""
     word, toxic, clean = F.col("phrase"), F.col("toxic"), F.col("clean")
     stems = (F.when(F.length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit(WILDCARD))) for n in _STEM_LENGTHS)
     share = toxic / (toxic + clean)
     evidence = toxic * F.log(share / toxic_share) + F.coalesce(clean * F.log((1 - share) / (1 - toxic_share)), F.lit(0))
-    strongest = (
+    telling = (
         _document_counts(sample, [], lambda _, folded: folded.split())
         .withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
         .groupBy("term")
@@ -138,22 +132,18 @@ def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> lis
         # A stem that owes most of its documents to one word would only add that word's innocent relatives.
         .where(~F.col("term").endswith(WILDCARD) | (2 * F.col("of_one_word") <= toxic))
         .where((share > (1 + toxic_share) / 2) & (evidence >= _LEAST_EVIDENCE))
-        .orderBy(evidence.desc(), "term")
-        .limit(max_terms)
     )
-    return sorted(row.term for row in strongest.collect())
+    return sorted(row.term for row in telling.select("term").collect())
 
 
-def _harmless_phrases(sample: DataFrame, terms: Sequence[str], toxic_share: float, max_phrases: int) -> list[str]:
+def _harmless_phrases(sample: DataFrame, terms: Sequence[str], toxic_share: float) -> list[str]:
     """Pairs of a matched word and its neighbour that are common, yet no sign of a toxic document."""
     harmless = (
         _document_counts(sample, terms, _with_neighbours)
         .where(F.col("clean") >= _LEAST_EXCEPTION_DOCUMENTS)
         .where(F.col("toxic") <= toxic_share * (F.col("toxic") + F.col("clean")))
-        .orderBy(F.desc("clean"), "phrase")
-        .limit(max_phrases)
     )
-    return sorted(row.phrase for row in harmless.collect())
+    return sorted(row.phrase for row in harmless.select("phrase").collect())
 
 
 def _with_neighbours(matcher: Matcher, folded: str) -> Iterable[str]:

@@ -1,6 +1,8 @@
 """The insults and their disguised spellings here are made up for the tests."""
 
 import math
+from itertools import product
+from zlib import crc32
 
 import pytest
 
@@ -61,6 +63,16 @@ def test_terms_and_exceptions_are_learned_and_stored(spark, tmp_path):
     assert [score >= 0.5 for score in found] == [True, True, False, False]
 
 
+def test_every_term_of_a_wide_vocabulary_is_learned(spark):
+    insults = ["".join(letters) for letters in product("bcdfghjkmnp", "bcdfghjkmn", "bcdfghjkmn")]
+    training_ids = (doc_id for doc_id in range(30_000) if crc32(str(doc_id).encode()) % 5)
+    rows = list(zip(training_ids, insults * 5 + ["friend"] * 14_000, strict=False))
+    labels = spark.createDataFrame([(doc_id, 1, int(text != "friend")) for doc_id, text in rows], LABELS.schema)
+    lexicon = Lexicon.learn(documents(spark, rows), labels)
+    clean, *toxic = scores(spark, lexicon, ["friend", *insults])
+    assert clean < 0.5 <= min(toxic)
+
+
 @pytest.mark.parametrize("labelled", [[], [(3, 1, 1)], [(number, 1, number % 2) for number in range(4)]])
 def test_without_evidence_nothing_is_toxic(spark, labelled):
     lexicon = Lexicon.learn(documents(spark, odd_rows()), spark.createDataFrame(labelled, LABELS.schema))
