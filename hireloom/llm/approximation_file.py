@@ -13,12 +13,13 @@ import pyarrow as pa
 
 from hireloom.llm import bits
 
-# Format mark, vectors, dimensions, bits per cell number, bytes per exact component.
+# Format mark, vectors, dimensions, bits per cell number, bytes per exact component and cell edge.
 _HEADER = struct.Struct("<4sIIBB")
-_MARK = b"VAF1"
+_MARK = b"VAF2"
 
 _PAGE_BYTES = 4096
 _BOUNDS_AT_ONCE = 1 << 20
+_SCORE_RANGE = -(2**63), 2**63 - 1
 
 
 def write(file: pa.NativeFile, ids: np.ndarray, vectors: np.ndarray, cell_bits: int) -> None:
@@ -27,16 +28,16 @@ def write(file: pa.NativeFile, ids: np.ndarray, vectors: np.ndarray, cell_bits:
     ids, vectors = ids[by_id], vectors[by_id]
     count, dimensions = vectors.shape
     cells = np.empty(vectors.shape, np.uint8)
-    edges = np.empty((2, dimensions, 1 << cell_bits), "<i4")
+    component = np.min_scalar_type(min(vectors.min(), ~vectors.max())).newbyteorder("<")
+    edges = np.empty((2, dimensions, 1 << cell_bits), component)
     for dimension, values in enumerate(vectors.T):
         in_order = np.sort(values)
         lows = in_order[np.arange(1 << cell_bits) * count >> cell_bits]
         highs = np.append(in_order[np.searchsorted(in_order, lows[1:]) - 1], in_order[-1])
         edges[:, dimension] = lows, highs
         cells[:, dimension] = np.searchsorted(lows, values, side="right") - 1
-    component_bytes = np.min_scalar_type(-np.abs(vectors).max() - 1).itemsize
-    file.write(_HEADER.pack(_MARK, count, dimensions, cell_bits, component_bytes))
-    for part in ids.astype("<i8"), edges, bits.pack(cells.ravel(), cell_bits), vectors.astype(f"<i{component_bytes}"):
+    file.write(_HEADER.pack(_MARK, count, dimensions, cell_bits, component.itemsize))
+    for part in ids.astype("<i8"), edges, bits.pack(cells.ravel(), cell_bits), vectors.astype(component):
         file.write(part.tobytes())
 
 
@@ -47,13 +48,14 @@ class ApproximationFile:
         mark, count, self.dimensions, cell_bits, component_bytes = _HEADER.unpack(file.read(_HEADER.size))
         if mark != _MARK:
             raise ValueError("not a vector-approximation file")
-        components = count * self.dimensions
+        components, component = count * self.dimensions, f"<i{component_bytes}"
         self.ids = np.frombuffer(file.read(8 * count), "<i8")
-        self._edges = np.frombuffer(file.read(8 * self.dimensions << cell_bits), "<i4").reshape(2, self.dimensions, -1)
+        edges = np.frombuffer(file.read(2 * component_bytes * self.dimensions << cell_bits), component)
+        self._edges = edges.astype(np.float64).reshape(2, self.dimensions, -1)
         packed = np.frombuffer(file.read(bits.packed_size(components, cell_bits)), np.uint8)
         self._cells = bits.unpack(packed, cell_bits, components).reshape(count, -1)
         self._file, self._exact_offset = file, file.tell()
-        self._exact = np.empty((count, self.dimensions), f"<i{component_bytes}")
+        self._exact = np.empty((count, self.dimensions), component)
         self._page_rows = max(_PAGE_BYTES // self._exact[0].nbytes, 1)
         self.pages_read = np.zeros(-(-count // self._page_rows), bool)
 
@@ -72,19 +74,24 @@ class ApproximationFile:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids and scores of each query's ``k`` best vectors, without those of its excluded id."""
         queries = np.pad(queries, ((0, 0), (0, max(self.dimensions - queries.shape[1], 0))))[:, : self.dimensions]
+        may_overflow = np.abs(queries.astype(np.float64)) @ np.abs(self._edges).max(axis=(0, 2)) >= 2.0**62
         for number, (at_least, at_most) in enumerate(self._score_bounds(queries)):
+            query = queries[number]
+            if may_overflow[number]:
+                # Python's integers are slow, but exact at any size.
+                query, (at_least, at_most) = query.astype(object), np.clip([at_least, at_most], *_SCORE_RANGE)
             if excluded_ids is not None:
                 own = self.ids == excluded_ids[number]
                 at_least[own] = at_most[own] = -np.inf
             assured = np.partition(at_least, -k)[-k] if k <= len(at_least) else -np.inf
             candidates = np.flatnonzero((at_most >= assured) & (at_most > -np.inf))
             candidates = candidates[np.argsort(-at_most[candidates], kind="stable")]
-            rows, scores = self._refine(queries[number], candidates, at_most, k)
+            rows, scores = self._refine(query, candidates, at_most, k)
             yield self.ids[rows], scores
 
     def _score_bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, the least and the greatest score that each vector's cells allow."""
-        lows, highs = self._edges.astype(np.float64)
+        lows, highs = self._edges
         each_dimension = np.arange(self.dimensions)
         middles = ((highs + lows) / 2)[each_dimension, self._cells].T
         # The widening covers the rounding of doubles, and vanishes in the rounding of ordinary bounds to integers.
@@ -105,7 +112,10 @@ class ApproximationFile:
             if len(rows) == k and (int(at_most[candidates[0]]), -candidates[0]) < (int(scores[-1]), -rows[-1]):
                 break
             visited, candidates, step = candidates[:step], candidates[step:], 4 * step
-            rows, scores = np.append(rows, visited), np.append(scores, self.exact(visited) @ query)
-            best = np.lexsort((rows, -scores))[:k]
+            products = self.exact(visited) @ query
+            if products.dtype == object:
+                products = products.clip(*_SCORE_RANGE).astype(np.int64)
+            rows, scores = np.append(rows, visited), np.append(scores, products)
+            best = np.lexsort((rows, ~scores))[:k]
             rows, scores = rows[best], scores[best]
         return rows, scores

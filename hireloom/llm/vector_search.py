@@ -6,9 +6,9 @@ blocks, gives each pair of block and index file to a task, and merges the winner
 broadcast, and only queries are shuffled.
 
 Rows are ``vec_id, vector``; other columns are ignored. A row takes no part if its id, its vector or a
-component is null, or if the vector is 2**31 long or more, so that a score might not fit 64 bits. Shorter
-vectors count as filled up with zeros. Repeated rows are separate candidates but one query, and different
-queries with one id share a ranking.
+component is null. A score beyond 64 bits counts as the nearest one within them. Vectors of fewer dimensions
+count as filled up with zeros. Repeated rows are separate candidates but one query, and different queries
+with one id share a ranking.
 """
 
 import math
@@ -42,7 +42,7 @@ QUERIES_PER_BLOCK = 8192
 
 
 def to_integers(embedding: Column | str, scale: int) -> Column:
-    """Each component ``x`` as ``floor(scale * x)``; null where ``x`` is null or not finite."""
+    """Each component ``x`` as ``floor(scale * x)``, or the nearest long; null where ``x`` is null or not finite."""
     return F.transform(embedding, lambda x: F.when(F.abs(x) < math.inf, F.floor(x.cast("double") * scale)))
 
 
@@ -87,8 +87,7 @@ class VectorIndex:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.where(F.isnotnull("vec_id") & (squared_length < 2.0**62))
+    return rows.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
 
 
 def _scans(query_files: DataFrame, index_files: DataFrame) -> DataFrame:

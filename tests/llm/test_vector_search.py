@@ -15,6 +15,7 @@ SCHEMA = "vec_id bigint, vector array<bigint>"
 
 def best(query, rows, k):
     scored = [(sum(a * b for a, b in zip_longest(query, vector, fillvalue=0)), vec_id) for vec_id, vector in rows]
+    scored = [(min(max(score, -(2**63)), 2**63 - 1), vec_id) for score, vec_id in scored]
     return [(vec_id, score) for score, vec_id in sorted(scored, key=lambda pair: (-pair[0], pair[1]))[:k]]
 
 
@@ -25,7 +26,7 @@ def opened(vectors, cell_bits):
 
 
 @pytest.mark.parametrize("cell_bits", [1, 4, 8])
-@pytest.mark.parametrize("spread", [1, 300, 2**29])
+@pytest.mark.parametrize("spread", [1, 300, 2**29, 2**31, 2**62])
 def test_one_file_equals_brute_force_even_with_ties_and_huge_scores(cell_bits, spread):
     vectors = np.random.default_rng(0).integers(-spread, spread + 1, (300, 7))
     vectors[100:200] = vectors[0] + np.random.default_rng(1).integers(0, 2, (100, 7))
@@ -33,6 +34,12 @@ def test_one_file_equals_brute_force_even_with_ties_and_huge_scores(cell_bits, s
         assert list(zip(ids, scores, strict=True)) == best(query.tolist(), enumerate(vectors.tolist()), 5)
 
 
+def test_the_lowest_possible_score_ranks_last():
+    vectors = np.array([[-(2**63)], [5], [2**63 - 1]])
+    [(ids, scores)] = opened(vectors, 2).search(np.array([[3]]), 3)
+    assert (ids.tolist(), scores.tolist()) == ([2, 1, 0], [2**63 - 1, 15, -(2**63)])
+
+
 def test_bounds_spare_most_pages_even_among_many_copies():
     vectors = np.random.default_rng(0).normal(0, 60, (30_000, 64)).astype(np.int64)
     for rows in vectors, np.repeat(vectors[:1], 30_000, axis=0):
@@ -44,7 +51,8 @@ def test_bounds_spare_most_pages_even_among_many_copies():
 def test_search_over_many_files_and_blocks_with_odd_rows(spark, tmp_path):
     usable = list(enumerate(np.random.default_rng(0).integers(-3, 4, (200, 6)).tolist()))
     usable += [(200, []), (210, [9]), (220, [1] * 9), usable[10], *((300 + n, [3] * 6) for n in range(100))]
-    unusable = [(None, [9] * 6), (500, None), (510, [9, None]), (520, [2**31])]
+    usable += [(520, [2**31]), (530, [0, -(2**63), 2**63 - 1])]
+    unusable = [(None, [9] * 6), (500, None), (510, [9, None])]
     rows = with_extras(spark.createDataFrame(usable + unusable, SCHEMA), ["score", "rank", "query_id"])
     VectorIndex.build(rows, str(tmp_path), cell_bits=2, file_components=100)
     found = VectorIndex(spark, str(tmp_path)).search(rows.where("vec_id % 10 = 0"), 4, queries_per_block=12)
