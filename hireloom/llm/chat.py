@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hireloom.llm.batches import Batches, text_or_empty
+from hireloom.operators.lookup import Lookup
+from hireloom.operators.numbering import with_position
+from hireloom.storage.scratch import materialize
 
 TURNS_PER_PART = 512
 
@@ -92,18 +95,11 @@ def prefix_examples(
     ``loss_start`` (from 0) up to ``loss_end`` are trainable: the reply. With ``keep_unanswered``, a
     conversation that doesn't end in a reply gets a last example with all its turns and nothing trainable.
 
-    An example is one row, unless it spans several runs of ``turns_per_part`` turn numbers; unnumbered turns
-    are a run of their own. It then has a row for each, in order of ``part``, so an endless conversation is
-    never gathered in one row or task.
+    A conversation is cut into parts of at most ``turns_per_part`` turns, however its turns are numbered. An
+    example has a row for each part that it spans, in order of ``part``, so an endless conversation is never
+    gathered in one row or task.
     """
-    part = F.coalesce(F.expr(f"turn DIV {turns_per_part}"), F.lit(_UNNUMBERED_PART))
-    # As a struct, the key matches itself in the join even when it holds a null.
-    rows = turns.select(
-        F.struct("conv_id", part.alias("part")).alias("key"),
-        "turn",
-        text_or_empty("role").alias("role"),
-        text_or_empty("text").alias("text"),
-    ).withColumn("is_reply", F.col("role") == reply_role)
+    rows = _keyed_by_part(turns, turns_per_part).withColumn("is_reply", F.col("role") == reply_role)
     parts = _formatted_parts(rows, template, train_on_turn_end).join(_example_ranges(rows, keep_unanswered), "key")
     return (
         parts.where("first_example < examples")
@@ -147,6 +143,26 @@ def conversation_digests(examples: DataFrame, template: ChatTemplate = TEMPLATE)
     return in_order.mapInArrow(_digest_conversations, from_arrow_schema(_DIGESTS))
 
 
+def _keyed_by_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """``key, turn, role, text``, where a key is a conversation and a run of its turn numbers.
+
+    If repeated or missing numbers would overfill a run, that conversation is numbered anew by a range sort.
+    """
+    part = F.coalesce(F.expr(f"turn DIV {turns_per_part}"), F.lit(_UNNUMBERED_PART))
+    # As a struct, the key matches itself in a join even when it holds a null.
+    key = F.struct("conv_id", part.alias("part")).alias("key")
+    rows = turns.select("conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
+    overfull = rows.groupBy(key).count().where(F.col("count") > turns_per_part)
+    crowded_ids = materialize(overfull.select("key.conv_id").distinct())
+    if not crowded_ids.isEmpty():
+        crowded = Lookup(crowded_ids, ["conv_id"], nulls_match=True)
+        # Copies of one row get stored numbers, so that the sort can part them and a retry parts them alike.
+        copies = materialize(crowded.join(rows, "left_semi").withColumn("copy", F.monotonically_increasing_id()))
+        renumbered = with_position(copies, copies.columns, "turn", start=0).drop("copy")
+        rows = crowded.join(rows, "left_anti").unionByName(renumbered)
+    return rows.select(key, "turn", "role", "text")
+
+
 def _formatted_parts(rows: DataFrame, template: ChatTemplate, train_on_turn_end: bool) -> DataFrame:
     """Per key, the formatted ``text`` of its turns and the places of the ``replies`` in it."""
     head = F.concat(F.lit(template.turn_start), template.escape("role"), F.lit(template.role_end))

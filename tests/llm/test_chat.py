@@ -64,6 +64,15 @@ def test_the_parts_of_a_long_conversation_add_up_to_its_examples(spark):
     assert joined == {(row.conv_id, row.example): row.text for row in prefix_examples(numbered).collect()}
 
 
+@pytest.mark.parametrize(("conv_id", "turn"), [(8, 3), (None, None)])
+def test_turns_that_share_one_number_are_still_cut_into_parts(spark, conv_id, turn):
+    said = [("user", f"question {n}") for n in range(40)] + [("assistant", "the same reply")] * 40
+    rows = [(conv_id, turn, *words) for words in said] + [(conv_id, 1, "system", "first"), (9, 0, "assistant", "alone")]
+    examples = prefix_examples(turns(spark, rows), keep_unanswered=True, turns_per_part=8)
+    assert max(text.count(TEMPLATE.turn_end) for text in values(examples.select("text"))) == 8
+    assert_same_rows(conversation_digests(examples).drop("formatted_chars").collect(), digests(rows))
+
+
 def test_no_control_string_survives_escaping(spark):
     escaped = values(spark.createDataFrame(HOSTILE, "string").select(TEMPLATE.escape("value")))
     assert not [text for text in escaped for control in TEMPLATE.control_strings if control in text]
