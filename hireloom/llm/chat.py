@@ -6,6 +6,7 @@ empty, and rows without a ``conv_id`` form one conversation.
 """
 
 import hashlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, groupby, product
 from operator import itemgetter
@@ -34,6 +35,9 @@ _DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_DIGESTS_OR_PIECES = pa.schema(
+    [*_DIGESTS, ("example", pa.int64()), ("part", pa.int64()), ("turns", pa.binary()), ("loss", pa.string())]
+)
 
 
 @dataclass(frozen=True)
@@ -89,13 +93,13 @@ def prefix_examples(
     keep_unanswered: bool = False,
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """Each reply with all turns before it: ``conv_id, example, examples, part, text, loss_start, loss_end``.
+    """Each reply with all turns before it: ``conv_id, example, examples, part, parts, text, loss_start, loss_end``.
 
     ``example`` counts from 0 up to the conversation's ``examples``. Only the code points of ``text`` from
     ``loss_start`` (from 0) up to ``loss_end`` are trainable: the reply. With ``keep_unanswered``, a
     conversation that doesn't end in a reply gets a last example with all its turns and nothing trainable.
 
-    A conversation is cut into parts of at most ``turns_per_part`` turns, however its turns are numbered. An
+    A conversation is cut into ``parts`` of at most ``turns_per_part`` turns, however these are numbered. An
     example has a row for each part that it spans, in order of ``part``, so an endless conversation is never
     gathered in one row or task.
     """
@@ -110,6 +114,7 @@ def prefix_examples(
             "example",
             "examples",
             "part",
+            "parts",
             "if(reply IS NULL, text, left(text, int(reply.end))) AS text",
             "coalesce(reply.loss_start, 0) AS loss_start",
             "coalesce(reply.loss_end, 0) AS loss_end",
@@ -126,21 +131,28 @@ def conversation_digests(examples: DataFrame, template: ChatTemplate = TEMPLATE)
     r"""Read examples back, to prove that formatting lost nothing and that each reply is trained on once.
 
     Per conversation: the number of turns of its last example and the SHA-256 of ``role \n text \n`` for
-    each, the length and SHA-256 of all trainable text, and the length of all its examples. A digest is
-    sequential, so a conversation's rows stream past it in order; they are never held together.
+    each, the length and SHA-256 of all trainable text, and the length of all its examples.
+
+    A conversation whose examples lie together is digested where it lies, and of any other only the text to
+    be hashed is shuffled. A digest is sequential, so that text streams past it; it is never held together.
     """
     turns = template.parse(F.when(F.col("example") == F.col("examples") - 1, F.col("text")).otherwise(""))
     pieces = examples.withColumns({"turns": turns, "loss": trainable_text(template)}).selectExpr(
         "bigint(conv_id) AS conv_id",
         "example",
+        "examples",
         "part",
+        "parts",
         "size(turns) AS n_turns",
         r"binary(array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')) AS turns",
         "loss",
-        "length(text) AS chars",
+        "length(text) AS formatted_chars",
     )
-    in_order = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "example", "part")
-    return in_order.mapInArrow(_digest_conversations, from_arrow_schema(_DIGESTS))
+    reduced = materialize(pieces.mapInArrow(_reduce_batches, from_arrow_schema(_DIGESTS_OR_PIECES)))
+    is_digest = F.isnotnull("turns_sha256")
+    scattered = reduced.where(~is_digest).repartition("conv_id").sortWithinPartitions("conv_id", "example", "part")
+    gathered = scattered.mapInArrow(_digest_conversations, from_arrow_schema(_DIGESTS))
+    return reduced.where(is_digest).select(_DIGESTS.names).union(gathered)
 
 
 def _keyed_by_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
@@ -187,7 +199,7 @@ def _formatted_parts(rows: DataFrame, template: ChatTemplate, train_on_turn_end:
 
 
 def _example_ranges(rows: DataFrame, keep_unanswered: bool) -> DataFrame:
-    """Per key, its ``part`` number and the examples that hold it: from ``first_example`` on. No text is read."""
+    """Per key, its ``part`` of ``parts`` and the examples that hold it: from ``first_example`` on. No text is read."""
     in_order = Window.partitionBy("key.conv_id").orderBy("key.part")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     closing_example = (F.lit(keep_unanswered) & ~F.last("answered").over(whole)).cast("int")
@@ -197,24 +209,44 @@ def _example_ranges(rows: DataFrame, keep_unanswered: bool) -> DataFrame:
         .select(
             "key",
             (F.row_number().over(in_order) - 1).alias("part"),
+            F.count("*").over(whole).alias("parts"),
             (F.sum("n").over(in_order) - F.col("n")).alias("first_example"),
             (F.sum("n").over(whole) + closing_example).alias("examples"),
         )
     )
 
 
-def _digest_conversations(batches: Batches) -> Batches:
-    def digest(conv_id, pieces):
-        turns, loss, n_turns, loss_chars, chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
-        for piece in pieces:
-            turns.update(piece["turns"])
-            loss.update(piece["loss"].encode())
-            n_turns += piece["n_turns"]
-            loss_chars += len(piece["loss"])
-            chars += piece["chars"]
-        found = conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
-        return dict(zip(_DIGESTS.names, found, strict=True))
+def _reduce_batches(batches: Batches) -> Batches:
+    for batch in batches:
+        in_order = batch.sort_by([("conv_id", "ascending"), ("example", "ascending")]).to_pylist()
+        conversations = groupby(in_order, itemgetter("conv_id"))
+        reduced = [row for _, pieces in conversations for row in _reduce_pieces(list(pieces))]
+        yield pa.RecordBatch.from_pylist(reduced, _DIGESTS_OR_PIECES)
+
+
+def _reduce_pieces(pieces: list[dict]) -> Iterator[dict]:
+    """A conversation's digest if these are all its pieces. Otherwise mere context is reduced to its length."""
+    first, *others = pieces
+    if first["parts"] == 1 and first["examples"] == len(pieces):
+        yield _digest(first["conv_id"], pieces)
+    else:
+        yield first | {"formatted_chars": sum(piece["formatted_chars"] for piece in pieces)}
+        yield from (piece | {"formatted_chars": 0} for piece in others if piece["turns"] or piece["loss"])
 
+
+def _digest_conversations(batches: Batches) -> Batches:
     conversations = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id"))
-    for rows in batched((digest(*conversation) for conversation in conversations), 4096):
+    for rows in batched((_digest(*conversation) for conversation in conversations), 4096):
         yield pa.RecordBatch.from_pylist(list(rows), _DIGESTS)
+
+
+def _digest(conv_id: int | None, pieces: Iterable[dict]) -> dict:
+    turns, loss, n_turns, loss_chars, chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+    for piece in pieces:
+        turns.update(piece["turns"])
+        loss.update(piece["loss"].encode())
+        n_turns += piece["n_turns"]
+        loss_chars += len(piece["loss"])
+        chars += piece["formatted_chars"]
+    found = conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
+    return dict(zip(_DIGESTS.names, found, strict=True))

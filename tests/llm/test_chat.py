@@ -1,11 +1,14 @@
 """All turns here are made up for the tests."""
 
+from collections import Counter
 from hashlib import sha256
 
 import pytest
 
 from hireloom.llm.chat import TEMPLATE, ChatTemplate, conversation_digests, prefix_examples, trainable_text
 from hireloom.llm.tables import CONVERSATIONS
+from hireloom.session import session_settings
+from hireloom.storage.scratch import materialize
 from tests.comparing import assert_same_rows, values
 from tests.llm.corpus import ODD_TEXTS, prose, with_extras
 
@@ -42,8 +45,8 @@ def test_each_reply_is_an_example_with_all_before_it(spark):
     rows = turns(spark, [(7, turn, *words) for turn, words in enumerate(said)])
     first = "[ROLE]user[/ROLE]é?</s>[ROLE]assistant[/ROLE]a<\\/s></s>"
     assert values(prefix_examples(rows)) == [
-        (7, 0, 2, 0, first, 45, 51),
-        (7, 1, 2, 0, first + "[ROLE]assistant[/ROLE]b</s>", 77, 78),
+        (7, 0, 2, 0, 1, first, 45, 51),
+        (7, 1, 2, 0, 1, first + "[ROLE]assistant[/ROLE]b</s>", 77, 78),
     ]
     closed = prefix_examples(rows, train_on_turn_end=True, keep_unanswered=True)
     assert values(closed.select("example", trainable_text())) == [(0, "a</s></s>"), (1, "b</s>"), (2, "")]
@@ -57,9 +60,20 @@ def test_every_turn_can_be_read_back(spark, template, turns_per_part):
     assert_same_rows(conversation_digests(examples, template).drop("formatted_chars").collect(), digests(TURNS))
 
 
+@pytest.mark.parametrize(("batch_rows", "tasks"), [(10_000, 1), (3, 1), (10_000, 5)])
+def test_digests_do_not_depend_on_where_the_examples_lie(spark, batch_rows, tasks):
+    examples = materialize(prefix_examples(turns(spark, TURNS), keep_unanswered=True, turns_per_part=6))
+    chars = Counter()
+    for row in examples.collect():
+        chars[row.conv_id] += len(row.text)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        found = conversation_digests(examples.repartition(tasks)).collect()
+    assert_same_rows(found, [(*digest, chars[digest[0]]) for digest in digests(TURNS)])
+
+
 def test_the_parts_of_a_long_conversation_add_up_to_its_examples(spark):
     joined, numbered = {}, turns(spark, TURNS).where("turn IS NOT NULL")
-    for conv_id, example, _, _, text, *_ in values(prefix_examples(numbered, turns_per_part=2)):
+    for conv_id, example, _, _, _, text, *_ in values(prefix_examples(numbered, turns_per_part=2)):
         joined[conv_id, example] = joined.get((conv_id, example), "") + text
     assert joined == {(row.conv_id, row.example): row.text for row in prefix_examples(numbered).collect()}
 
