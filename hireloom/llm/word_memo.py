@@ -33,6 +33,8 @@ def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     space = string.whitespace.encode()
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = among(space)[:-1] & ~among(space + _MAY_START_SPACE)[1:]
+    # A run that ends its text stays one piece, whatever the next text starts with.
+    is_cut[text_offsets - 1] = False
     is_cut[1:-1] |= among(string.ascii_letters.encode())[:-1] & among(string.punctuation.encode())[1:]
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)

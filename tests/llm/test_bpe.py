@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 import regex
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
@@ -42,6 +42,7 @@ def test_replay_equals_merging_each_word_alone(name, words):
 
 @settings(deadline=None, database=None)
 @given(TRICKY_TEXTS)
+@example(["a paragraph\n\n", "", "the next text"])
 def test_words_are_cut_only_where_the_pattern_cuts(texts):
     words, offsets = cut_into_words(pa.array(texts, pa.string()))
     for text, start, end in zip(texts, offsets, offsets[1:], strict=False):
