@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
@@ -14,6 +14,11 @@ TextKernel = Callable[[pa.Array], pa.Array]
 
 MEBIBYTE = 1 << 20
 
+# A batch is held several times over, outside the heap, on its way to Python; Spark's default is 64 MiB. This is
+# a little less than the largest slice, since a batch ends with the row that overfills it.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
+
 
 def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -25,7 +30,13 @@ def utf8(text: Column | str) -> Column:
 
 
 def map_texts(text: Column | str, start_task: Callable[[], TextKernel], result_type: str, slice_bytes: int) -> Column:
-    """A column computed by a kernel, which each task makes once and feeds about ``slice_bytes`` at a time."""
+    """A column computed by a kernel, which each task makes once and feeds about ``slice_bytes`` at a time.
+
+    A session that names no size for its Arrow batches is given ``BATCH_BYTES``.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
 
     @F.arrow_udf(result_type)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
