@@ -95,18 +95,29 @@ def test_estimates_come_close_to_hidden_salaries(sample):
     assert median(abs(estimate / salary - 1) for estimate, salary in pairs) < 0.15
 
 
-def test_every_one_of_a_thousand_roles_gets_its_own_pay(spark):
-    usual = "20000 * exp(id % 1000 * 7919 % 1000 / 600)"
+def thousand_roles(spark, senior_premium=1.0):
+    """150 postings for each role, two days apart. The last 30 state no pay."""
+    usual = f"20000 * exp(id % 1000 * 7919 % 1000 / 600) * if(id % 7 = 0, {senior_premium}, 1)"
     salary = f"if(id < 120000, {usual} * (0.9 + pmod(hash(id), 20) / 100), NULL)"
-    raw = spark.range(150_000).selectExpr(
+    return spark.range(150_000).selectExpr(
         "string(id) AS id",
         "concat('role ', id % 1000) AS job_title_short",
         "concat(if(id % 7 = 0, 'Senior ', ''), 'job', id % 1000) AS title",
         "concat('Town, Region ', id % 37) AS location",
         "'full_time' AS contract_type",
+        "to_timestamp_ntz(DATE '2026-02-01' + int(id DIV 1000 * 2)) AS job_posted_date",
         f"{salary} AS salary_min",
         f"{salary} AS salary_max",
     )
+
+
+def test_the_backtest_beats_the_averages_of_a_thousand_roles(spark, tmp_path):
+    months = salary_jobs.backtest(thousand_roles(spark, senior_premium=1.4), Table(spark, str(tmp_path))).collect()
+    assert [month.model_error < month.baseline_error for month in months] == [True] * 3
+
+
+def test_every_one_of_a_thousand_roles_gets_its_own_pay(spark):
+    raw = thousand_roles(spark)
     estimated = F.median(F.when(F.col("is_estimated"), F.col("filled_salary")))
     roles = salary_jobs.fill_missing_salaries(raw).groupBy("role").agg(estimated / F.median("stated_salary"))
     assert [ratio for _, ratio in roles.collect()] == pytest.approx([1] * 1000, abs=0.1)
