@@ -1,5 +1,6 @@
 """Handing columns to NumPy inside tasks, in slices of bounded size."""
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,6 +20,8 @@ MEBIBYTE = 1 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4_000_000
 
+_WINDOW = re.compile(rb"(?s).{1,262144}\S*")
+
 
 def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -50,6 +53,11 @@ def map_texts(text: Column | str, start_task: Callable[[], TextKernel], result_t
     return over_texts(utf8(text))
 
 
+def word_windows(text: bytes) -> Iterator[bytes]:
+    """The whole text in pieces of about 256 KiB, cut between words, so that its words are never all held at once."""
+    return (window[0] for window in _WINDOW.finditer(text))
+
+
 def row_slices(offsets: np.ndarray, limit: int) -> Iterator[slice]:
     """Runs of whole rows that span at most ``limit``; a larger row is a run of its own."""
     first = 0

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 
 import ahocorasick
 
+from hireloom.llm.batches import word_windows
+
 # Cyrillic, Greek and other letters, and the Latin letters that they pass for; capitals first.
 _LOOKALIKES = {
     **dict(zip("АВЕКМНОРСТУХЅІЈ", "abekmhopctyxsij", strict=True)),
@@ -59,8 +61,12 @@ class Matcher:
 
     def fold(self, text: bytes) -> tuple[str, int]:
         """The folded words with one space around each, and their number."""
-        words = self._folding.words(text.decode(errors="replace"))
-        return f" {' '.join(words)} ", len(words)
+        pieces, count = [], 0
+        for window in word_windows(text):
+            if words := self._folding.words(window.decode(errors="replace")):
+                pieces.append(" ".join(words))
+                count += len(words)
+        return " ".join(["", *pieces, ""]), count
 
     def find(self, folded: str) -> list[tuple[int, int, int]]:
         """The number of the term, and the first and last offset, of each match that counts."""

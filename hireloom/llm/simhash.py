@@ -11,7 +11,6 @@
 No link is lost and nothing is capped.
 """
 
-import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, pairwise, repeat
@@ -25,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh64_intdigest
 
 from hireloom.llm import gray_tree
-from hireloom.llm.batches import MEBIBYTE, Batches, map_texts
+from hireloom.llm.batches import MEBIBYTE, Batches, map_texts, word_windows
 from hireloom.operators.components import with_cluster_totals
 from hireloom.operators.dedupe import keep_first
 from hireloom.operators.lookup import Lookup
@@ -42,9 +41,6 @@ _HASH_SEED = 42
 _USUAL_RUN = 1024
 _MOST_TABLES = 64
 
-# A long text is hashed in windows of whole words.
-_WINDOW = re.compile(rb"(?s).{1,262144}\S*")
-
 _PAGE = pa.schema(
     dict.fromkeys(["key_bits", "key", "first", "mask", "pattern"], pa.int64()) | {"fingerprints": pa.binary()}
 )
@@ -127,8 +123,7 @@ def _simhash(text: bytes, shingle_words: int) -> int:
 
 def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
     words, total = [], 0
-    for window in _WINDOW.finditer(text):
-        fresh = window[0].split()
+    for fresh in map(bytes.split, word_windows(text)):
         words, total = words[max(len(words) - size + 1, 0) :] + fresh, total + len(fresh)
         yield map(b" ".join, zip(*(words[start:] for start in range(size)), strict=False))
     if 0 < total < size:

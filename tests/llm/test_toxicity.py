@@ -1,6 +1,7 @@
 """The insults and their disguised spellings here are made up for the tests."""
 
 import math
+import tracemalloc
 from itertools import product
 from zlib import crc32
 
@@ -40,6 +41,16 @@ def test_matching(text, found):
     assert [TERMS[term] for term, _, _ in matcher.find(matcher.fold(text.encode())[0])] == found
 
 
+def test_a_long_text_is_folded_in_little_memory_and_loses_no_phrase():
+    matcher, text = Matcher(TERMS), b"a w@ste\nof  air. " * 200_000
+    tracemalloc.start()
+    folded, words = matcher.fold(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 5 * len(text)
+    assert (words, len(matcher.find(folded))) == (800_000, 200_000)
+
+
 def test_weights_count_per_hundred_words_of_the_whole_text(spark):
     lexicon = Lexicon({"dolt": 2, "slime": 1}, bias=-3)
     texts = [None, "dolt", "dolt slime dolt", prose(0, 397) + " dolt slime dolt"]
