@@ -120,10 +120,14 @@ def _descend_shard(shard: pa.Table, weights: np.ndarray, training: Training, pas
     return weights
 
 
-def _average(copies: pa.Table) -> pa.Table:
-    values, _ = batches.values_of(copies["weights"].combine_chunks())
-    mean = values.reshape(len(copies), -1).mean(axis=0, dtype=np.float64).astype(np.float32)
-    return pa.table({"piece": copies["piece"][:1], "weights": [mean]})
+def _average(copies: batches.Batches) -> batches.Batches:
+    """Long texts make many shards, so their copies of a piece are added up as they arrive."""
+    total, count = 0.0, 0
+    for batch in copies:
+        values, _ = batches.values_of(batch["weights"])
+        total += values.reshape(len(batch), -1).sum(axis=0, dtype=np.float64)
+        count += len(batch)
+    yield pa.record_batch({"piece": batch["piece"][:1], "weights": [(total / count).astype(np.float32)]})
 
 
 def _to_pieces(weights: np.ndarray) -> pa.Table:
