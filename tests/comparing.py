@@ -35,7 +35,7 @@ def final_plan(rows):
     rows.collect()
     with redirect_stdout(StringIO()) as text:
         rows.explain()
-    return text.getvalue().partition("== Initial Plan ==")[0]
+    return text.getvalue().partition("\n+- == Initial Plan ==")[0]
 
 
 def assert_same_rows(actual, expected):
