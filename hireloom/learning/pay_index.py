@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.salary import exact_midpoint, has_positive_range
-from hireloom.operators.lookup import fits_broadcast
+from hireloom.operators.lookup import Lookup, fits_broadcast
 from hireloom.storage.scratch import materialize
 
 SWEEPS = 10
@@ -15,8 +15,7 @@ def pay_indices(staged: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
 
     Log pay is split into a role effect and a region effect by backfitting: each sweep sets every
     role's effect to its mean residual, then every region's. The postings are read once, into one
-    cell per role and region, and the sweeps see only those cells. A region's window holds at most
-    one cell per role, and a role, which may occur in any number of regions, is aggregated in parts.
+    cell per role and region, and the sweeps see only those cells.
     """
     salaries = ("minimum_salary", "maximum_salary")
     cells = materialize(
@@ -24,18 +23,8 @@ def pay_indices(staged: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
         .groupBy("role", "region")
         .agg(F.count("*").alias("n"), F.avg(F.log(exact_midpoint(*salaries))).alias("log_pay"))
     )
-    few_roles = fits_broadcast(cells.groupBy("role").count())
-    # With the role effects broadcast, all sweeps reuse this one shuffle of the cells.
-    by_region = cells.repartition("region") if few_roles else cells
-    region = Window.partitionBy("region")
-    region_effect = _residual_total("role_effect").over(region) / F.sum("n").over(region)
-    role_effect = _residual_total("region_effect") / F.sum("n")
-
-    fitted = cells.withColumn("region_effect", F.lit(0.0))
-    for _ in range(sweeps):
-        roles = fitted.groupBy("role").agg(role_effect.alias("role_effect"))
-        fitted = by_region.join(F.broadcast(roles) if few_roles else roles, "role")
-        fitted = fitted.withColumn("region_effect", region_effect)
+    fit = _fit_few_roles if fits_broadcast(cells.groupBy("role").count()) else _fit_many_roles
+    fitted = fit(cells, sweeps)
 
     # The overall mean ends up in every role's effect alike, so it is taken out once, at the end.
     overall_mean = cells.selectExpr("sum(n * log_pay) / sum(n)").scalar()
@@ -47,5 +36,30 @@ def pay_indices(staged: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     )
 
 
+def _fit_few_roles(cells: DataFrame, sweeps: int) -> DataFrame:
+    """With the role effects broadcast, all sweeps reuse one shuffle. A region's window has at most a cell per role."""
+    by_region, region = cells.repartition("region"), Window.partitionBy("region")
+    region_effect = _residual_total("role_effect").over(region) / F.sum("n").over(region)
+    fitted = cells.withColumn("region_effect", F.lit(0.0))
+    for _ in range(sweeps):
+        roles = F.broadcast(_effects(fitted, "role", "region"))
+        fitted = by_region.join(roles, "role").withColumn("region_effect", region_effect)
+    return fitted
+
+
+def _fit_many_roles(cells: DataFrame, sweeps: int) -> DataFrame:
+    """Each step's effects are stored, so plans stay short, and a role or region with very many cells is salted."""
+    fitted = cells.withColumn("region_effect", F.lit(0.0))
+    for _ in range(sweeps):
+        roles = Lookup(materialize(_effects(fitted, "role", "region")), ["role"])
+        regions = Lookup(materialize(_effects(roles.join(cells), "region", "role")), ["region"])
+        fitted = regions.join(cells)
+    return roles.join(fitted, spread_by="region", keys_from=cells)
+
+
+def _effects(fitted: DataFrame, factor: str, other: str) -> DataFrame:
+    return fitted.groupBy(factor).agg((_residual_total(f"{other}_effect") / F.sum("n")).alias(f"{factor}_effect"))
+
+
 def _residual_total(effect: str) -> Column:
     return F.sum(F.col("n") * (F.col("log_pay") - F.col(effect)))

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.salary import tolerant_midpoint, whole_average, whole_quotient
 from hireloom.functions.text import mentions_remote_work, or_not_stated
+from hireloom.operators.lookup import Lookup
 from hireloom.operators.percentiles import exact_percentiles
 from hireloom.operators.ranking import top_k
+from hireloom.storage.scratch import materialize
 
 SALARY_BANDS = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 
@@ -73,14 +75,14 @@ def corrected_by_location(staged: DataFrame) -> DataFrame:
     The published mart credits a posting to every region that its city's name occurs with. That is
     worked out here on totals per role and city, so no posting is ever multiplied.
     """
-    totals = _pay_totals(staged.where("role IS NOT NULL"), "role", "city", "region")
-    regions_of_city = staged.select("city", "region").distinct()
+    totals = materialize(_pay_totals(staged, "role", "city", "region"))
+    regions_of_city = Lookup(totals.select("city", "region").distinct(), ["city"])
+    totals = totals.where("role IS NOT NULL")
     own = totals.withColumn("region", or_not_stated("region"))
-    credited = (
-        totals.groupBy("role", "city")
-        .agg(F.sum("total").alias("credited_total"), F.sum("salaries").alias("credited_salaries"))
-        .join(regions_of_city, "city")
+    by_city = totals.groupBy("role", "city").agg(
+        F.sum("total").alias("credited_total"), F.sum("salaries").alias("credited_salaries")
     )
+    credited = regions_of_city.join(by_city, "inner", spread_by="role", keys_from=totals)
     published = whole_quotient(F.sum("credited_total"), F.sum("credited_salaries"))
     return (
         own.unionByName(credited, allowMissingColumns=True)

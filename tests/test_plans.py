@@ -1,14 +1,18 @@
 """Properties of physical plans that decide whether a query scales."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql.functions import spark_partition_id
 
 from hireloom.catalogue import all_queries
+from hireloom.learning.pay_index import pay_indices
+from hireloom.marts.salaries import corrected_by_location
+from hireloom.models.staging import read_staged
 from hireloom.quality.loads import term_pairs
 from hireloom.sources.datasets import RAW_POSTINGS
-from tests.builders import posting, write_tables
+from tests.builders import pay, posting, write_tables
 from tests.comparing import final_plan
 
 
@@ -56,6 +60,16 @@ def test_nothing_passes_through_one_task_or_a_cross_join(large_plans, plan_of, n
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan_of(name))
 
 
+@pytest.mark.parametrize("job", [corrected_by_location, partial(pay_indices, sweeps=1)], ids=["locations", "indices"])
+def test_a_place_that_has_every_role_is_split_over_tasks(spark, large_plans, tmp_path, job):
+    postings = [posting(n, job_title_short=f"role {n}", location="Leeds, Yorkshire", **pay(100)) for n in range(100)]
+    found = job(read_staged(spark, write_tables(tmp_path, raw_postings=postings)))
+    plan = final_plan(found)
+    assert re.search(r"hashpartitioning\((city|region)#\d+, _salt", plan)
+    assert "Window" not in plan
+    assert found.where("postings = 1").count() == 100
+
+
 def test_only_tables_too_small_to_fill_the_cores_are_dealt_out(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     postings = [posting(number) for number in range(cores)]
