@@ -14,7 +14,7 @@ No link is lost and nothing is capped.
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, pairwise, repeat
-from math import comb
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,9 @@ _HASH_SEED = 42
 _USUAL_RUN = 1024
 _MOST_TABLES = 64
 
+# A task sorts about this many entries of the tables, and stores their pages as one file.
+_ENTRIES_PER_TASK = 2_000_000
+
 _PAGE = pa.schema(
     dict.fromkeys(["key_bits", "key", "first", "mask", "pattern"], pa.int64()) | {"fingerprints": pa.binary()}
 )
@@ -98,15 +101,8 @@ def close_links(rows: DataFrame, max_distance: int = MAX_DISTANCE, page_size: in
     """Edges ``left, right`` that connect the values of ``fingerprint`` just as all their close pairs would."""
     if not 0 <= max_distance < 32:
         raise ValueError("max_distance must be from 0 to 31")
-    distinct = materialize(rows.select("fingerprint").dropna().distinct())
-    entries = (
-        _with_gray_rank(distinct)
-        .withColumn("key_bits", F.explode(F.lit(_key_choices(max_distance, distinct.count())).cast("array<bigint>")))
-        .withColumn("key", F.col("fingerprint").bitwiseAND(F.col("key_bits")))
-    )
-    order = "key_bits", "key", "rank"
-    in_order = entries.repartitionByRange(task_count(rows.sparkSession), *order).sortWithinPartitions(*order)
-    pages = materialize(in_order.drop("rank").mapInArrow(partial(_cut_pages, page_size), from_arrow_schema(_PAGE)))
+    tables = _sorted_tables(materialize(rows.select("fingerprint").dropna().distinct()), max_distance)
+    pages = materialize(tables.mapInArrow(partial(_cut_pages, page_size), from_arrow_schema(_PAGE)))
     within_pages = pages.selectExpr("key_bits", "fingerprints", "binary(NULL) AS others")
     searches = within_pages.union(_page_pairs(pages, max_distance))
     return searches.mapInArrow(partial(_search_pages, max_distance), "left bigint, right bigint").distinct()
@@ -130,6 +126,25 @@ def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
         yield iter([b" ".join(words)])
 
 
+def _sorted_tables(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """``key_bits, key, fingerprint`` in order of table, key and Gray rank, in as many tasks as their number needs.
+
+    A fingerprint and its key follow from its rank, so only that is shuffled with the table's bits.
+    """
+    count = distinct.count()
+    choices = _key_choices(max_distance, count)
+    tasks = max(ceil(count * len(choices) / _ENTRIES_PER_TASK), distinct.sparkSession.sparkContext.defaultParallelism)
+    value = F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", 1))
+    key = value.bitwiseAND(F.col("key_bits"))
+    return (
+        _with_gray_rank(distinct)
+        .select(F.explode(F.lit(choices).cast("array<bigint>")).alias("key_bits"), "rank")
+        .repartitionByRange(tasks, "key_bits", key, "rank")
+        .sortWithinPartitions("key_bits", key, "rank")
+        .select("key_bits", key.alias("key"), value.alias("fingerprint"))
+    )
+
+
 def _with_gray_rank(rows: DataFrame) -> DataFrame:
     """Add ``rank``, the fingerprint's place in the Gray code: each bit is the parity of all from the top to it."""
     rows = rows.withColumn("rank", F.col("fingerprint"))
