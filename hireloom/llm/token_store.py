@@ -18,11 +18,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from hireloom.llm import batches
-from hireloom.llm.batches import MEBIBYTE, Batches, TextKernel
+from hireloom.llm.batches import BATCH_BYTES, BATCH_SETTING, MEBIBYTE, Batches, TextKernel
 from hireloom.llm.patched_blocks import PERCENTILE
 from hireloom.llm.token_file import TokenFile, TokenFileWriter
 from hireloom.llm.word_memo import WordMemo
-from hireloom.session import task_count
+from hireloom.session import session_settings, task_count
 from hireloom.storage import task_files
 from hireloom.storage.files import make_folder, qualified, read_bytes
 from hireloom.storage.table import Table
@@ -82,7 +82,8 @@ class TokenStore:
 
         The texts are sorted and not their ids, which are larger. A null text is empty, so it leaves only
         the end id. Rows without an id come first. Rows with the same id are all stored, ordered by a hash
-        of their text. Other columns are ignored, and an empty table gives no files.
+        of their text. Other columns are ignored, and an empty table gives no files. Texts reach Python in
+        batches of ``BATCH_BYTES``, unless the session names a size of its own.
         """
         if not 0 < percentile <= 1:
             raise ValueError("percentile must be above 0 and at most 1")
@@ -96,7 +97,8 @@ class TokenStore:
         make_folder(spark, store.folder)
         write = partial(_write_files, store.folder, tokenizer, end_id, percentile, file_tokens)
         numbered = in_order.withColumn("task", F.spark_partition_id())
-        store._listing().replace(numbered.mapInArrow(write, from_arrow_schema(_LISTING)))
+        with session_settings(spark, {BATCH_SETTING: spark.conf.get(BATCH_SETTING, None) or str(BATCH_BYTES)}):
+            store._listing().replace(numbered.mapInArrow(write, from_arrow_schema(_LISTING)))
         return store
 
     def files(self) -> DataFrame:
@@ -156,6 +158,8 @@ def _encoded_slices(encode: TextKernel, end_id: int, rows: Batches) -> Iterator[
             ids, offsets = batches.values_of(encode(batch["text"][some]))
             ended = np.insert(ids, offsets[1:], end_id)
             yield batch[some], batches.lists_from(ended, offsets + np.arange(len(offsets)))
+        # Workers outlive their tasks, and Arrow would keep what it has freed for itself.
+        pa.default_memory_pool().release_unused()
 
 
 def _write_files(

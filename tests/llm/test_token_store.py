@@ -6,8 +6,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from hireloom.llm import bits, patched_blocks
+from hireloom.llm.batches import BATCH_SETTING
 from hireloom.llm.token_file import TokenFile, TokenFileWriter
 from hireloom.llm.token_store import TokenStore, library_tokenizer
+from hireloom.session import session_settings
 from tests.comparing import assert_same_rows, values
 from tests.llm.corpus import documents, odd_rows, prose, tokenizer_file
 
@@ -72,3 +74,18 @@ def test_the_files_hold_the_librarys_ids_in_order(spark, tmp_path, name):
 def test_an_empty_table(spark, tmp_path):
     tokenizer = library_tokenizer(spark, tokenizer_file("byte_bpe_50k.json"))
     assert TokenStore.write(documents(spark, []), str(tmp_path), tokenizer, end_id=2).read().isEmpty()
+
+
+@pytest.mark.parametrize(("chosen", "rows_at_once"), [(None, 4), ("9m", 10)])
+def test_texts_reach_the_writer_in_small_batches_unless_the_session_names_a_size(spark, tmp_path, chosen, rows_at_once):
+    def megabytes_held(texts):
+        return pa.array([[texts.buffers()[2].size // 1_000_000]] * len(texts), pa.list_(pa.int32()))
+
+    # Equal rows all go to one task.
+    docs = spark.range(20).selectExpr("1 AS doc_id", "repeat(string(id div 20), 1000000) AS text")
+    with session_settings(spark, {BATCH_SETTING: chosen or "1m"}):
+        if not chosen:
+            spark.conf.unset(BATCH_SETTING)
+        store = TokenStore.write(docs, str(tmp_path), lambda: megabytes_held, end_id=2)
+        assert spark.conf.get(BATCH_SETTING, None) == chosen
+    assert values(store.read(), "ids") == [[rows_at_once, 2]] * 20
