@@ -1,21 +1,25 @@
 """Telling a posting's role from its text: each of its terms votes for the roles that the term points to.
 
-The model is a table of ``term, role, votes`` over every term of the training postings; nothing is hashed
-or collected. A term points to a role if it occurs with the role more often than chance explains, and votes
-by how much it raises the role's probability. A word that all roles use points to none, so scoring doesn't
-multiply common words by roles.
+The model is a table of ``term, role, votes`` over every term of the training postings; nothing is hashed.
+A term points to a role if it occurs with the role more often than chance explains, and votes by how much it
+raises the role's probability. The more postings a model has seen, the more roles its common terms point to,
+so their votes are broadcast and added up where the posting lies. Only rare terms' votes cross a shuffle.
 """
 
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import WORD
 from hireloom.learning.splits import TEST_FROM, time_split
-from hireloom.operators.lookup import Lookup
+from hireloom.learning.tally import with_winners
+from hireloom.operators.lookup import Lookup, fits_broadcast
+from hireloom.session import task_count
+from hireloom.settings import BROADCAST_BYTES
 from hireloom.storage.scratch import materialize
 from hireloom.storage.table import Table
 
@@ -38,6 +42,12 @@ _TERMS = f"""array_distinct(concat(
     regexp_extract_all(lower(coalesce(description, '')), r'{WORD}', 0)
 ))"""
 
+# Of a model that is too large to broadcast, at most so many terms are; all others are joined.
+_COMMON_TERMS = 100_000
+
+# Bytes that a row of the model takes in memory besides its texts.
+_ROW_BYTES = 96
+
 
 @dataclass(frozen=True)
 class ClassifierReport:
@@ -72,15 +82,27 @@ def fit_role_model(postings: DataFrame, model: Table) -> None:
 def predict_roles(model: Table, postings: DataFrame) -> DataFrame:
     """``postings``, which ``id`` tells apart, with ``predicted_role`` in place of their texts; null without votes."""
     kept = postings.drop("title", "description").columns
-    terms = postings.select(*kept, F.explode(F.expr(model.current().labels["terms"])).alias("term"))
-    ballots = Lookup(model.read().withColumnRenamed("role", "candidate"), ["term"]).join(terms, spread_by="id")
-    return (
-        ballots.where("candidate IS NOT NULL OR term = ''")
-        .groupBy(*kept, "candidate")
-        .agg(F.sum("votes").alias("votes"))
+    spark, votes, terms = postings.sparkSession, model.read(), model.current().labels["terms"]
+    no_ballot = F.lit(None).cast("struct<role: string, votes: bigint>")
+    parts = postings.select(*kept, F.struct("title", "description").alias("_text"), no_ballot.alias("_ballot"))
+    if not fits_broadcast(votes):
+        used = postings.select(*kept, F.explode(F.expr(terms)).alias("term"))
+        common = F.broadcast(_common_terms(used, votes))
+        rare = votes.join(common, "term", "left_anti").select("term", F.struct("role", "votes").alias("_ballot"))
+        rarely_used = materialize(used.join(common, "term", "left_anti"))
+        ballots = Lookup(rare, ["term"]).join(rarely_used, "inner", spread_by="id")
+        parts = parts.unionByName(ballots.drop("term"), allowMissingColumns=True)
+        votes = votes.join(common, "term", "left_semi")
+    all_terms = F.expr(f"flatten(zip_with(_texts.title, _texts.description, (title, description) -> {terms}))")
+    gathered = (
+        parts.repartition(task_count(spark), *kept)
         .groupBy(*kept)
-        .agg(F.expr("min_by(candidate, (-votes, candidate)) AS predicted_role"))
+        .agg(F.collect_list("_text").alias("_texts"), F.collect_list("_ballot").alias("_ballots"))
+        .select(*kept, all_terms.alias("_terms"), "_ballots")
     )
+    shared = spark.sparkContext.broadcast(votes.toArrow())
+    schema = postings.select(*kept, F.lit(None).cast("string").alias("predicted_role")).schema
+    return gathered.mapInArrow(partial(with_winners, shared, schema.names), schema)
 
 
 def classify_roles(raw: DataFrame, model_folder: str, test_from: date = TEST_FROM) -> ClassifierReport:
@@ -93,3 +115,12 @@ def classify_roles(raw: DataFrame, model_folder: str, test_from: date = TEST_FRO
     accuracy = classified.where("split = 'test'").selectExpr("avg(double(predicted_role = role))").first()[0]
     log.info("role classifier test accuracy: %s", accuracy)
     return ClassifierReport(classified, accuracy)
+
+
+def _common_terms(used: DataFrame, votes: DataFrame) -> DataFrame:
+    """The most used terms, as many as can be broadcast with their votes. They choose a plan, never a result."""
+    row_bytes, order = _ROW_BYTES + F.octet_length("term"), (F.desc("count"), "term")
+    sizes = votes.groupBy("term").agg(F.sum(row_bytes + F.octet_length("role")).alias("bytes"))
+    most_used = used.groupBy("term").count().orderBy(*order).limit(_COMMON_TERMS).join(sizes, "term", "left")
+    running = most_used.withColumn("bytes", F.sum(F.coalesce("bytes", row_bytes)).over(Window.orderBy(*order)))
+    return materialize(running.where(F.col("bytes") <= BROADCAST_BYTES.get(used.sparkSession)).select("term"))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 from datetime import date
 from statistics import mean, median
@@ -16,6 +17,8 @@ from hireloom.learning.role_model import classify_roles, predict_roles
 from hireloom.learning.salary_model import fit_salary_model, predict_salaries
 from hireloom.learning.splits import TEST_FROM, posted_from
 from hireloom.models.staging import read_staged
+from hireloom.session import session_settings
+from hireloom.settings import BROADCAST_BYTES
 from hireloom.sources.datasets import RAW_POSTINGS
 from hireloom.storage.table import Table
 from tests.builders import at, frame, pay, posting
@@ -170,6 +173,49 @@ def test_the_role_classifier_with_at_most_one_example(spark, tmp_path, role):
     assert values(classify_roles(postings, str(tmp_path / "model")).classified, "predicted_role") == [role, role]
 
 
+def word_votes(spark, folder, votes):
+    model = Table(spark, str(folder))
+    terms = "array_distinct(concat(array(''), split(concat_ws(' ', title, description), ' ')))"
+    model.replace(spark.createDataFrame(votes, "term string, role string, votes bigint"), labels={"terms": terms})
+    return model
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 15_000])
+def test_a_word_that_votes_for_many_roles_does_not_multiply_shuffled_rows(spark, tmp_path, capsys, broadcast_bytes):
+    votes = [("team", f"r{n}", 1) for n in range(100)] + [(f"w{n}", f"r{n % 100}", 1) for n in range(500)]
+    postings = spark.range(500).selectExpr("'p' || id AS id", "'w' || id AS title", "'team' AS description")
+    with session_settings(spark, {BROADCAST_BYTES.key: str(broadcast_bytes)}):
+        predicted = predict_roles(word_votes(spark, tmp_path, [("", "r0", 0), *votes]), postings)
+        assert_same_rows(predicted.collect(), [(f"p{n}", f"r{n % 100}") for n in range(500)])
+    predicted.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) <= 2 * 500
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 30_000, -1])
+def test_every_vote_counts_however_much_of_the_model_is_broadcast(spark, tmp_path, large_plans, broadcast_bytes):
+    draw, roles = random.Random(0), [f"{first}{n}" for first in "aZé" for n in range(200)]
+    # So few votes make many ties, also at zero.
+    votes = {f"w{n}": {role: draw.randrange(3) for role in draw.sample(roles, n % 12)} for n in range(300)}
+    votes[""] = {"a100": 0}
+
+    def text():
+        return " ".join(f"w{int(draw.paretovariate(0.3))}" for _ in range(draw.randrange(5))) or None
+
+    postings = [(draw.choice([None, *range(1500)]), text(), text()) for _ in range(2000)]
+    totals = {key: defaultdict(int) for key, *_ in postings}
+    for key, *texts in postings:
+        for word in {"", *" ".join(filter(None, texts)).split()}:
+            for role, count in votes.get(word, {}).items():
+                totals[key][role] += count
+    expected = [(key, max(sorted(total), key=total.get)) for key, total in totals.items()]
+
+    model = word_votes(spark, tmp_path, [(word, *vote) for word in votes for vote in votes[word].items()])
+    with session_settings(spark, {BROADCAST_BYTES.key: str(broadcast_bytes)}):
+        predicted = predict_roles(model, spark.createDataFrame(postings, "id int, title string, description string"))
+        assert_same_rows(predicted.collect(), expected)
+
+
 def test_the_forecast_beats_repeating_the_last_week_and_never_looks_ahead(spark, sample_dir):
     forecast = queries.hiring_forecast(spark, sample_dir)
     errors = [f"sum(abs({guess} - actual_postings))" for guess in ("forecast_postings", "last_week_postings")]
