@@ -1,10 +1,11 @@
 """The load job: replace a warehouse's raw table with the jobs in the landing files."""
 
 import logging
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +13,7 @@ from hireloom.loading.checks import check_primary_key
 from hireloom.loading.compaction import current_files
 from hireloom.loading.envelopes import is_bad_date, parse_files, posting_columns
 from hireloom.operators.dedupe import keep_first
-from hireloom.session import side_by_side
+from hireloom.session import session_settings, side_by_side
 from hireloom.sources.schemas import MIRROR_POSTINGS, RAW_POSTINGS
 from hireloom.storage.scratch import materialize
 from hireloom.storage.table import Check, Labels
@@ -25,6 +26,11 @@ QUARANTINE_TABLE = "raw.quarantine"
 # The order in which jobs were landed. Of several jobs with one id the first decides the advert's role.
 LANDING_ORDER = ["file_path", "position"]
 
+# Spark fills a task as if opening a file cost as much as reading 4 MB. Parsing JSON is far slower than
+# reading, and at that price each handful of landing files would get a task and a scratch file of its own.
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+_LANDING_OPEN_COST = "128k"
+
 
 @dataclass(frozen=True)
 class LoadSummary:
@@ -84,14 +90,15 @@ def _load(
     check: Check | None = None,
 ) -> LoadSummary:
     """Set aside what is faulty, keep the first job of each id, and publish the table if it checks out."""
-    table = warehouse.table(RAW_TABLE)
+    spark, table = warehouse.spark, warehouse.table(RAW_TABLE)
     table.create_if_absent(schema)
-    # The JSON is parsed once; the quarantine and the counts then read only a little of this copy.
-    screened = materialize(jobs)
+    # The JSON is parsed once. Faulty rows are stored apart, so that the quarantine reads no others.
+    with _open_cost(spark, _LANDING_OPEN_COST):
+        screened = materialize(jobs.withColumn("faulty", F.isnotnull("reason")), partition_by="faulty")
     summary, _ = side_by_side(
-        warehouse.spark,
+        spark,
         lambda: _summarize(screened),
-        lambda: warehouse.table(QUARANTINE_TABLE).replace(screened.where("reason IS NOT NULL")),
+        lambda: warehouse.table(QUARANTINE_TABLE).replace(screened.where("faulty").drop("faulty")),
     )
 
     def check_written(written: DataFrame) -> None:
@@ -99,13 +106,20 @@ def _load(
         if check:
             check(written)
 
-    postings = keep_first(screened.where("reason IS NULL"), ["id"], order).withColumns(constants)
-    table.replace(postings.to(schema), check_written, labels=labels)
+    postings = keep_first(screened.where("NOT faulty").drop("faulty"), ["id"], order).withColumns(constants)
+    # A scratch file unpacks to a whole task's input, so a task that sorts jobs gets just one.
+    with _open_cost(spark, spark.conf.get("spark.sql.files.maxPartitionBytes")):
+        table.replace(postings.to(schema), check_written, labels=labels)
     warehouse.register_table(RAW_TABLE)
     log.info("%s into %s", summary, table.path)
     return summary
 
 
+def _open_cost(spark: SparkSession, size: str) -> AbstractContextManager[None]:
+    """For the length of a block, count opening a file as ``size`` of a task's input, unless the session names one."""
+    return session_settings(spark, {} if spark.conf.get(_OPEN_COST, None) else {_OPEN_COST: size})
+
+
 def _summarize(screened: DataFrame) -> LoadSummary:
     totals = screened.selectExpr("if(reason IS NULL, id, NULL) AS id", "reason", "position").selectExpr(
         "count(DISTINCT id)",

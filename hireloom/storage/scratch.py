@@ -27,12 +27,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/hireloom-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into scratch Parquet and read them back, in ``spark`` if given.
 
     This cuts the lineage, and later steps get column pruning and true size statistics.
+    A later filter on the column ``partition_by`` reads only the rows that it keeps.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -33,6 +33,26 @@ def large_plans(spark):
         yield
 
 
+@pytest.fixture
+def passes(spark, monkeypatch):
+    """The set of files behind each Parquet write and each collect that the test runs."""
+    found = []
+    frame, writer = type(spark.range(0)), type(spark.range(0).write)
+    collect, parquet = frame.collect, writer.parquet
+
+    def noted_collect(rows):
+        found.append(set(rows.inputFiles()))
+        return collect(rows)
+
+    def noted_parquet(write, *args, **options):
+        found.append(set(write._df.inputFiles()))
+        return parquet(write, *args, **options)
+
+    monkeypatch.setattr(frame, "collect", noted_collect)
+    monkeypatch.setattr(writer, "parquet", noted_parquet)
+    return found
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

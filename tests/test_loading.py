@@ -1,5 +1,7 @@
 """What the load jobs store, set aside and leave alone. Broken files here are made up for the tests."""
 
+import re
+
 import pytest
 
 from hireloom.errors import CheckFailed
@@ -8,10 +10,13 @@ from hireloom.loading.compaction import compact_landing
 from hireloom.loading.envelopes import explode_jobs, posting_columns
 from hireloom.loading.snapshot import QUARANTINE_TABLE, LoadSummary, load_current, load_mirror, load_raw
 from hireloom.loading.strict import RUN_IDS_PER_PARTITION, load_runs_strictly, read_snapshot
+from hireloom.session import session_settings
 from hireloom.sources.datasets import LANDING_FILES, POSTING_FEED
+from hireloom.sources.landing_folder import LandingFolder
+from hireloom.storage.table import Table
 from hireloom.storage.warehouse import RAW_TABLE, Warehouse
 from tests.builders import at, frame, landing_file
-from tests.comparing import assert_same_rows, values
+from tests.comparing import assert_same_rows, final_plan, values
 
 MIXED_FILES = [
     landing_file("10/baker_gb.json", [{"id": 1, "created": "soon"}, {"id": "1", "salary_min": 16777217}, {}]),
@@ -44,6 +49,64 @@ def test_a_load_keeps_first_jobs_and_quarantines_the_faulty(warehouse, mixed_fil
     ]
 
 
+def test_the_quarantine_is_filled_without_reading_sound_jobs(monkeypatch, warehouse, mixed_files):
+    written, replace = {}, Table.replace
+
+    def noted_replace(table, rows, *args, **options):
+        written[table.path] = rows
+        replace(table, rows, *args, **options)
+
+    monkeypatch.setattr(Table, "replace", noted_replace)
+    load_raw(mixed_files, warehouse, at(5))
+    plan = final_plan(written[warehouse.table(QUARANTINE_TABLE).path])
+    assert re.search(r"DataFilters: \[\].*PartitionFilters: \[\w", plan)
+
+
+@pytest.mark.parametrize(("own_cost", "scratch_files"), [(None, 2), ("4m", 50)])
+def test_small_landing_files_share_a_task(spark, warehouse, passes, own_cost, scratch_files):
+    files = [landing_file(f"1/{number}.json", [{"id": number}]) for number in range(200)]
+    landing = LandingFolder.unpack(frame(spark, LANDING_FILES, files))
+    open_cost = "spark.sql.files.openCostInBytes"
+    settings = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.minPartitionNum": "1"}
+    with session_settings(spark, settings | ({open_cost: own_cost} if own_cost else {})):
+        assert load_raw(landing.read(), warehouse, at(5)).rows_loaded == 200
+        assert spark.conf.get(open_cost, None) == own_cost
+    assert len({path for read in passes for path in read if "/step-" in path}) == scratch_files
+
+
+def test_no_task_sorts_more_jobs_than_one_task_has_parsed(monkeypatch, spark, warehouse):
+    sorted_jobs, tasks, keep_first = [], [], snapshot.keep_first
+
+    def noted_keep_first(jobs, *args):
+        sorted_jobs.append(jobs)
+        return keep_first(jobs, *args)
+
+    monkeypatch.setattr(snapshot, "keep_first", noted_keep_first)
+    files = frame(spark, LANDING_FILES, [landing_file(f"1/{number}.json", [{"id": number}]) for number in range(30)])
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        in_three = files.repartition(3, "file_path")
+        load_raw(in_three, warehouse, at(5), check=lambda _: tasks.append(sorted_jobs[0].rdd.getNumPartitions()))
+    assert tasks == [3]
+
+
+@pytest.mark.parametrize(
+    ("files", "counts"),
+    [
+        ([], (0, 0, 0, 0)),
+        (MIXED_FILES[1:2], (2, 0, 0, 0)),
+        (MIXED_FILES[2:], (0, 0, 2, 0)),
+        ([*MIXED_FILES, *MIXED_FILES, landing_file("9/null_gb.json", content=None)], (2, 4, 5, 4)),
+    ],
+    ids=["no files", "all sound", "all faulty", "repeated and null"],
+)
+def test_the_quarantine_holds_every_faulty_row_as_screened(spark, warehouse, files, counts):
+    files = frame(spark, LANDING_FILES, files)
+    assert load_raw(files, warehouse, at(5)) == LoadSummary(*counts)
+    quarantine, faulty = warehouse.read_table(QUARANTINE_TABLE), snapshot.screen_jobs(files).where("reason IS NOT NULL")
+    assert quarantine.dtypes == faulty.dtypes
+    assert_same_rows(quarantine.collect(), faulty.collect())
+
+
 def test_a_load_replaces_the_whole_table(spark, warehouse, mixed_files):
     load_mirror(frame(spark, LANDING_FILES, [landing_file("1/a.json", [{"id": "gone"}])]), warehouse)
     load_mirror(mixed_files, warehouse)
