@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.operators.lookup import Lookup
@@ -13,15 +13,22 @@ from hireloom.storage.scratch import materialize
 _ROW_BITS = 33
 
 
-def with_position(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[str], name: str, start: int = 1, groups: Sequence[str] = ()
+) -> DataFrame:
     """Add each row's position by ``order``, ascending with nulls last. ``order`` must have no ties.
 
     The rows are range-sorted and stored, which fixes each one's partition for good. A position is
     then the row's place in its partition plus the sizes of the partitions before it; only those
     sizes are collected. The result is a plain scan, so it is cheap to use more than once.
+
+    With ``groups``, positions start again in each group, and the result is a scan joined to the groups' offsets.
     """
-    in_order = rows.orderBy(*(F.asc_nulls_last(column) for column in order))
+    in_order = rows.orderBy(*(F.asc_nulls_last(column) for column in [*groups, *order]))
     stored = materialize(in_order.withColumn("_slot", F.monotonically_increasing_id()))
+    if groups:
+        placed = _with_group_offset(stored, groups)
+        return placed.withColumn(name, F.col("_slot") + F.col("_offset") + start).drop("_slot", "_offset")
     position = F.col("_slot") % (1 << _ROW_BITS) + start
     if len(stored.inputFiles()) > 1:
         position += _rows_in_earlier_partitions(stored)
@@ -35,18 +42,28 @@ def with_surrogate_key(rows: DataFrame, order: Sequence[str], name: str, prefix:
 
 
 def positions_in_groups(rows: DataFrame, keys: Sequence[str], number: str, name: str) -> DataFrame:
-    """One row for each group and value of ``number``, with its position in the group, from 1, in ``name``.
+    """One row for each group and value of ``number``, with its position in the group, from 1, in ``name``."""
+    return with_position(rows.dropDuplicates([number, *keys]), [number], name, groups=keys)
+
+
+def _with_group_offset(stored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add ``_offset``, which added to a row's slot gives the number of rows before it in its group.
 
-    The whole table is numbered in the order of its groups, and each group's first position is subtracted.
+    One pass finds each group's first slot and size in each partition. The window sees only those rows.
     """
-    order = [*keys, number]
-    numbered = with_position(rows.dropDuplicates([number, *keys]), order, name)
-    starts = Lookup(materialize(numbered.groupBy(*keys).agg(F.min(name).alias("_start"))), keys, nulls_match=True)
-    return starts.join(numbered, spread_by=name).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
+    rows, keys = stored.withColumn("_partition", _slot_partition()), [*groups, "_partition"]
+    parts = rows.groupBy(*keys).agg(F.min("_slot").alias("_first_slot"), F.count("*").alias("_rows"))
+    rows_before = F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_partition")) - F.col("_rows")
+    offsets = materialize(parts.select(*keys, (rows_before - F.col("_first_slot")).alias("_offset")))
+    return Lookup(offsets, keys, nulls_match=True).join(rows, spread_by="_slot").drop("_partition")
+
+
+def _slot_partition() -> Column:
+    return F.shiftright("_slot", _ROW_BITS).cast("int")
 
 
 def _rows_in_earlier_partitions(stored: DataFrame) -> Column:
-    partition = F.shiftright("_slot", _ROW_BITS).cast("int")
+    partition = _slot_partition()
     sizes = dict(stored.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes))), initial=0)
     return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[partition]

@@ -17,6 +17,8 @@ from hireloom.operators.percentiles import exact_percentiles
 from hireloom.operators.periods import value_periods
 from hireloom.operators.ranking import top_k
 from hireloom.operators.spelling import one_edit_edges
+from hireloom.session import session_settings
+from hireloom.settings import BROADCAST_BYTES
 from hireloom.storage.scratch import materialize
 from tests.brute_force import clusters, one_edit_apart
 from tests.builders import at
@@ -67,6 +69,25 @@ def test_positions_in_groups_ignore_copies(large_plans, table, numbers):
     assert_same_rows(numbered.select("key", "number", "position").collect(), expected)
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "hot_key_counts"), [(BROADCAST_BYTES.default, 0), (-1, 1)])
+def test_one_pass_finds_the_offsets_of_all_groups(spark, large_plans, table, passes, broadcast_bytes, hot_key_counts):
+    with session_settings(spark, {BROADCAST_BYTES.key: str(broadcast_bytes)}):
+        numbered = positions_in_groups(table, ["key"], "number", "position")
+    _, sorted_files, *_ = passes
+    assert len(sorted_files) > 1
+    assert sorted_files < set(numbered.inputFiles())
+    assert passes.count(sorted_files) == 1 + hot_key_counts
+
+
+def test_positions_in_groups_of_null_repeated_and_no_numbers(spark):
+    rows = [(None, None, "x"), (None, None, "x"), (None, 7, None), ("", 7, ""), ("", 7, "other"), ("", 9, "")]
+    table = spark.createDataFrame(rows, "key string, number bigint, text string")
+    numbered = positions_in_groups(table, ["key"], "number", "position")
+    assert numbered.dtypes == [*table.dtypes, ("position", "bigint")]
+    assert_same_rows(numbered.drop("text").collect(), [(None, 7, 1), (None, None, 2), ("", 7, 1), ("", 9, 2)])
+    assert positions_in_groups(table.where("false"), ["key"], "number", "position").collect() == []
+
+
 def test_top_k(large_plans, table, numbers):
     expected = [(*row, rank) for rows in by_key(numbers) for rank, row in enumerate(rows[:3], 1)]
     assert_same_rows(top_k(table, ["key"], ["number"], 3, "rank").collect(), expected)
