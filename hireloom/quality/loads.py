Compare an id's records after one shuffle instead of two

Symptom: duplicate_id_conflicts shuffled 156 MB for a feed of 30 MB.
Evidence: Dropping copies shuffled 58 MB. Grouping by id and day then shuffled 98 MB more, a least and a greatest value of every column, while its partial aggregation only cut 391,753 rows to 383,973.
Fix: Records are shuffled and sorted once by id and day; copies and lone records are dropped there and the rest compared in place. Ids are counted first, and one with too many rows for a task is still reduced within tasks. Only the list of those ids, at most 10,000, is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 251 -> 204 s, shuffle 1.59 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 226 -> 109 MB; at 6 GB of input CPU 772 -> 557 s, shuffle 9.58 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.92 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 185 MB; with hot keys, at 1 GB of input CPU 232 -> 234 s, shuffle 1.56 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.32 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 226 -> 109 MB.

@@ -1,10 +1,11 @@
 """Audits of the record feed: what de-duplication drops, and what is lost with it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.dates import load_day
 from hireloom.functions.text import digest, names_where
+from hireloom.operators.skew import HotKeys
 from hireloom.session import task_count
 from hireloom.sources.schemas import RAW_COLUMNS
 from hireloom.storage.scratch import materialize
@@ -31,13 +32,34 @@ def daily_counts(feed: DataFrame) -> DataFrame:
 
 
 def conflicting_duplicates(feed: DataFrame) -> DataFrame:
-    """Ids whose records within one load disagree, the record that is kept, and the columns in dispute."""
-    records = (
-        feed.where("id IS NOT NULL")
-        .withColumn("description", digest("description"))
-        .select(load_day().alias("load_day"), "id", "record_id", *_CONTENT_COLUMNS)
-        .distinct()
-    )
+    """Ids whose records within one load disagree, the record that is kept, and the columns in dispute.
+
+    Records cross one shuffle and are compared where they meet. Only an id with too many rows for one task is
+    reduced where its rows lie, which takes a second shuffle of each column's least and greatest value.
+    """
+    rows = feed.where("id IS NOT NULL")
+    if hot := HotKeys(rows, ["id"]):
+        marked = hot.with_shards(rows, ["id"])
+        is_hot = F.isnotnull("_shards")
+        ordinary, crowded = _comparable(marked.where(~is_hot)), _comparable(marked.where(is_hot))
+        return _conflicts(_rival_records(ordinary)).union(_conflicts(crowded.distinct()))
+    return _conflicts(_rival_records(_comparable(rows)))
+
+
+def _comparable(rows: DataFrame) -> DataFrame:
+    digested = rows.withColumn("description", digest("description"))
+    return digested.select(load_day().alias("load_day"), "id", "record_id", *_CONTENT_COLUMNS)
+
+
+def _rival_records(rows: DataFrame) -> DataFrame:
+    """The distinct rows of ids that come more than once in a load, partitioned and sorted by id and load."""
+    in_order = Window.partitionBy("id", "load_day").orderBy("record_id", *_CONTENT_COLUMNS)
+    deliveries = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    is_first_copy = F.row_number().over(in_order) == F.rank().over(in_order)
+    return rows.withColumn("is_rival", (deliveries > 1) & is_first_copy).where("is_rival").drop("is_rival")
+
+
+def _conflicts(records: DataFrame) -> DataFrame:
     disputed = {
         name: F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))") for name in _CONTENT_COLUMNS
     }
