@@ -50,6 +50,18 @@ def date_dimension(staged: DataFrame) -> DataFrame:
     )
 
 
+def shared_members(staged: DataFrame) -> list[DataFrame]:
+    """Small inputs that give the same role, location and date dimension as ``staged``, from one pass over it."""
+    role, place, day = ["role"], ["city", "region"], ["job_posted_date"]
+    members = materialize(
+        staged.withColumn("job_posted_date", F.to_date("job_posted_date"))
+        .groupingSets([role, place, day], *role, *place, *day)
+        .agg((F.grouping("city") == 0).alias("is_place"))
+    )
+    # A row is null outside its own set, and only the location dimension would take that for a member.
+    return [members.select(role), members.where("is_place").select(place), members.select(day)]
+
+
 def stored_dimensions(staged: DataFrame, *more: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
     """The role, location and date dimensions and any ``more``, built together and ready to be joined to."""
     builders = [role_dimension, location_dimension, lambda rows: materialize(date_dimension(rows)), *more]

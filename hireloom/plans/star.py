@@ -3,7 +3,7 @@
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import groupby
 
@@ -56,10 +56,13 @@ class Model(ABC):
 @dataclass(frozen=True)
 class TableModel(Model):
     transform: Callable[..., DataFrame]
+    # Fewer rows that give the same result as the model's one input.
+    reduced_input: DataFrame | None = None
     materialization = "table"
 
     def build(self, warehouse: Warehouse, labels: Labels | None, before_publish: BeforePublish) -> None:
-        rows = self.transform(*map(warehouse.read_table, self.inputs))
+        inputs = map(warehouse.read_table, self.inputs) if self.reduced_input is None else [self.reduced_input]
+        rows = self.transform(*inputs)
         warehouse.table(self.relation).replace(rows, lambda _: before_publish(self.name), labels=labels)
         warehouse.register_table(self.relation)
 
@@ -100,6 +103,9 @@ STAR_MODELS = (
     ViewModel(SALARY_BY_LOCATION, (FACT, ROLES, LOCATIONS), views.AVERAGE_SALARY_BY_LOCATION),
 )
 
+# When these are built together, staging is read once for all three.
+_SHARING_A_SCAN = [ROLES, LOCATIONS, DATES]
+
 
 @dataclass
 class BuildReport:
@@ -172,10 +178,22 @@ def build_models(
 
     for _, group in groupby(models, key=lambda model: model.schema):
         layer = list(group)
+        if [model.relation for model in layer] == _SHARING_A_SCAN and not broken:
+            layer = _with_shared_scan(warehouse, layer)
         side_by_side(warehouse.spark, *(partial(attempt, model) for model in layer))
         broken += [model for model in layer if model.name not in report.built]
     return report
 
 
+def _with_shared_scan(warehouse: Warehouse, layer: list[Model]) -> list[Model]:
+    """The dimensions with their members already found. If that fails, each reads staging and may fail on its own."""
+    try:
+        members = dimensions.shared_members(warehouse.read_table(STAGING))
+    except Exception as error:
+        log.warning("the dimensions could not share a scan: %s", error)
+        return layer
+    return [replace(model, reduced_input=rows) for model, rows in zip(layer, members, strict=True)]
+
+
 def _reads_any(model: Model, others: Collection[Model]) -> bool:
     return any(other.relation in model.inputs for other in others)

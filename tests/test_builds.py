@@ -66,6 +66,33 @@ def test_a_selective_build_reads_other_models_as_stored(spark, warehouse):
     assert values(warehouse.read_view(star.SALARY_BY_ROLE)) == [("baker", 100)]
 
 
+def test_a_build_reads_staging_once_for_the_dimensions_and_once_for_the_fact(warehouse, passes):
+    star.build_star(warehouse).raise_on_failure()
+    staging_files = set(warehouse.read_table(star.STAGING).inputFiles())
+    assert sum(staging_files <= files for files in passes) == 2
+
+
+@pytest.mark.parametrize(
+    "postings",
+    [[], POSTINGS[:3], POSTINGS[3:], [*POSTINGS, *POSTINGS, posting(5, job_title_short="", location="")]],
+    ids=["no postings", "no nulls", "only nulls", "repeated and blank"],
+)
+def test_dimensions_built_together_equal_those_built_alone(spark, tmp_path, postings):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.table(RAW_TABLE).replace(frame(spark, RAW_POSTINGS, postings))
+    star.build_models(warehouse, star.STAR_MODELS[:4]).raise_on_failure()
+    for model in star.STAR_MODELS[1:4]:
+        together, alone = model.read(warehouse), model.transform(warehouse.read_table(star.STAGING))
+        assert (together.dtypes, values(together)) == (alone.dtypes, values(alone))
+
+
+def test_a_fault_in_one_staged_column_fails_only_its_own_dimension(warehouse):
+    staging = warehouse.table(star.STAGING)
+    staging.replace(staging.read().drop("job_posted_date"))
+    report = star.build_models(warehouse, star.STAR_MODELS[1:])
+    assert (sorted(report.built), list(report.failed)) == (["dim_location", "dim_roles"], ["dim_dates"])
+
+
 def test_models_downstream_of_a_failure_are_skipped(warehouse):
     models = [
         replace(model, transform=lambda staged: staged.select("absent")) if model.relation == star.DATES else model
